@@ -61,3 +61,31 @@ def freeze(df):
     """Cut lineage with a reliable checkpoint so later actions see the same rows."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run wrote itself (never a path from an argument or the data)."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` on any Hadoop file system (atomic on HDFS)."""
+    fs, s = _fs_path(spark, src)
+    _, d = _fs_path(spark, dst)
+    parent = d.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    return bool(fs.rename(s, d))
