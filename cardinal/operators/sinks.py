@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardinal.session import shared_dir
+from cardinal.session import path_exists, shared_dir
 from cardinal.sources.tables import SCHEMAS
 
 # Keys never stored in run records or manifests: export passwords and similar secrets.
@@ -50,12 +50,9 @@ def append_table(df: DataFrame, target: str, schema: T.StructType, fmt: str = "p
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Rows of a table folder, or no rows if nothing was written yet."""
-    try:
-        return spark.read.schema(schema).format(fmt).load(path)
-    except Exception as exc:  # an absent folder is an empty table
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def scrub(values: Mapping[str, object] | None) -> dict[str, object]:

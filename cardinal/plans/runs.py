@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from cardinal.functions.columns import as_bound_value, overlay_params, text_map
 from cardinal.operators.relational import first_per_key, top_rows
 from cardinal.operators.sinks import SECRET_KEYS, append_table
-from cardinal.session import new_run_dir
+from cardinal.session import new_run_dir, path_exists
 from cardinal.sources.tables import SCHEMAS, Tables
 
 TEXT_MAP = T.MapType(T.StringType(), T.StringType())
@@ -46,12 +46,9 @@ def read_run_log_json(spark: SparkSession, path: str) -> DataFrame:
         T.StructField("status", T.StringType()), T.StructField("error_message", T.StringType()),
         T.StructField("parameters_used", T.StringType()), T.StructField("export_options", T.StringType()),
     ])
-    try:
-        raw = spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], SCHEMAS["run_log"])
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], SCHEMAS["run_log"])
+    raw = spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
     return raw.select(*[c for c in raw.columns if c not in ("parameters_used", "export_options")],
                       F.col("parameters_used").alias("parameters_json"),
                       F.col("export_options").alias("export_options_json"))

@@ -38,6 +38,12 @@ def shared_dir(spark: SparkSession) -> str:
     base = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        # Local mode runs every task on this machine, so a folder of this machine is shared.
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="cardinal-")
+        spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
     if not base:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
