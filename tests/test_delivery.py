@@ -11,12 +11,7 @@ from cardinal.plans import delivery_jobs as DJ
 from cardinal.plans import campaign_results as CR
 from tests.conftest import duck
 
-EXPECTED_LINES_SQL = f"""
-SELECT concat_ws(';', coalesce(customer_id, ''), coalesce(segment, ''), coalesce(CAST(months_inactive AS VARCHAR), ''),
-  coalesce(result, ''), coalesce(reason, ''), coalesce(subreason, ''), coalesce(call_day, ''),
-  coalesce(purchase_day, ''), coalesce(CAST(amount AS VARCHAR), '')) AS line
-FROM ({CR.CAMPAIGN_RESULTS_SQL})
-"""
+EXPECTED_LINES_SQL = DJ.EXPORT_CSV_LINES_SQL
 
 
 def _expected_lines(root):
@@ -84,6 +79,12 @@ def test_workbook_shards_split_groups(spark, tmp_path):
     assert sorted(r.shard for r in info if r.g == "0") == list(range(4))
 
 
+def test_route_rows_matches_sql(spark, root):
+    from tests.conftest import assert_same_rows
+
+    assert_same_rows(DJ.run_route_rows(spark, root), DJ.ROUTE_ROWS_SQL, root)
+
+
 def test_route_rows(spark, root):
     rows = {r.label: r for r in DJ.run_route_rows(spark, root).collect()}
     assert len(rows) == 7
