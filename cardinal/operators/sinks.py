@@ -44,7 +44,7 @@ def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def append_table(df: DataFrame, target: str, schema: T.StructType, fmt: str = "parquet",
                  partition_by: Sequence[str] = ()) -> int:
-    """Append rows to a durable table by column name (K1)."""
+    """Append rows to a durable table by column name."""
     return write_table(align_to(df, schema), target, mode="append", partition_by=partition_by, fmt=fmt)
 
 

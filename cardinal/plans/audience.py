@@ -489,7 +489,7 @@ def run_campaign(tables: Mapping[str, DataFrame], p: AudienceParams, ledger: Cam
 
 
 # ----------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the week of 2025-03-03 run, used to check the plans.
+# The same results in plain SQL (DuckDB dialect), for the week of 2025-03-03 run; the tests compare the plans with it.
 
 AUDIENCE_SEGMENTS_SQL = """
 SELECT CASE p.uses_card WHEN 0 THEN 'STORE_NO_CARD' ELSE 'STORE_CARD' END AS segment,

@@ -239,7 +239,7 @@ def run_campaign_results_backfill(spark: SparkSession, root: str, months: Sequen
 
 
 # ----------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the scheduled March 2025 run, used to check the plans.
+# The same results in plain SQL (DuckDB dialect), for the scheduled March 2025 run; the tests compare the plans with it.
 
 BEST_CALL_OUTCOME_SQL = """
 WITH calls AS (

@@ -95,7 +95,7 @@ def run_late_booking_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# The same results in plain SQL (DuckDB dialect); the tests compare the plans with it.
 
 CALL_FEEDBACK_INGEST_SQL = """
 SELECT call_id, customer_id, day_key, month_key, feedback_code, upper(trim(campaign_kind)) AS campaign_kind,

@@ -236,7 +236,7 @@ def run_monthly_close_backfill(spark: SparkSession, root: str, out_dir: str | No
 
 
 # ----------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# The same results in plain SQL (DuckDB dialect); the tests compare the plans with it.
 
 RISK_SNAPSHOT_SQL = "SELECT customer_id, month_key, risk_score FROM risk_scores WHERE month_key = 202503"
 

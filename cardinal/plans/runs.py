@@ -146,7 +146,7 @@ def run_workflow_step_params(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# The same results in plain SQL (DuckDB dialect); the tests compare the plans with it.
 
 RUN_HISTORY_SQL = """
 SELECT process_id, process_name, started_at, finished_at,

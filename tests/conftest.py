@@ -73,7 +73,7 @@ def bag(rows) -> collections.Counter:
 
 
 def assert_same_rows(df, sql: str, root: str, columns=None):
-    """The Spark result equals the DuckDB reference as a bag of rows (column order included)."""
+    """The Spark result equals the DuckDB result of the same question as a bag of rows (column order included)."""
     got_cols = df.columns
     if columns is not None:
         assert got_cols == list(columns)
