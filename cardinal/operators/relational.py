@@ -185,6 +185,27 @@ def top_rows(df: DataFrame, order: Sequence[Column], n: int, position: str = "po
     return page(df, order, 1, n, position).withColumn(position, F.col(position).cast("int"))
 
 
+def top_distinct(df: DataFrame, key: str, order: Sequence[Column], n: int, position: str = "position",
+                 max_candidates: int = 1_000_000) -> DataFrame:
+    """The first ``n`` rows in ``order`` counting each ``key`` once (copies of a key are equal rows).
+
+    Takes the first ``m`` rows (a per-task top-k, no shuffle of the table) and removes copies; if at
+    least ``n`` distinct keys remain, or the table had fewer than ``m`` rows, those are exactly the
+    answer, since every key outside them orders after all of them. Otherwise ``m`` grows; past
+    ``max_candidates`` the table is deduplicated first.
+    """
+    from cardinal.session import freeze
+
+    m = max(2 * n, 1)
+    while m <= max_candidates:
+        cand = freeze(df.orderBy(*order).limit(m))
+        once = cand.dropDuplicates([key])
+        if cand.count() < m or once.count() >= n:
+            return top_rows(once, order, n, position)
+        m *= 4
+    return top_rows(df.dropDuplicates([key]), order, n, position)
+
+
 def column_widths(df: DataFrame, minimum_pad: int = 4, cap: int = 60) -> DataFrame:
     """Spreadsheet widths: per column ``min(cap, pad + max(len(name), longest text))`` over all rows."""
     names = df.columns
@@ -210,3 +231,35 @@ def result_counts(results: Mapping[str, DataFrame], label: str = "label") -> Dat
         out = out.unionByName(p)
     total = out.agg(F.sum("row_count").alias("row_count")).select(F.lit("TOTAL").alias(label), "row_count")
     return out.unionByName(total)
+
+
+def stage_table(df: DataFrame, name: str, freeze: bool = False) -> DataFrame:
+    """Name an intermediate for later SQL (replacing any earlier one of that name).
+
+    ``freeze`` checkpoints it first, so later queries see the same rows even if its inputs change.
+    Session-scoped views keep concurrent runs apart.
+    """
+    from cardinal.session import freeze as checkpoint
+
+    staged = checkpoint(df) if freeze else df
+    staged.createOrReplaceTempView(name)
+    return staged
+
+
+def drop_stage(spark, name: str) -> None:
+    spark.catalog.dropTempView(name)
+
+
+def constants_row(spark, **values) -> DataFrame:
+    """A one-row table of scalars (run variables), typed by their Python values."""
+    return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+
+
+def filter_by_scalar(df: DataFrame, column: str, one_row: DataFrame, value_column: str | None = None) -> DataFrame:
+    """Rows whose ``column`` equals the single value of ``one_row``, planned as an uncorrelated
+    scalar subquery (evaluated once, nothing collected here).
+
+    Fails when run if ``one_row`` has more than one row; no row means no match.
+    """
+    value = one_row.select(value_column or one_row.columns[0]).scalar()
+    return df.where(F.col(column) == value)

@@ -22,6 +22,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +31,6 @@ from cardinal.functions.columns import (add_days, code_in, code_is, fold_code, i
                                         next_campaign_id)
 from cardinal.operators.relational import flag_matching, lookup_by_document, split_segments, suppress
 from cardinal.operators.sinks import align_to, read_or_empty, write_table
-from cardinal.session import freeze
 from cardinal.sources.tables import SCHEMAS
 
 # Segment labels by card use (uses_card 0 / 1).
@@ -459,19 +459,22 @@ def run_campaign(tables: Mapping[str, DataFrame], p: AudienceParams, ledger: Cam
                  stop_after_header: bool = False) -> CampaignRun:
     """The weekly campaign end to end.
 
-    The header is frozen (checkpointed) before it is appended, so the id cannot move when the
-    ledger grows. A rerun passes the allocated ``campaign_id``: its header is not registered again
-    and its tracking partition is replaced, never duplicated.
+    The header is frozen by value (its one row is taken before anything is appended), so the id
+    cannot move when the ledger grows. A rerun passes the allocated ``campaign_id``: its header is
+    not registered again and its tracking partition is replaced, never duplicated. The audience
+    and the lists, each read several times, are kept by the executors; a lost executor recomputes
+    them from the same inputs.
     """
-    header_df = freeze(campaign_header(ledger.headers(), p.as_of, campaign_id, p.business, p.name_prefix))
-    header = header_df.first()
+    spark = ledger.spark
+    header = campaign_header(ledger.headers(), p.as_of, campaign_id, p.business, p.name_prefix).first()
+    header_df = spark.createDataFrame([tuple(header)], HEADER_SCHEMA)
     ledger.append_header(header_df, header.campaign_id)
     run = CampaignRun(header=header)
     if stop_after_header:
         return run
     segments = audience_segments(tables["store_preference"], tables["credit_cards"], p.week, p.month,
                                  p.card_status, p.segment_labels)
-    audience = freeze(audience_consent(segments, tables["contact_consent"]))
+    audience = audience_consent(segments, tables["contact_consent"]).persist(StorageLevel.MEMORY_AND_DISK)
     contactable = audience_contactability(audience, tables["contact_profile"], tables["do_not_contact"],
                                           p.eligible_statuses, p.excluded_card_prefix)
     tracking = campaign_tracking(contactable, tables["contact_profile"], tables["do_not_contact"],
@@ -480,7 +483,8 @@ def run_campaign(tables: Mapping[str, DataFrame], p: AudienceParams, ledger: Cam
     stored = ledger.tracking(header.campaign_id)
     labels = list(p.segment_labels.values())
     segs = [s for s in ("STORE_CARD", "STORE_NO_CARD") if s in labels] or labels
-    lists = freeze(campaign_lists(channel_bases(stored, audience), segs, p.email_stores))
+    lists = campaign_lists(channel_bases(stored, audience), segs, p.email_stores).persist(
+        StorageLevel.MEMORY_AND_DISK)
     run.tracking, run.lists, run.audience = stored, lists, audience
     if lists_dir is not None:
         from cardinal.operators.export import export_lists

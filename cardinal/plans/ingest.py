@@ -3,8 +3,9 @@ ones kept apart in a quarantine table.
 
 Deduplication is a keyed aggregate (``dropDuplicates`` on the record id) with map-side partial
 aggregation, so a record repeated millions of times costs one row per task before the shuffle.
-Clean rows are written partitioned by month with dynamic partition overwrite: a rerun after a
-stop replaces the months it writes instead of appending them again, so no record lands twice.
+Clean and quarantined rows are written in one pass, partitioned by zone and month with dynamic
+partition overwrite: a rerun after a stop replaces the partitions it writes instead of appending
+them again, so no record lands twice.
 """
 
 from __future__ import annotations
@@ -50,21 +51,19 @@ def classify_movements(movements: DataFrame) -> DataFrame:
                        F.trim("business").alias("business"), status.alias("status"))
 
 
-def write_classified(df: DataFrame, folder: str, bad: list[str]) -> tuple[int, int]:
-    """Write good rows to ``folder/clean`` by month and bad ones to ``folder/quarantine`` by status
-    and month, replacing only the partitions written (safe to rerun)."""
+def write_classified(df: DataFrame, folder: str, bad: list[str]) -> int:
+    """Write every row once, in one pass: good rows under ``folder/zone=clean`` and bad ones under
+    ``folder/zone=quarantine``, each partitioned by month. Dynamic partition overwrite replaces
+    only the partitions written, so a rerun after a stop writes no record twice."""
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    is_bad = F.col("status").isin(*bad)
-    good = write_table(df.where(~is_bad), f"{folder}/clean", partition_by=["month_key"])
-    quarantined = write_table(df.where(is_bad), f"{folder}/quarantine", partition_by=["status", "month_key"])
-    return good, quarantined
+    zoned = df.withColumn("zone", F.when(F.col("status").isin(*bad), F.lit("quarantine")).otherwise(F.lit("clean")))
+    return write_table(zoned, folder, partition_by=["zone", "month_key"])
 
 
 def read_classified(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    clean = spark.read.parquet(f"{folder}/clean")
-    quarantine = spark.read.parquet(f"{folder}/quarantine")
-    return clean.select(*columns).unionByName(quarantine.select(*columns))
+    """Clean and quarantined rows together (the clean table alone is ``folder/zone=clean``)."""
+    return spark.read.parquet(folder).select(*columns)
 
 
 def late_bookings(movements: DataFrame) -> DataFrame:
