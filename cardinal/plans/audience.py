@@ -286,15 +286,19 @@ def dnc_matches(profile: DataFrame, dnc: DataFrame) -> DataFrame:
 
 def tracking_rows(contactable: DataFrame, profile: DataFrame, month_key: int, campaign_id: str,
                   undefined_gender: str = UNDEFINED_GENDER) -> DataFrame:
-    """Contactable rows with demographics from every profile row, made distinct, before suppression."""
+    """Contactable rows with demographics from every profile row, made distinct, before suppression.
+
+    Both sides lose their copies before the join: the result is made distinct anyway, and a
+    customer with many equal profile rows must not multiply rows inside the join.
+    """
     p = profile.select(
         "customer_id", F.col("card_state").alias("_card_state"), F.col("loyalty").alias("_loyalty"),
         F.col("store_format").alias("_store_format"), F.col("age").alias("_age"), F.col("region").alias("_region"),
         F.col("province").alias("_province"), F.col("district").alias("_district"), F.col("gender").alias("_gender"),
         F.col("credit_line").alias("_credit_line"), F.col("blocklist_flag").alias("_blocklist_flag"),
         F.col("opt_out_flag").alias("_opt_out_flag"), F.col("no_data_use_flag").alias("_no_data_use_flag"),
-    )
-    j = contactable.join(p, "customer_id", "left")
+    ).distinct()
+    j = contactable.distinct().join(p, "customer_id", "left")
 
     def text(c: str) -> F.Column:
         return F.coalesce(F.col(f"_{c}"), F.lit("")).alias(c)
@@ -359,8 +363,9 @@ def channel_bases(tracking: DataFrame, audience: DataFrame) -> DataFrame:
     per_channel = t.select(F.explode(F.filter(channels, lambda x: x.isNotNull())).alias("_c"),
                            "name", "segment", "customer_id").select("_c.channel", "_c.contact", "name", "segment",
                                                                      "customer_id")
-    rec = audience.select("customer_id", "recommendation")
-    return per_channel.join(rec, "customer_id").select(
+    # Copies on either side cannot change a distinct result; drop them before the join.
+    rec = audience.select("customer_id", "recommendation").distinct()
+    return per_channel.distinct().join(rec, "customer_id").select(
         "channel", "contact", "name", "segment", "customer_id", "recommendation").distinct()
 
 
