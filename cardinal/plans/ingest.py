@@ -1,8 +1,10 @@
 """Ingest of raw call outcomes and card movements: each record once, classified, with the bad
 ones kept apart in a quarantine table.
 
-Deduplication is a keyed aggregate (``dropDuplicates`` on the record id) with map-side partial
-aggregation, so a record repeated millions of times costs one row per task before the shuffle.
+Loads repeat records as identical copies (equal id means equal row), so deduplication is a
+``distinct`` over the projected columns: a hash aggregate with map-side partial aggregation, so
+a record repeated millions of times costs one row per task before the shuffle, and columns the
+output does not carry (free-text notes, merchant names) never enter the shuffle.
 Clean and quarantined rows are written in one pass, partitioned by zone and month with dynamic
 partition overwrite: a rerun after a stop replaces the partitions it writes instead of appending
 them again, so no record lands twice.
@@ -27,7 +29,8 @@ MOVEMENT_COLUMNS = ["movement_id", "customer_id", "day_key", "month_key", "poste
 def classify_calls(calls: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per call: ``unknown_code`` (null or absent code), else ``late`` (filed under another
     month than the call's day), else ``ok``. Kind and provider are upper-cased and trimmed."""
-    once = calls.dropDuplicates(["call_id"])
+    once = calls.select("call_id", "customer_id", "day_key", "month_key", "feedback_code", "campaign_kind",
+                        "provider", "called_at", "loaded_at").distinct()
     known = codes.select(F.col("code").alias("_code")).distinct()
     j = once.join(known, F.col("feedback_code") == F.col("_code"), "left")
     status = (F.when(F.col("_code").isNull(), F.lit("unknown_code"))
@@ -43,7 +46,7 @@ def classify_calls(calls: DataFrame, codes: DataFrame) -> DataFrame:
 def classify_movements(movements: DataFrame) -> DataFrame:
     """One row per movement: ``invalid`` (null amount or category), else ``late_booked`` (booked in
     another month than its day), else ``ok``. Business codes lose surrounding spaces."""
-    once = movements.dropDuplicates(["movement_id"])
+    once = movements.select(*MOVEMENT_COLUMNS[:-1]).distinct()
     status = (F.when(F.col("amount").isNull() | F.col("category").isNull(), F.lit("invalid"))
               .when(F.col("month_key") != month_of_day("day_key"), F.lit("late_booked"))
               .otherwise(F.lit("ok")))
@@ -70,7 +73,8 @@ def late_bookings(movements: DataFrame) -> DataFrame:
     """Movements booked in another month than they happened, once each, with months late."""
     from cardinal.functions.columns import months_index
 
-    late = movements.where(F.col("month_key") != month_of_day("day_key")).dropDuplicates(["movement_id"])
+    late = movements.where(F.col("month_key") != month_of_day("day_key")).select(
+        "movement_id", "customer_id", "day_key", "month_key").distinct()
     return late.select("movement_id", "customer_id", "day_key", "month_key",
                        (months_index("month_key") - months_index(month_of_day("day_key"))).cast("int")
                        .alias("months_late"))

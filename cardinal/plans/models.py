@@ -96,7 +96,7 @@ def store_recommendation_model(tables: Tables, holdout_fraction: float = 0.25) -
 
 def monthly_activity_features(movements: DataFrame) -> DataFrame:
     """Per (customer, booking month): movement counts and amounts by category, negatives and merchants."""
-    m = movements.dropDuplicates(["movement_id"])
+    m = movements.select("movement_id", "customer_id", "month_key", "category", "amount").distinct()
     aggs = []
     for c in MOVEMENT_CATEGORIES:
         hit = F.col("category") == c
