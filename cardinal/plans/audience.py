@@ -27,8 +27,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardinal.functions.columns import (add_days, code_in, code_is, fold_code, is_blank, key_part,
-                                        next_campaign_id)
+from cardinal.functions.columns import add_days, code_in, code_is, is_blank, key_part, next_campaign_id
 from cardinal.operators.relational import flag_matching, lookup_by_document, split_segments, suppress
 from cardinal.operators.sinks import align_to, read_or_empty, write_table
 from cardinal.sources.tables import SCHEMAS

@@ -105,11 +105,9 @@ def _extract_sources(spark, tables, params):
 def _store_recommendation(spark, tables, params):
     from cardinal.plans import audience as A
 
-    week = as_int(params["WEEK"])
-    as_of = as_timestamp(params.get("as_of") or dt.datetime.strptime(str(week), "%Y%m%d"))
-    segs = A.audience_segments(tables["store_preference"], tables["credit_cards"], week, as_int(params["MONTH"]))
-    return {"AUDIENCE": A.audience_consent(segs, tables["contact_consent"]).withColumn(
-        "as_of", F.lit(as_of).cast("timestamp_ntz"))}
+    segs = A.audience_segments(tables["store_preference"], tables["credit_cards"], as_int(params["WEEK"]),
+                               as_int(params["MONTH"]))
+    return {"AUDIENCE": A.audience_consent(segs, tables["contact_consent"])}
 
 
 PROCESSES: dict[str, Process] = {

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Let adaptive execution size post-shuffle partitions; start from many and coalesce.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
 
 

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardinal.plans import audience as A
 from cardinal.plans import audience_jobs as J

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from cardinal.plans import campaign_results as cr
 from cardinal.plans import run_sheet

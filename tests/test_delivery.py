@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardinal.functions.columns import remote_folder
-from cardinal.operators.protect import EncryptionError, export_encrypted
+from cardinal.operators.protect import export_encrypted
 from cardinal.operators.workbook import read_workbook
 from cardinal.plans import delivery_jobs as DJ
 from cardinal.plans import campaign_results as CR

@@ -56,3 +56,14 @@ def test_bound_values_cannot_change_query(spark, root):
     hostile = "x' OR '1'='1' --"
     df = param_query(spark, "SELECT count(*) AS n FROM {t} WHERE customer_id = :ID", {"ID": hostile}, ["ID"], t=scores)
     assert df.first().n == 0
+
+
+def test_run_report_other_processes(spark, root):
+    t = Tables(spark, root)
+    inactive = R.run_report(spark, t, "CRM/inactive_customers", run_sheet.INACTIVE_CUSTOMERS)
+    assert_same_rows(inactive, R.INACTIVE_CUSTOMERS_SQL, root)
+    from cardinal.plans.campaign_results import CAMPAIGN_RESULTS_SQL
+    assert_same_rows(R.run_report(spark, t, "CRM/campaign_results", run_sheet.CAMPAIGN_RESULTS), CAMPAIGN_RESULTS_SQL,
+                     root)
+    with pytest.raises(KeyError):
+        R.run_report(spark, t, "CRM/unknown", {})

@@ -3,7 +3,6 @@
 import datetime as dt
 import decimal
 
-from pyspark.sql import functions as F
 
 from cardinal.sources.tables import SCHEMAS
 from cardinal.streaming import jobs as S
