@@ -137,6 +137,19 @@ def run_campaign_conversion(spark: SparkSession, root: str) -> DataFrame:
     return tracked.join(first, "customer_id", "left").select("customer_id", "control_group", "purchase_day", "amount")
 
 
+def conversion_by_group(conversion: DataFrame) -> DataFrame:
+    """Control group against contacted customers: how many bought during the campaign dates."""
+    bought = F.col("purchase_day").isNotNull()
+    return conversion.groupBy("control_group").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(bought).alias("buyers"),
+        (F.count_if(bought) / F.count(F.lit(1))).alias("conversion_rate"),
+        F.sum("amount").alias("first_purchase_amount"))
+
+
+def run_campaign_conversion_by_group(spark: SparkSession, root: str) -> DataFrame:
+    return conversion_by_group(run_campaign_conversion(spark, root))
+
+
 def run_campaign_audience(spark: SparkSession, root: str, values: Mapping[str, object] | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """The weekly campaign end to end; returns the seven labelled lists.
@@ -181,3 +194,12 @@ def run_weekly_audience_series(spark: SparkSession, root: str, out_dir: str | No
         rows.append((week, h.month_key, h.campaign_id, h.campaign_name, h.start_day, h.end_day))
     return spark.createDataFrame(rows, "week_key int, month_key int, campaign_id string, campaign_name string, "
                                        "start_day string, end_day string")
+
+
+CAMPAIGN_CONVERSION_BY_GROUP_SQL = f"""
+WITH c AS ({A.CAMPAIGN_CONVERSION_SQL})
+SELECT control_group, count(*) AS customers, count(*) FILTER (WHERE purchase_day IS NOT NULL) AS buyers,
+       count(*) FILTER (WHERE purchase_day IS NOT NULL) / count(*) AS conversion_rate,
+       sum(amount) AS first_purchase_amount
+FROM c GROUP BY control_group
+"""

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardinal.functions.columns import code_is, fold_code, month_of_day
@@ -175,6 +175,18 @@ __all__ = [
 ]
 
 
+def outcome_summary(calls: DataFrame, codes: DataFrame, kind: str) -> DataFrame:
+    """Customers per month, call centre and best-outcome result, with their share of the customers
+    the centre reached that month. Centres are compared trimmed and upper-cased."""
+    scoped = calls.where(code_is("campaign_kind", kind) & F.col("provider").isNotNull()).withColumn(
+        "provider", F.upper(F.trim("provider")))
+    best = best_outcomes(scoped, codes, ["month_key", "provider", "customer_id"])
+    per_result = best.groupBy("month_key", "provider", "result").agg(F.count(F.lit(1)).alias("customers"))
+    reached = F.sum("customers").over(Window.partitionBy("month_key", "provider"))
+    return per_result.select("month_key", "provider", "result", "customers",
+                             (F.col("customers") / reached).alias("share"))
+
+
 # ----------------------------------------------------------------------------------------------
 # Jobs: validate text parameters first, then read, compute, write and record the run.
 
@@ -222,6 +234,11 @@ def run_campaign_results_all_centers(spark: SparkSession, root: str) -> DataFram
     return campaign_results_all_centers(Tables(spark, root), params_from(values))
 
 
+def run_campaign_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return outcome_summary(t["call_feedback"], t["feedback_codes"], DEFAULT_KIND)
+
+
 def write_backfill(df: DataFrame, path: str) -> int:
     """Write month partitions; with dynamic overwrite a rerun replaces only the months it holds."""
     return write_table(df, path, mode="overwrite", partition_by=["month_key"])
@@ -321,3 +338,18 @@ LEFT JOIN best c ON b.month_key = c.month_key AND b.customer_id = c.customer_id
 LEFT JOIN firstbuy f ON b.month_key = f.month_key AND b.customer_id = f.customer_id
 WHERE lower(rtrim(b.call_center)) = 'voxandina' AND lower(rtrim(b.exclusion_type)) = '07. workable base'
 """
+
+CAMPAIGN_OUTCOME_SUMMARY_SQL = """
+WITH calls AS (
+  SELECT c.month_key, upper(trim(c.provider)) AS provider, c.customer_id, c.feedback_code, c.day_key,
+         f.result, f.reason, f.subreason
+  FROM call_feedback c JOIN feedback_codes f ON c.feedback_code = f.code
+  WHERE lower(rtrim(c.campaign_kind)) = 'inactive' AND c.provider IS NOT NULL
+), best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY month_key, provider, customer_id ORDER BY feedback_code,
+    day_key, result NULLS FIRST, reason NULLS FIRST, subreason NULLS FIRST) AS rn FROM calls) WHERE rn = 1
+), per AS (SELECT month_key, provider, result, count(*) AS customers FROM best GROUP BY ALL)
+SELECT month_key, provider, result, customers,
+       customers / sum(customers) OVER (PARTITION BY month_key, provider) AS share
+FROM per
+"""

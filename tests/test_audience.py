@@ -86,3 +86,7 @@ def test_consent_second_lookup_wins(spark):
     consent3 = spark.createDataFrame(
         [(1, "00000019", "y"), (1, "00000019", None)], "doc_type int, doc_number string, consent_flag string")
     assert A.audience_consent(seg, consent3).count() == 0
+
+
+def test_conversion_by_group_matches_sql(spark, root):
+    assert_same_rows(J.run_campaign_conversion_by_group(spark, root), J.CAMPAIGN_CONVERSION_BY_GROUP_SQL, root)

@@ -30,3 +30,7 @@ def test_backfill_matches_sql_and_reruns_one_month(spark, root, tmp_path):
     again = cr.run_campaign_results_backfill(spark, root, months=[202503], out_dir=out)
     after = {r.month_key: r["count"] for r in again.groupBy("month_key").count().collect()}
     assert before == after
+
+
+def test_outcome_summary_matches_sql(spark, root):
+    assert_same_rows(cr.run_campaign_outcome_summary(spark, root), cr.CAMPAIGN_OUTCOME_SUMMARY_SQL, root)
