@@ -48,11 +48,15 @@ class ConsentMaster:
             *MASTER_COLUMNS)
 
     def merge(self, updates: DataFrame) -> bool:
-        """Merge ``updates`` into the master; returns True if a new snapshot was written."""
+        """Merge ``updates`` into the master; returns True if a new snapshot was written.
+
+        The merged master has one row per document and covers every document of the current one,
+        so it equals the current master exactly when none of its rows is new.
+        """
         current = self.current()
         merged = latest_consent(current.unionByName(updates.select(*MASTER_COLUMNS))).persist()
         try:
-            changed = merged.exceptAll(current).limit(1).count() > 0 or current.exceptAll(merged).limit(1).count() > 0
+            changed = merged.exceptAll(current).limit(1).count() > 0
             if changed:
                 merged.write.mode("error").parquet(f"{self.root}/version={self.version() + 1}")
             return changed

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardinal.plans import audience as A
 from cardinal.plans import audience_jobs as J
@@ -90,3 +91,14 @@ def test_consent_second_lookup_wins(spark):
 
 def test_conversion_by_group_matches_sql(spark, root):
     assert_same_rows(J.run_campaign_conversion_by_group(spark, root), J.CAMPAIGN_CONVERSION_BY_GROUP_SQL, root)
+
+
+def test_no_do_not_contact_customer_reaches_a_list(spark, root):
+    from cardinal.sources.tables import Tables
+
+    t = Tables(spark, root)
+    dnc = t["do_not_contact"]
+    docs = {r[0] for r in dnc.select(F.right("doc_number", F.lit(8))).where("doc_number IS NOT NULL").collect()}
+    alts = {r[0] for r in dnc.select("alt_value").where("alt_value IS NOT NULL").collect()}
+    reached = {r.customer_id for r in J.run_channel_bases(spark, root).select("customer_id").distinct().collect()}
+    assert reached and not any(c[-8:] in docs or c[-8:] in alts for c in reached)
