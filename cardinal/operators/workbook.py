@@ -15,6 +15,7 @@ from __future__ import annotations
 import decimal
 import io
 import re
+import uuid
 import zipfile
 from collections.abc import Sequence
 from xml.sax.saxutils import escape
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardinal.operators.relational import column_widths
-from cardinal.session import freeze
+from cardinal.session import freeze, list_subdirs, remove_own_output, rename_path
 
 # Rows a sheet can hold besides its header.
 SHEET_ROW_LIMIT = 1_048_575
@@ -171,12 +172,18 @@ def with_group_positions(df: DataFrame, by: Sequence[str], position: str = "_pos
 def export_workbooks(df: DataFrame, folder: str, by: str, sheet: str = "Resultado",
                      limit: int = SHEET_ROW_LIMIT) -> DataFrame:
     """Write ``df`` as workbooks under ``folder``: one per value of ``by`` and shard of at most
-    ``limit`` rows. Returns one row per workbook: group value, shard, sheet name, rows, path."""
+    ``limit`` rows. Returns one row per workbook: group value, shard, sheet name, rows, path.
+
+    Workbooks are written to a staging folder of this run and moved into ``folder`` only after
+    every task succeeded, so a failed job publishes nothing.
+    """
+    spark = df.sparkSession
     sheet_name = sheet[:SHEET_NAME_LIMIT]
     cols = df.columns
     widths = [r.width for r in column_widths(df).orderBy("position").collect()]
     placed = with_group_positions(df, [by]).withColumn("_shard", F.floor(F.col("_pos") / limit).cast("int"))
-    root = folder.rstrip("/")
+    target = folder.rstrip("/")
+    root = f"{target}/_staging-{uuid.uuid4().hex}"
     by_type = df.schema[by].dataType
 
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -193,7 +200,15 @@ def export_workbooks(df: DataFrame, folder: str, by: str, sheet: str = "Resultad
     schema = T.StructType([T.StructField(by, by_type), T.StructField("shard", T.IntegerType()),
                            T.StructField("sheet_name", T.StringType()), T.StructField("row_count", T.LongType()),
                            T.StructField("path", T.StringType())])
-    return placed.groupBy(by, "_shard").applyInPandas(write_group, schema)
+    try:
+        written = freeze(placed.groupBy(by, "_shard").applyInPandas(write_group, schema))
+    except Exception:
+        remove_own_output(spark, root)
+        raise
+    for name in list_subdirs(spark, root):
+        rename_path(spark, f"{root}/{name}", f"{target}/{name}")
+    remove_own_output(spark, root)
+    return written.withColumn("path", F.replace(F.col("path"), F.lit(root), F.lit(target)))
 
 
 def read_workbook(data: bytes) -> tuple[list[str], list[list[str]], dict]:
