@@ -67,3 +67,35 @@ def test_run_report_other_processes(spark, root):
                      root)
     with pytest.raises(KeyError):
         R.run_report(spark, t, "CRM/unknown", {})
+
+
+def test_monthly_close_stops_on_failure_unless_told(spark, root, tmp_path):
+    log = str(tmp_path / "runlog")
+    spark.conf.set("spark.cardinal.runLog", log)
+    try:
+        t = Tables(spark, root)
+        params = [{"MAPPING": run_sheet.DISTRIBUTION_MAPPING}, {"MONTH": "202503"}, dict(run_sheet.RISK_SNAPSHOT)]
+        with pytest.raises(ParameterError):
+            R.monthly_close(spark, t, params, {}, str(tmp_path / "a"))
+        records = spark.read.parquet(log).collect()
+        assert sorted((r.process_id, r.status) for r in records) == [
+            ("CRM/campaign_results", "error"), ("GOV/distribution_extracts", "success")]
+        counts = R.monthly_close(spark, t, params, {}, str(tmp_path / "b"), continue_on_error=True)
+        labels = [label for _, label, _ in counts]
+        assert "CAMPAIGN_RESULTS" not in labels and "RISK_SNAPSHOT" in labels and labels[-1] == "TOTAL"
+    finally:
+        spark.conf.unset("spark.cardinal.runLog")
+
+
+def test_campaign_results_job_records_its_run(spark, root, tmp_path):
+    from cardinal.plans import campaign_results as CR
+
+    log = str(tmp_path / "runlog")
+    spark.conf.set("spark.cardinal.runLog", log)
+    try:
+        n = CR.run_campaign_results(spark, root, out_dir=str(tmp_path / "cr")).count()
+        rec = spark.read.parquet(log).first()
+        assert (rec.process_id, rec.status, rec.row_count) == ("CRM/campaign_results", "success", n)
+        assert rec.duration_seconds >= 0 and '"PROVIDER": "VOXANDINA"' in rec.parameters_json
+    finally:
+        spark.conf.unset("spark.cardinal.runLog")
