@@ -61,7 +61,9 @@ def write_classified(df: DataFrame, folder: str, bad: list[str]) -> int:
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     zoned = df.withColumn("zone", F.when(F.col("status").isin(*bad), F.lit("quarantine")).otherwise(F.lit("clean")))
-    return write_table(zoned, folder, partition_by=["zone", "month_key"])
+    # Rows of a month sorted by day: day-range filters downstream skip row groups by their statistics.
+    ordered = zoned.sortWithinPartitions("zone", "month_key", "day_key")
+    return write_table(ordered, folder, partition_by=["zone", "month_key"])
 
 
 def read_classified(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
