@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
@@ -49,21 +50,27 @@ def _week_index(day: F.Column) -> F.Column:
 
 
 def weekly_spend_features(movements: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Spend per business line over the ``TRAILING_WEEKS`` weeks before each (customer, week) of ``weeks``."""
+    """Spend per business line over the ``TRAILING_WEEKS`` weeks before each (customer, week) of
+    ``weeks`` (distinct pairs), as ``log1p`` of the amount.
+
+    Weekly spend is one hash aggregate of conditional sums. The target weeks join the weekly rows as
+    zero rows, so one window per customer (a few dozen weekly rows) sums the trailing weeks and no
+    join back is needed.
+    """
     buys = qualifying_purchases(movements.withColumn("business", F.trim("business"))).withColumn(
         "_w", _week_index(F.to_date(F.col("day_key").cast("string"), "yyyyMMdd")))
-    spend = buys.groupBy("customer_id", "_w").pivot("business", list(BUSINESS_LINES)).agg(
-        F.sum(F.col("amount").cast("double")))
+    amount = F.col("amount").cast("double")
+    spend = buys.groupBy("customer_id", "_w").agg(
+        *[F.sum(F.when(F.col("business") == b, amount).otherwise(0.0)).alias(f"b{b}") for b in BUSINESS_LINES])
     targets = weeks.select("customer_id", "week_key",
-                           _week_index(F.to_date(F.col("week_key").cast("string"), "yyyyMMdd")).alias("_w"))
-    both = spend.unionByName(targets.select("customer_id", "_w"), allowMissingColumns=True).groupBy(
-        "customer_id", "_w").agg(*[F.sum(F.coalesce(F.col(b), F.lit(0.0))).alias(f"b{b}") for b in BUSINESS_LINES])
+                           _week_index(F.to_date(F.col("week_key").cast("string"), "yyyyMMdd")).alias("_w"),
+                           *[F.lit(0.0).alias(f"b{b}") for b in BUSINESS_LINES])
+    both = spend.withColumn("week_key", F.lit(None).cast("int")).unionByName(targets)
     w = Window.partitionBy("customer_id").orderBy("_w").rangeBetween(-TRAILING_WEEKS, -1)
-    rolled = both.select("customer_id", "_w", *[F.coalesce(F.sum(f"b{b}").over(w), F.lit(0.0)).alias(f"spend_{b}")
-                                                for b in BUSINESS_LINES])
-    return targets.join(rolled, ["customer_id", "_w"]).drop("_w").select(
-        "customer_id", "week_key", *[F.log1p(F.greatest(F.col(f"spend_{b}"), F.lit(0.0))).alias(f"spend_{b}")
-                                     for b in BUSINESS_LINES])
+    rolled = both.select("customer_id", "week_key", *[
+        F.log1p(F.greatest(F.coalesce(F.sum(f"b{b}").over(w), F.lit(0.0)), F.lit(0.0))).alias(f"spend_{b}")
+        for b in BUSINESS_LINES])
+    return rolled.where(F.col("week_key").isNotNull())
 
 
 def store_recommendation_model(tables: Tables, holdout_fraction: float = 0.25) -> ModelRun:
@@ -75,7 +82,8 @@ def store_recommendation_model(tables: Tables, holdout_fraction: float = 0.25) -
     data = labels.join(feats, ["customer_id", "week_key"])
     weeks = sorted(r.week_key for r in labels.select("week_key").distinct().collect())
     cut = weeks[max(1, int(len(weeks) * (1 - holdout_fraction))) - 1] if weeks else 0
-    data = data.withColumn("is_holdout", F.col("week_key") > cut)
+    # The optimiser passes over the training rows many times: keep the features, do not rebuild them.
+    data = data.withColumn("is_holdout", F.col("week_key") > cut).persist(StorageLevel.MEMORY_AND_DISK)
     indexer = StringIndexer(inputCol="actual", outputCol="label", handleInvalid="keep")
     features = VectorAssembler(inputCols=[f"spend_{b}" for b in BUSINESS_LINES], outputCol="features")
     lr = LogisticRegression(family="multinomial", maxIter=50, regParam=0.01)
@@ -116,7 +124,8 @@ def risk_score_model(tables: Tables, holdout_months: int = 2, version: str = "ca
         "customer_id", "month_key", F.col("risk_score").alias("actual"))
     months = sorted(r.month_key for r in labels.select("month_key").distinct().collect())
     cut = months[-holdout_months - 1] if len(months) > holdout_months else (months[0] if months else 0)
-    data = feats.join(labels, ["customer_id", "month_key"], "left").withColumn("is_holdout", F.col("month_key") > cut)
+    data = feats.join(labels, ["customer_id", "month_key"], "left").withColumn(
+        "is_holdout", F.col("month_key") > cut).persist(StorageLevel.MEMORY_AND_DISK)
     cols = [c for c in feats.columns if c not in ("customer_id", "month_key")]
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="actual", regParam=0.1, maxIter=50)
