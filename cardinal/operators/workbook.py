@@ -100,10 +100,38 @@ def _cell(ref: str, value, style: str = "") -> str:
     return f'<c r="{ref}"{style} t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def workbook_bytes(pdf: pd.DataFrame, sheet_name: str, widths: Sequence[int]) -> bytes:
-    """One workbook holding ``pdf`` under a styled header."""
+def _column_cells(values: pd.Series, letter: str, rows: pd.Series, kind: str) -> pd.Series:
+    """XML of one column's cells, built for the whole column at once; nulls give no cell."""
+    present = values.notna()
+    ref = '<c r="' + letter + rows + '"'
+    if kind == "number":
+        cells = ref + "><v>" + values.astype(str) + "</v></c>"
+    elif kind == "bool":
+        cells = ref + ' t="b"><v>' + values.map(lambda v: "1" if v else "0") + "</v></c>"
+    else:
+        text = (values.astype(str).str.replace(_INVALID_XML, "", regex=True)
+                .str.replace("&", "&amp;", regex=False).str.replace("<", "&lt;", regex=False)
+                .str.replace(">", "&gt;", regex=False))
+        cells = ref + ' t="inlineStr"><is><t xml:space="preserve">' + text + "</t></is></c>"
+    return cells.where(present, "")
+
+
+def workbook_bytes(pdf: pd.DataFrame, sheet_name: str, widths: Sequence[int],
+                   kinds: Sequence[str] | None = None) -> bytes:
+    """One workbook holding ``pdf`` under a styled header.
+
+    ``kinds`` says per column whether values are written as ``number``, ``bool`` or ``text``
+    (inferred from the first non-null value when not given).
+    """
     cols = list(pdf.columns)
     last = column_letter(len(cols) - 1) if cols else "A"
+    if kinds is None:
+        kinds = []
+        for c in cols:
+            first = pdf[c].dropna()
+            v = first.iloc[0] if len(first) else ""
+            kinds.append("bool" if isinstance(v, bool) else
+                         "number" if isinstance(v, (int, float, decimal.Decimal)) else "text")
     sheet = io.StringIO()
     sheet.write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                 '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
@@ -115,11 +143,12 @@ def workbook_bytes(pdf: pd.DataFrame, sheet_name: str, widths: Sequence[int]) ->
     for i, c in enumerate(cols):
         sheet.write(_cell(f"{column_letter(i)}1", c, ' s="1"'))
     sheet.write("</row>")
-    letters = [column_letter(i) for i in range(len(cols))]
-    for n, row in enumerate(pdf.itertuples(index=False, name=None), start=2):
-        sheet.write(f'<row r="{n}">')
-        sheet.write("".join(_cell(f"{letters[i]}{n}", v) for i, v in enumerate(row)))
-        sheet.write("</row>")
+    if len(pdf):
+        rows = pd.Series(range(2, len(pdf) + 2), index=pdf.index).astype(str)
+        line = '<row r="' + rows + '">'
+        for i, c in enumerate(cols):
+            line = line + _column_cells(pdf[c], column_letter(i), rows, kinds[i])
+        sheet.write("".join((line + "</row>").tolist()))
     sheet.write(f'</sheetData><autoFilter ref="A1:{last}{len(pdf) + 1}"/></worksheet>')
     book = (
         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -140,6 +169,19 @@ def workbook_bytes(pdf: pd.DataFrame, sheet_name: str, widths: Sequence[int]) ->
     return buf.getvalue()
 
 
+def cell_kinds(schema: T.StructType) -> list[str]:
+    """How each column of a Spark schema is written: numbers, booleans or text."""
+    out = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.BooleanType):
+            out.append("bool")
+        elif isinstance(f.dataType, T.NumericType):
+            out.append("number")
+        else:
+            out.append("text")
+    return out
+
+
 def write_bytes(path: str, data: bytes) -> None:
     """Write a file from a task to any file system pyarrow can reach (local, HDFS, S3, GCS)."""
     import pyarrow.fs as pafs
@@ -185,6 +227,7 @@ def export_workbooks(df: DataFrame, folder: str, by: str, sheet: str = "Resultad
     target = folder.rstrip("/")
     root = f"{target}/_staging-{uuid.uuid4().hex}"
     by_type = df.schema[by].dataType
+    kinds = cell_kinds(df.schema)
 
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_pos")
@@ -192,8 +235,7 @@ def export_workbooks(df: DataFrame, folder: str, by: str, sheet: str = "Resultad
         shard = int(pdf["_shard"].iloc[0])
         tag = "__null__" if value is None or value != value else re.sub(r"[^\w.-]", "_", str(value))
         path = f"{root}/{by}={tag}/shard={shard:05d}.xlsx"
-        write_bytes(path, workbook_bytes(pdf[cols].astype(object).where(pdf[cols].notna(), None), sheet_name,
-                                         widths))
+        write_bytes(path, workbook_bytes(pdf[cols], sheet_name, widths, kinds))
         return pd.DataFrame({by: [value], "shard": [shard], "sheet_name": [sheet_name],
                              "row_count": [len(pdf)], "path": [path]})
 

@@ -120,3 +120,21 @@ def test_mark_delivered(spark, root, tmp_path):
     ledger = DJ.run_mark_delivered(spark, root, out_dir=str(tmp_path / "md")).collect()
     assert ledger and all(r.sent == 1 for r in ledger)
     assert len({r.table_name for r in ledger}) == len(ledger)
+
+
+def test_workbook_cells_round_trip(spark):
+    import decimal
+
+    import pandas as pd
+
+    from cardinal.operators.workbook import workbook_bytes
+
+    # Made-up cells, including markup characters, a control character, nulls and a decimal.
+    pdf = pd.DataFrame({"t": ["a<b & c>", None, "x\x01y"], "n": [1.5, None, 3.0],
+                        "d": [decimal.Decimal("20.00"), None, decimal.Decimal("1.05")], "b": [True, False, None]})
+    header, rows, facts = read_workbook(workbook_bytes(pdf, "S" * 40, [10, 10, 10, 10],
+                                                       ["text", "number", "number", "bool"]))
+    assert header == ["t", "n", "d", "b"]
+    assert rows[0] == {"A": "a&lt;b &amp; c&gt;", "B": "1.5", "C": "20.00", "D": "1"}
+    assert rows[1] == {"D": "0"}
+    assert rows[2] == {"A": "xy", "B": "3.0", "C": "1.05"}
