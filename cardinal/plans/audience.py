@@ -493,6 +493,7 @@ def run_campaign(tables: Mapping[str, DataFrame], p: AudienceParams, ledger: Cam
     if lists_dir is not None:
         from cardinal.operators.export import export_lists
         run.manifest = export_lists(lists, lists_dir)
+        audience.unpersist()
     return run
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,8 +182,15 @@ def run_campaign_audience_restart(spark: SparkSession, root: str, out_dir: str |
 
 
 def run_weekly_audience_series(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Each Monday of the month in order; each run appends its header before the next starts."""
-    t = Tables(spark, root)
+    """Each Monday of the month in order; each run appends its header before the next starts.
+
+    The consent, profile and do-not-contact tables are the same for every week, so the executors
+    keep them between runs instead of reading them five times.
+    """
+    base = Tables(spark, root)
+    kept = {name: base[name].persist(StorageLevel.MEMORY_AND_DISK)
+            for name in ("contact_consent", "contact_profile", "do_not_contact")}
+    t = base.with_tables(**kept)
     out = out_dir or new_run_dir(spark, "weekly_audience_series")
     ledger = A.CampaignLedger(spark, t["campaign_headers"], f"{out}/ledger")
     rows = []
@@ -192,6 +200,10 @@ def run_weekly_audience_series(spark: SparkSession, root: str, out_dir: str | No
         run = A.run_campaign(t, p, ledger, lists_dir=f"{out}/lists/week_key={week}")
         h = run.header
         rows.append((week, h.month_key, h.campaign_id, h.campaign_name, h.start_day, h.end_day))
+        run.audience.unpersist()
+        run.lists.unpersist()
+    for df in kept.values():
+        df.unpersist()
     return spark.createDataFrame(rows, "week_key int, month_key int, campaign_id string, campaign_name string, "
                                        "start_day string, end_day string")
 
