@@ -1,9 +1,9 @@
-"""Relational steps of the CRM scripts, restated as DataFrame transforms.
+"""Relational steps shared by the campaign and report jobs, as DataFrame transforms.
 
-The scripts update and delete rows of temp tables in place. Here every step returns a new
-DataFrame: updates become projections over a left join, deletes become anti-joins. All keyed
-steps join on equi-join keys so Spark can pick broadcast, shuffled-hash or sort-merge joins at
-run time (adaptive execution measures the real sizes first).
+Every step returns a new DataFrame: a keyed update is a projection over a left join, a delete is
+an anti-join, a flag is a membership join against distinct keys. All keyed steps join on
+equi-join keys so Spark can pick broadcast, shuffled-hash or sort-merge joins at run time
+(adaptive execution measures the real sizes first).
 """
 
 from __future__ import annotations

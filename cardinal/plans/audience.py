@@ -11,7 +11,7 @@ Steps, each a DataFrame function:
 6. ``channel_bases``          distinct e-mail and SMS recipients with their recommendation
 7. ``campaign_lists``         six e-mail lists by segment and store plus one SMS list, in one pass
 
-Opt-out and data-use flags are carried into tracking but, as in the source process, never filter.
+Opt-out and data-use flags are carried into tracking for the record but never filter anyone.
 The control group is a rule (customers with no usable channel or on a do-not-contact register),
 not a random holdout.
 """
