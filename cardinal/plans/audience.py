@@ -557,7 +557,7 @@ SELECT segment, customer_id, email, phone, name,
 FROM r2
 """
 
-CAMPAIGN_TRACKING_SQL = f"""
+TRACKING_ROWS_SQL = f"""
 WITH c AS ({AUDIENCE_CONTACTABILITY_SQL}), h AS ({CAMPAIGN_HEADER_SQL}), t AS (
   SELECT DISTINCT h.month_key, h.campaign_id, c.segment, c.customer_id, c.name,
     coalesce(p.card_state, '') AS card_state, coalesce(p.loyalty, '') AS loyalty,
@@ -576,10 +576,24 @@ SELECT month_key, campaign_id, segment, customer_id, name, card_state, loyalty,
   credit_line, risk_profile, phone, email, blocklist_flag, opt_out_flag, control_group, send_email, send_sms,
   no_data_use_flag, send_social, send_call
 FROM t
+"""
+
+CAMPAIGN_TRACKING_SQL = f"""
+SELECT * FROM ({TRACKING_ROWS_SQL})
 WHERE right(customer_id, 8) NOT IN ({DNC_DOC_SUFFIXES_SQL})
   AND right(customer_id, 8) NOT IN (SELECT alt_value FROM do_not_contact WHERE alt_value IS NOT NULL)
 """
 
+SUPPRESSION_AUDIT_SQL = f"""
+WITH r AS (
+  SELECT *, right(customer_id, 8) IN ({DNC_DOC_SUFFIXES_SQL}) AS d,
+         right(customer_id, 8) IN (SELECT alt_value FROM do_not_contact WHERE alt_value IS NOT NULL) AS a
+  FROM ({TRACKING_ROWS_SQL}))
+SELECT * EXCLUDE (d, a),
+       CASE WHEN d AND a THEN 'doc_suffix+alt_value' WHEN d THEN 'doc_suffix' ELSE 'alt_value' END AS rule
+FROM r WHERE d OR a
+"""
+
 CHANNEL_BASES_SQL = f"""
 WITH t AS ({CAMPAIGN_TRACKING_SQL}), a AS ({AUDIENCE_CONSENT_SQL})
 SELECT DISTINCT 'email' AS channel, t.email AS contact, t.name, t.segment, t.customer_id, a.recommendation
@@ -686,3 +700,16 @@ WITH t AS ({CAMPAIGN_TRACKING_SQL}), c AS (
 SELECT c.customer_id, c.control_group, f.day_key AS purchase_day, f.amount
 FROM c LEFT JOIN f ON c.customer_id = f.customer_id
 """
+
+WEEKLY_AUDIENCE_SERIES_SQL = """
+WITH m AS (
+  SELECT coalesce(CAST(right(max(campaign_id), 3) AS INTEGER), 0) AS n
+  FROM campaign_headers WHERE month_key = 202503 AND campaign_id IS NOT NULL
+), w AS (SELECT * FROM (VALUES (20250303, 1), (20250310, 2), (20250317, 3), (20250324, 4), (20250331, 5))
+         AS t(week_key, i))
+SELECT w.week_key, 202503 AS month_key, 'CM2503' || lpad(CAST(m.n + w.i AS VARCHAR), 3, '0') AS campaign_id,
+       'STORE_RECOMMEND_' || CAST(w.week_key AS VARCHAR) AS campaign_name,
+       strftime(strptime(CAST(w.week_key AS VARCHAR), '%Y%m%d') + INTERVAL 1 DAY, '%Y%m%d') AS start_day,
+       strftime(strptime(CAST(w.week_key AS VARCHAR), '%Y%m%d') + INTERVAL 16 DAY, '%Y%m%d') AS end_day
+FROM w CROSS JOIN m
+"""

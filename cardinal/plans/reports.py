@@ -255,3 +255,25 @@ SELECT 'CARDS' AS label, 'credit_cards' AS source_table, count(*) AS row_count F
 UNION ALL SELECT 'SCORES', 'risk_scores', count(*) FROM risk_scores
 UNION ALL SELECT 'CONSENT', 'contact_consent', count(*) FROM contact_consent
 """
+
+MONTHLY_CLOSE_SQL = f"""
+WITH r AS (
+  SELECT 1 AS step, 'CARDS' AS label, count(*) AS row_count FROM credit_cards
+  UNION ALL SELECT 1, 'SCORES', count(*) FROM risk_scores
+  UNION ALL SELECT 1, 'CONSENT', count(*) FROM contact_consent
+  UNION ALL SELECT 2, 'CAMPAIGN_RESULTS', count(*) FROM ({CR.CAMPAIGN_RESULTS_SQL})
+  UNION ALL SELECT 3, 'RISK_SNAPSHOT', count(*) FROM risk_scores WHERE month_key = 202503)
+SELECT CAST(step AS INTEGER) AS step, label, row_count FROM r
+UNION ALL SELECT NULL, 'TOTAL', sum(row_count) FROM r
+"""
+
+MONTHLY_CLOSE_BACKFILL_SQL = f"""
+WITH months AS (SELECT * FROM (VALUES (202501), (202502), (202503), (202504), (202505), (202506)) AS t(month_key)),
+cr AS (SELECT month_key, count(*) AS n FROM ({CR.CAMPAIGN_RESULTS_BY_MONTH_SQL}) GROUP BY month_key),
+rs AS (SELECT month_key, count(*) AS n FROM risk_scores GROUP BY month_key)
+SELECT m.month_key, 'CARDS' AS label, (SELECT count(*) FROM credit_cards) AS row_count FROM months m
+UNION ALL SELECT m.month_key, 'SCORES', (SELECT count(*) FROM risk_scores) FROM months m
+UNION ALL SELECT m.month_key, 'CONSENT', (SELECT count(*) FROM contact_consent) FROM months m
+UNION ALL SELECT m.month_key, 'CAMPAIGN_RESULTS', coalesce(cr.n, 0) FROM months m LEFT JOIN cr USING (month_key)
+UNION ALL SELECT m.month_key, 'RISK_SNAPSHOT', coalesce(rs.n, 0) FROM months m LEFT JOIN rs USING (month_key)
+"""

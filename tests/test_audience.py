@@ -102,3 +102,12 @@ def test_no_do_not_contact_customer_reaches_a_list(spark, root):
     alts = {r[0] for r in dnc.select("alt_value").where("alt_value IS NOT NULL").collect()}
     reached = {r.customer_id for r in J.run_channel_bases(spark, root).select("customer_id").distinct().collect()}
     assert reached and not any(c[-8:] in docs or c[-8:] in alts for c in reached)
+
+
+def test_suppression_audit_matches_sql(spark, root):
+    assert_same_rows(J.run_suppression_audit(spark, root), A.SUPPRESSION_AUDIT_SQL, root)
+
+
+def test_weekly_series_matches_sql(spark, root, tmp_path):
+    assert_same_rows(J.run_weekly_audience_series(spark, root, out_dir=str(tmp_path / "ws")),
+                     A.WEEKLY_AUDIENCE_SERIES_SQL, root)

@@ -138,3 +138,9 @@ def test_workbook_cells_round_trip(spark):
     assert rows[0] == {"A": "a&lt;b &amp; c&gt;", "B": "1.5", "C": "20.00", "D": "1"}
     assert rows[1] == {"D": "0"}
     assert rows[2] == {"A": "xy", "B": "3.0", "C": "1.05"}
+
+
+def test_export_file_names_matches_sql(spark, root):
+    from tests.conftest import assert_same_rows
+
+    assert_same_rows(DJ.run_export_file_names(spark, root), DJ.EXPORT_FILE_NAMES_SQL, root)

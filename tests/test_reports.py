@@ -99,3 +99,12 @@ def test_campaign_results_job_records_its_run(spark, root, tmp_path):
         assert rec.duration_seconds >= 0 and '"PROVIDER": "VOXANDINA"' in rec.parameters_json
     finally:
         spark.conf.unset("spark.cardinal.runLog")
+
+
+def test_monthly_close_matches_sql(spark, root, tmp_path):
+    assert_same_rows(R.run_monthly_close(spark, root, out_dir=str(tmp_path / "mc2")), R.MONTHLY_CLOSE_SQL, root)
+
+
+def test_monthly_close_backfill_matches_sql(spark, root, tmp_path):
+    assert_same_rows(R.run_monthly_close_backfill(spark, root, out_dir=str(tmp_path / "mcb")),
+                     R.MONTHLY_CLOSE_BACKFILL_SQL, root)
