@@ -5,10 +5,12 @@ progress and state in a checkpoint folder, so a restart after a stop neither los
 rows.
 
 * Keyed minimums (best outcome, first purchase) and counts (run tally) are streaming aggregates in
-  ``update`` mode. Each micro-batch's changed keys are appended to a change log, one partition
-  per batch id, written with dynamic overwrite: a replayed batch replaces its own partition.
-  Because a minimum only falls and a count only grows, the current value of a key is the minimum
-  (or largest count) over its change rows, which :func:`current_values` reads back.
+  ``update`` mode. Each micro-batch's changed keys are appended to a change log (``changes/``),
+  one partition per batch id, written with dynamic overwrite: a replayed batch replaces its own
+  partition. Because a minimum only falls and a count only grows, the current value of a key is
+  the minimum (or largest count) over its change rows. Every ``snapshot_every`` batches the writer
+  also stores the current values up to that batch (``snapshots/upto=N``), so readers combine the
+  latest complete snapshot with the few batches after it instead of the whole history.
 * Deduplication keeps every seen id in state (no watermark: repeats may arrive far apart), and
   the Parquet file sink commits each batch once through its metadata log.
 
@@ -27,8 +29,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardinal.functions.columns import code_is, month_of_day
 from cardinal.plans.campaign_results import OUTCOME_COLUMNS, best_outcomes, qualifying_purchases
+from cardinal.session import list_subdirs, path_exists
 from cardinal.sources.tables import SCHEMAS
 
+OUTCOME_KEYS = ["month_key", "provider", "customer_id"]
+# Batches between snapshots of the current values.
+SNAPSHOT_EVERY = 10
+
 
 def landing_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in ``landing`` with ``table``'s declared schema."""
@@ -38,11 +45,39 @@ def landing_stream(spark: SparkSession, landing: str, table: str, files_per_batc
     return reader.parquet(landing)
 
 
-def _change_log_writer(sink: str):
+def _latest_snapshot(spark: SparkSession, sink: str) -> int:
+    """Batch id of the newest complete snapshot (one with its success marker), or -1."""
+    done = []
+    for name in list_subdirs(spark, f"{sink}/snapshots"):
+        if name.startswith("upto=") and path_exists(spark, f"{sink}/snapshots/{name}/_SUCCESS"):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done, default=-1)
+
+
+def current_values(spark: SparkSession, sink: str, keys: Sequence[str], value: str, how: str = "min",
+                   upto: int | None = None) -> DataFrame:
+    """Current value per key: the latest snapshot and the change rows after it, reduced by
+    minimum (or maximum). ``upto`` stops at that batch id."""
+    snap = _latest_snapshot(spark, sink)
+    changes = spark.read.parquet(f"{sink}/changes").where(F.col("batch_id") > snap)
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    rows = changes.select(*keys, value)
+    if snap >= 0:
+        rows = rows.unionByName(spark.read.parquet(f"{sink}/snapshots/upto={snap}").select(*keys, value))
+    agg = F.min(value) if how == "min" else F.max(value)
+    return rows.groupBy(*keys).agg(agg.alias(value))
+
+
+def _change_log_writer(sink: str, keys: Sequence[str], value: str, how: str, snapshot_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        spark = batch.sparkSession
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(sink))
+         .write.mode("overwrite").partitionBy("batch_id").parquet(f"{sink}/changes"))
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            current_values(spark, sink, keys, value, how, upto=batch_id).write.mode("overwrite").parquet(
+                f"{sink}/snapshots/upto={batch_id}")
     return write
 
 
@@ -56,13 +91,6 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, **sink) -> Strea
     return writer.start()
 
 
-def current_values(spark: SparkSession, sink: str, keys: Sequence[str], value: str, how: str = "min") -> DataFrame:
-    """Current value per key from a change log: the minimum (or maximum) of its change rows."""
-    log = spark.read.parquet(sink)
-    agg = F.min(value) if how == "min" else F.max(value)
-    return log.groupBy(*keys).agg(agg.alias(value))
-
-
 # ----------------------------------------------------------------------------------------------
 # Best call outcome per month, provider and customer
 
@@ -75,13 +103,15 @@ def call_outcome_updates(calls: DataFrame, codes: DataFrame, kind: str = "INACTI
 
 
 def start_call_outcome_stream(spark: SparkSession, landing: str, codes: DataFrame, sink: str, checkpoint: str,
-                              files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                              files_per_batch: int | None = None, available_now: bool = True,
+                              snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     updates = call_outcome_updates(landing_stream(spark, landing, "call_feedback", files_per_batch), codes)
-    return _start(updates, checkpoint, available_now, foreach_batch=_change_log_writer(sink))
+    writer = _change_log_writer(sink, OUTCOME_KEYS, "best", "min", snapshot_every)
+    return _start(updates, checkpoint, available_now, foreach_batch=writer)
 
 
 def read_call_outcomes(spark: SparkSession, sink: str) -> DataFrame:
-    cur = current_values(spark, sink, ["month_key", "provider", "customer_id"], "best")
+    cur = current_values(spark, sink, OUTCOME_KEYS, "best")
     return cur.select("month_key", "provider", "customer_id", *[F.col(f"best.{c}").alias(c) for c in OUTCOME_COLUMNS])
 
 
@@ -95,9 +125,11 @@ def first_purchase_updates(movements: DataFrame) -> DataFrame:
 
 
 def start_first_purchase_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                                files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                                files_per_batch: int | None = None, available_now: bool = True,
+                                snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     updates = first_purchase_updates(landing_stream(spark, landing, "card_movements", files_per_batch))
-    return _start(updates, checkpoint, available_now, foreach_batch=_change_log_writer(sink))
+    writer = _change_log_writer(sink, ["customer_id", "month"], "first", "min", snapshot_every)
+    return _start(updates, checkpoint, available_now, foreach_batch=writer)
 
 
 def read_first_purchases(spark: SparkSession, sink: str) -> DataFrame:
@@ -141,9 +173,11 @@ def run_tally_updates(log: DataFrame) -> DataFrame:
 
 
 def start_run_tally_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                           files_per_batch: int | None = None, available_now: bool = True,
+                           snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     updates = run_tally_updates(landing_stream(spark, landing, "run_log", files_per_batch))
-    return _start(updates, checkpoint, available_now, foreach_batch=_change_log_writer(sink))
+    writer = _change_log_writer(sink, ["process_id"], "tally", "max", snapshot_every)
+    return _start(updates, checkpoint, available_now, foreach_batch=writer)
 
 
 def read_run_tally(spark: SparkSession, sink: str) -> DataFrame:

@@ -28,14 +28,15 @@ def test_call_outcome_stream_restart(spark, tmp_path):
                            (2, "C1", 20250309, 202503, 1, "inactive ", "V", 0),
                            (3, "C2", 20250310, 202503, 99, "INACTIVE", "V", 0)])
     first.write.mode("append").parquet(land)
-    S.run_to_end(S.start_call_outcome_stream(spark, land, _codes(spark), sink, ck))
+    S.run_to_end(S.start_call_outcome_stream(spark, land, _codes(spark), sink, ck, snapshot_every=1))
     # A row loaded weeks late, a repeated row, and a better call on an earlier day.
     late = _calls(spark, [(4, "C1", 20250307, 202503, 1, "INACTIVE", "V", 30),
                           (2, "C1", 20250309, 202503, 1, "inactive ", "V", 0),
                           (5, "C2", 20250311, 202503, None, "INACTIVE", "V", 0),
                           (6, "C3", 20250311, 202503, 5, "INACTIVE", None, 0)])
     late.write.mode("append").parquet(land)
-    S.run_to_end(S.start_call_outcome_stream(spark, land, _codes(spark), sink, ck))
+    S.run_to_end(S.start_call_outcome_stream(spark, land, _codes(spark), sink, ck, snapshot_every=1))
+    assert S._latest_snapshot(spark, sink) >= 0
     got = bag(tuple(r) for r in S.read_call_outcomes(spark, sink).collect())
     assert got == bag([(202503, "V", "C1", 1, 20250307, "R1", "M1", "S1")])
 
@@ -87,7 +88,7 @@ def test_run_tally_stream_restart(spark, tmp_path):
     land, sink, ck = str(tmp_path / "land"), str(tmp_path / "sink"), str(tmp_path / "ck")
     rows = [("p1", "P", T0, T0, 1.0, 1, "success", None, "{}", None), ("p1", "P", T0, T0, 1.0, 1, " Error", None, "{}", None)]
     spark.createDataFrame(rows, SCHEMAS["run_log"]).write.mode("append").parquet(land)
-    S.run_to_end(S.start_run_tally_stream(spark, land, sink, ck))
+    S.run_to_end(S.start_run_tally_stream(spark, land, sink, ck, snapshot_every=1))
     rows2 = [("p1", "P", T0, T0, 1.0, 1, "SUCCESS ", None, "{}", None), ("p2", "Q", T0, T0, 1.0, 1, "cancelled", None, "{}", None)]
     spark.createDataFrame(rows2, SCHEMAS["run_log"]).write.mode("append").parquet(land)
     S.run_to_end(S.start_run_tally_stream(spark, land, sink, ck))
