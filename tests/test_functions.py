@@ -120,3 +120,25 @@ def test_update_from_keeps_row_count(spark, left, right):
     src = spark.createDataFrame([(k, f"new{i}") for i, k in enumerate(right)], "k string, v string")
     out = R.update_from(df, src, [(F.col("k"), "k")], {"v": "v"}, [F.col("v").asc()])
     assert out.count() == len(left)
+
+
+def test_date_keys(spark):
+    rows = [(dt.datetime(2025, 3, 3, 10, 4, 5),)]
+    schema = "t timestamp_ntz"
+    assert one(spark, C.date_key("t", "day"), schema, rows) == [20250303]
+    assert one(spark, C.date_key("t", "month"), schema, rows) == [202503]
+    assert one(spark, C.date_key("t", "iso"), schema, rows) == ["2025-03-03"]
+    assert one(spark, C.date_key("t", "stamp"), schema, rows) == ["20250303_100405"]
+    assert one(spark, C.month_of_day(F.lit(20250331))) == [202503]
+    assert one(spark, C.months_index(F.lit(202503)) - C.months_index(F.lit(202412))) == [3]
+
+
+def test_param_values_bind_as_data():
+    from cardinal.sources.params import ParameterError, as_int, bind_value, check_parameters, resolve_builtins
+
+    assert bind_value("2025-03-10") == 20250310 and bind_value("VOXANDINA") == "VOXANDINA" and bind_value(True) == 1
+    assert as_int("202503") == 202503 and as_int("90.0") == 90
+    with pytest.raises(ParameterError, match="Missing parameters: A, B"):
+        check_parameters({"B": None, "C": ""}, ["C", "B", "A"])
+    b = resolve_builtins({"MONTH": "202503"}, dt.datetime(2025, 3, 3, 10, 4, 5))
+    assert (b["today"], b["today_iso"], b["now"], b["MONTH"]) == ("20250303", "2025-03-03", "20250303_100405", "202503")
