@@ -108,3 +108,18 @@ def test_monthly_close_matches_sql(spark, root, tmp_path):
 def test_monthly_close_backfill_matches_sql(spark, root, tmp_path):
     assert_same_rows(R.run_monthly_close_backfill(spark, root, out_dir=str(tmp_path / "mcb")),
                      R.MONTHLY_CLOSE_BACKFILL_SQL, root)
+
+
+def test_command_line_runs_a_process(spark, root, tmp_path, capsys):
+    from cardinal.__main__ import main
+
+    out = str(tmp_path / "cli")
+    spark.conf.set("spark.cardinal.runLog", str(tmp_path / "log"))
+    try:
+        assert main(["MODELS/risk", "--root", root, "--out", out, "--param", "MONTH=202503"], spark=spark) == 0
+        assert_same_rows(spark.read.parquet(out), R.RISK_SNAPSHOT_SQL, root)
+        assert "rows written" in capsys.readouterr().out
+        with pytest.raises(ParameterError):
+            main(["CRM/inactive_customers", "--root", root, "--out", out + "2", "--param", "MONTH=202503"], spark=spark)
+    finally:
+        spark.conf.unset("spark.cardinal.runLog")
