@@ -150,6 +150,13 @@ def export_name(override: str | Column, template: str | Column, values: Mapping[
     return safe_file_name(F.coalesce(col(override), filled, col(default)))
 
 
+def default_export_name(process: str | Column, label: str | Column, stamp: str | Column) -> Column:
+    """Name used when neither an override nor a template is set: ``process_label_stamp`` with
+    spaces as ``_`` (``stamp`` is the run's ``yyyyMMdd_HHmmss``)."""
+    parts = [p if isinstance(p, Column) else F.lit(p) for p in (process, label, stamp)]
+    return F.translate(F.concat_ws("_", *parts), " ", "_")
+
+
 def overlay_params(base: str | Column, overrides: str | Column) -> Column:
     """Merge two text maps; a key of ``overrides`` wins, other keys are kept."""
     empty = F.create_map().cast("map<string,string>")

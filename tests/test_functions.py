@@ -142,3 +142,11 @@ def test_param_values_bind_as_data():
         check_parameters({"B": None, "C": ""}, ["C", "B", "A"])
     b = resolve_builtins({"MONTH": "202503"}, dt.datetime(2025, 3, 3, 10, 4, 5))
     assert (b["today"], b["today_iso"], b["now"], b["MONTH"]) == ("20250303", "2025-03-03", "20250303_100405", "202503")
+
+
+def test_export_name_precedence(spark):
+    rows = [("over ride", "{label}_x", "L"), (None, "{label}:{WEEK}", "L"), (None, None, "L 2")]
+    default = C.default_export_name("Campaign results", F.col("l"), "20250303_100405")
+    got = one(spark, C.export_name("o", "t", {"label": F.col("l"), "WEEK": "2025-03-03"}, default),
+              "o string, t string, l string", rows)
+    assert got == ["over ride", "L_2025-03-03", "Campaign_results_L_2_20250303_100405"]
