@@ -17,6 +17,11 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Let adaptive execution size post-shuffle partitions; start from many and coalesce.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Streaming state (every seen movement id, best outcome per key) lives in RocksDB, off the heap,
+    # and only its changes are written at each checkpoint.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
