@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cardinal.operators.export import BOM
 from cardinal.operators.workbook import write_bytes
-from cardinal.session import path_exists, remove_own_output, rename_path
+from cardinal.session import list_files, remove_own_output, rename_path
 
 
 class EncryptionError(RuntimeError):
@@ -122,10 +122,9 @@ def export_encrypted(df: DataFrame, path: str, name: str, recipient: str | None
     except Exception:
         remove_own_output(spark, staging)
         raise
-    if path_exists(spark, staging):
-        for f in spark.read.format("binaryFile").load(staging).select("path").collect():
-            rename_path(spark, f.path, f"{root}/{f.path.rsplit('/', 1)[1]}")
-        remove_own_output(spark, staging)
+    for name in list_files(spark, staging):
+        rename_path(spark, f"{staging}/{name}", f"{root}/{name}")
+    remove_own_output(spark, staging)
     return int(counts.n or 0)
 
 
