@@ -183,3 +183,14 @@ SELECT process_id, finished_at, json_transform(parameters_json, '"MAP(VARCHAR, V
   SELECT *, row_number() OVER (PARTITION BY process_id ORDER BY finished_at DESC NULLS LAST,
     started_at DESC NULLS LAST, parameters_json ASC NULLS LAST) AS rn FROM run_log) WHERE rn = 1
 """
+
+WORKFLOW_STEP_PARAMS_SQL = f"""
+WITH s AS (SELECT * FROM (VALUES (1, 'GOV/distribution_extracts'), (2, 'CRM/campaign_results'), (3, 'MODELS/risk'))
+           AS t(step, process_id)),
+l AS ({LATEST_STATE_SQL})
+SELECT CAST(s.step AS INTEGER) AS step, s.process_id,
+  CASE WHEN s.step = 2
+       THEN map_concat(coalesce(l.parameters, MAP {{}}::MAP(VARCHAR, VARCHAR)), MAP {{'PROVIDER': 'VOXANDINA'}})
+       ELSE coalesce(l.parameters, MAP {{}}::MAP(VARCHAR, VARCHAR)) END AS parameters
+FROM s LEFT JOIN l ON s.process_id = l.process_id
+"""

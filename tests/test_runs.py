@@ -43,3 +43,7 @@ def test_secrets_never_stored(spark):
 
 def test_json_lines_reader_handles_absent_folder(spark, tmp_path):
     assert RN.read_run_log_json(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_workflow_step_params_matches_sql(spark, root):
+    assert_same_rows(RN.run_workflow_step_params(spark, root), RN.WORKFLOW_STEP_PARAMS_SQL, root)
