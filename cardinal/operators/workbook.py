@@ -188,6 +188,9 @@ def write_bytes(path: str, data: bytes) -> None:
 
     if path.startswith("file:"):
         path = "/" + path[len("file:"):].lstrip("/")
+    for hadoop_scheme in ("s3a://", "s3n://"):
+        if path.startswith(hadoop_scheme):
+            path = "s3://" + path[len(hadoop_scheme):]
     fs, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
     parent = inner.rsplit("/", 1)[0]
     fs.create_dir(parent, recursive=True)
