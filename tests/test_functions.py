@@ -150,3 +150,12 @@ def test_export_name_precedence(spark):
     got = one(spark, C.export_name("o", "t", {"label": F.col("l"), "WEEK": "2025-03-03"}, default),
               "o string, t string, l string", rows)
     assert got == ["over ride", "L_2025-03-03", "Campaign_results_L_2_20250303_100405"]
+
+
+def test_recommended_settings():
+    from cardinal.session import RECOMMENDED_CONF
+
+    assert RECOMMENDED_CONF["spark.sql.adaptive.enabled"] == "true"
+    assert RECOMMENDED_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert RECOMMENDED_CONF["spark.sql.session.timeZone"] == "UTC"
+    assert RECOMMENDED_CONF["spark.sql.sources.partitionOverwriteMode"] == "dynamic"
