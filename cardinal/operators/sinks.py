@@ -9,14 +9,14 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import json
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardinal.session import path_exists, shared_dir
-from cardinal.sources.tables import SCHEMAS
+from cardinal.session import path_exists, shared_dir, write_text
 
 # Keys never stored in run records or manifests: export passwords and similar secrets.
 SECRET_KEYS = ("password", "passphrase", "secret", "pwd", "token")
@@ -73,21 +73,25 @@ def run_log_path(spark: SparkSession) -> str:
 def append_run_record(spark: SparkSession, process_id: str, process_name: str, started_at: dt.datetime,
                       finished_at: dt.datetime, row_count: int, status: str, error_message: str | None,
                       parameters: Mapping[str, object] | None, export_options: Mapping[str, object] | None = None,
-                      path: str | None = None) -> None:
-    """Append one run record (status per run, duration from the timestamps, no secrets)."""
+                      path: str | None = None) -> str:
+    """Append one run record (status per run, duration from the timestamps, no secrets).
+
+    The record is one JSON line in its own file under the run-log folder, written through the
+    Hadoop file system (no Spark job for a single line); read the folder with
+    :func:`cardinal.plans.runs.read_run_log_json`. Returns the file written.
+    """
     record = {
         "process_id": process_id, "process_name": process_name,
-        "started_at": started_at, "finished_at": finished_at,
+        "started_at": started_at.isoformat(), "finished_at": finished_at.isoformat(),
         "duration_seconds": (finished_at - started_at).total_seconds(),
         "row_count": int(row_count), "status": status, "error_message": error_message,
-        "parameters_json": json.dumps({k: None if v is None else str(v) for k, v in scrub(parameters).items()},
-                                      ensure_ascii=False),
-        "export_options_json": None if export_options is None else json.dumps(scrub(export_options),
-                                                                              ensure_ascii=False, default=str),
+        "parameters_used": {k: None if v is None else str(v) for k, v in scrub(parameters).items()},
+        "export_options": None if export_options is None else scrub(export_options),
     }
-    schema = SCHEMAS["run_log"]
-    row = spark.createDataFrame([tuple(record[f.name] for f in schema.fields)], schema)
-    row.coalesce(1).write.mode("append").parquet(path or run_log_path(spark))
+    line = json.dumps(record, ensure_ascii=False, default=str) + "\n"
+    target = f"{path or run_log_path(spark)}/run-{started_at:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json"
+    write_text(spark, target, line)
+    return target
 
 
 class RunRecorder:

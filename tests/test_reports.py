@@ -77,7 +77,9 @@ def test_monthly_close_stops_on_failure_unless_told(spark, root, tmp_path):
         params = [{"MAPPING": run_sheet.DISTRIBUTION_MAPPING}, {"MONTH": "202503"}, dict(run_sheet.RISK_SNAPSHOT)]
         with pytest.raises(ParameterError):
             R.monthly_close(spark, t, params, {}, str(tmp_path / "a"))
-        records = spark.read.parquet(log).collect()
+        from cardinal.plans.runs import read_run_log_json
+
+        records = read_run_log_json(spark, log).collect()
         assert sorted((r.process_id, r.status) for r in records) == [
             ("CRM/campaign_results", "error"), ("GOV/distribution_extracts", "success")]
         counts = R.monthly_close(spark, t, params, {}, str(tmp_path / "b"), continue_on_error=True)
@@ -94,7 +96,9 @@ def test_campaign_results_job_records_its_run(spark, root, tmp_path):
     spark.conf.set("spark.cardinal.runLog", log)
     try:
         n = CR.run_campaign_results(spark, root, out_dir=str(tmp_path / "cr")).count()
-        rec = spark.read.parquet(log).first()
+        from cardinal.plans.runs import read_run_log_json
+
+        rec = read_run_log_json(spark, log).first()
         assert (rec.process_id, rec.status, rec.row_count) == ("CRM/campaign_results", "success", n)
         assert rec.duration_seconds >= 0 and '"PROVIDER": "VOXANDINA"' in rec.parameters_json
     finally:
