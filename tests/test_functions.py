@@ -159,3 +159,17 @@ def test_recommended_settings():
     assert RECOMMENDED_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert RECOMMENDED_CONF["spark.sql.session.timeZone"] == "UTC"
     assert RECOMMENDED_CONF["spark.sql.sources.partitionOverwriteMode"] == "dynamic"
+
+
+def test_result_counts_include_empty_results(spark):
+    a = spark.createDataFrame([(1,), (2,)], "n int")
+    empty = spark.createDataFrame([], "n int")
+    got = {r.label: r.row_count for r in R.result_counts({"A": a, "EMPTY": empty}).collect()}
+    assert got == {"A": 2, "EMPTY": 0, "TOTAL": 2}
+
+
+def test_sort_rows_typed_or_as_text(spark):
+    df = spark.createDataFrame([(10,), (9,), (100,)], "n int")
+    assert [r.n for r in R.sort_rows(df, ["n"]).collect()] == [9, 10, 100]
+    assert [r.n for r in R.sort_rows(df, ["n"], as_text=True).collect()] == [10, 100, 9]
+    assert [r.n for r in R.sort_rows(df, [F.col("n").desc()], limit=2).collect()] == [100, 10]
