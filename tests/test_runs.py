@@ -47,3 +47,21 @@ def test_json_lines_reader_handles_absent_folder(spark, tmp_path):
 
 def test_workflow_step_params_matches_sql(spark, root):
     assert_same_rows(RN.run_workflow_step_params(spark, root), RN.WORKFLOW_STEP_PARAMS_SQL, root)
+
+
+def test_run_record_round_trip(spark, tmp_path):
+    import datetime as dt
+
+    from cardinal.operators.sinks import append_run_record
+
+    log = str(tmp_path / "log")
+    start = dt.datetime(2025, 3, 3, 10, 0, 0, 250000)
+    # Made-up run parameters, with non-ASCII text and a password that must not be stored.
+    append_run_record(spark, "CRM/campaign_results", "Campaign results", start, start + dt.timedelta(seconds=90.5),
+                      42, "success", None, {"MONTH": "202503", "NOTE": "ñandú ✓", "password": "s3cret"},
+                      {"export_csv": True, "gpg": {"enabled": True, "passphrase": "x"}}, path=log)
+    r = RN.run_history(RN.read_run_log_json(spark, log)).first()
+    assert (r.process_id, r.row_count, r.status, r.started_at) == ("CRM/campaign_results", 42, "success", start)
+    assert r.duration_seconds == 90.5
+    assert r.parameters == {"MONTH": "202503", "NOTE": "ñandú ✓"}
+    assert r.export_options["export_csv"] == "true" and "passphrase" not in r.export_options["gpg"]
