@@ -40,24 +40,16 @@ def build_session(master: str | None = None, app_name: str = "cardinal", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Jobs never fall back
-    to a machine-local temporary folder: on a cluster that folder would differ per executor.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder); if neither is set, a
+    folder of the warehouse, which executors share as well. Never a machine-local temporary folder:
+    on a cluster that would differ per executor.
     """
     conf = spark.sparkContext.getConf()
     base = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
-    if not base and spark.sparkContext.master.startswith("local"):
-        # Local mode runs every task on this machine, so a folder of this machine is shared.
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="cardinal-")
-        spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
     if not base:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a path every executor can reach."
-        )
+        base = f"{spark.conf.get('spark.sql.warehouse.dir')}/_work"
     return base.rstrip("/")
 
 
@@ -78,6 +70,17 @@ def freeze(df):
     return df.checkpoint(eager=True)
 
 
+def materialize(df, job: str):
+    """Write ``df`` to a fresh folder of the shared folder and read it back.
+
+    Cuts lineage like a checkpoint, but keeps columns and sizes known to the optimiser, so later
+    steps read only the columns they need and join sides of a small measured size are broadcast.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
