@@ -39,6 +39,7 @@ class Encoder:
 
     spaces_count = False  # whether the white space before a word has a part in its ids
     fold = False  # whether A-Z and a-z always have the same ids
+    size = 0  # of the vocabulary
 
     def __init__(self):
         self.known: dict[int, bytes | None] = {}
@@ -103,6 +104,7 @@ class VocabularyEncoder(Encoder):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
+        self.size = self.tokenizer.get_vocab_size()
         self.marks: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
@@ -143,6 +145,7 @@ class PieceEncoder(Encoder):
     def __init__(self, path: str):
         super().__init__()
         self.model = SentencePieceProcessor(model_file=path)
+        self.size = self.model.get_piece_size()
 
     def encode_text(self, text: str) -> list[int]:
         return self.model.encode(text)

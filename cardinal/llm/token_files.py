@@ -47,41 +47,41 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return parts.view("<u4").reshape(-1)
 
 
-def _tokenised(batches: Iterator[pa.RecordBatch], vocabulary: str, end: int) -> Iterator[pa.RecordBatch]:
+def _tokenised(batches: Iterator[pa.RecordBatch], vocabulary: str, end: int, kind: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in slices(batch.column("text"), 4 << 20):
             ids, bounds = encoder(vocabulary).encode(texts)
-            ids = np.insert(ids, bounds[1:], end)
+            ids = np.insert(ids, bounds[1:], end).astype(kind)
             bounds = bounds + np.arange(texts.count + 1)
-            control_data = [pack(ids[bounds[i]:bounds[i + 1]]) for i in range(texts.count)]
+            offsets = pa.py_buffer((bounds * ids.itemsize).astype(np.int32))
+            column = pa.Array.from_buffers(pa.binary(), texts.count, [None, offsets, pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[first:first + texts.count], pa.array(np.diff(bounds)),
-                 *(pa.array(column, pa.binary()) for column in zip(*control_data))],
-                ["doc_id", "n_tokens", "control", "data"])
+                [batch.column("doc_id")[first:first + texts.count], pa.array(np.diff(bounds)), column],
+                ["doc_id", "n_tokens", "ids"])
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Small parts of the batches with the numbers of each of their documents."""
+def _ids(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Small parts of the batches with the ids of their documents in a row."""
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
-            columns = [part.column(c).to_pylist() for c in ("control", "data", "n_tokens")]
-            yield part, [unpack(*row) for row in zip(*columns)]
+            yield part, np.frombuffer(b"".join(part.column("ids").to_pylist()), kind)
 
 
-def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _uses(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
-    for _, documents in _documents(batches):
-        counts = np.bincount(np.concatenate(documents), minlength=len(total))
+    for _, ids in _ids(batches, kind):
+        counts = np.bincount(ids, minlength=len(total))
         counts[:len(total)] += total
         total = counts
     ids = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "uses"])
 
 
-def _renumbered(batches: Iterator[pa.RecordBatch], rank: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for part, documents in _documents(batches):
-        control_data = [pack(rank[ids]) for ids in documents]
+def _packed(batches: Iterator[pa.RecordBatch], kind: str, rank: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for part, ids in _ids(batches, kind):
+        documents = np.split(rank[ids], np.cumsum(part.column("n_tokens").to_numpy())[:-1])
+        control_data = [pack(numbers) for numbers in documents]
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), part.column("n_tokens"),
              *(pa.array(column, pa.binary()) for column in zip(*control_data))],
@@ -97,24 +97,27 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end: int = EN
     ignored, and an empty table gives empty files.
     """
     spark = docs.sparkSession
-    schema = "doc_id long, n_tokens long, control binary, data binary"
+    kind = "<u2" if max(encoder(vocabulary).size, end + 1) <= 1 << 16 else "<u4"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    plain = materialize(texts.mapInArrow(lambda b: _tokenised(b, vocabulary, end), schema), "token_files")
-    uses = plain.mapInArrow(_uses, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))
+    plain = materialize(texts.mapInArrow(lambda b: _tokenised(b, vocabulary, end, kind),
+                                         "doc_id long, n_tokens long, ids binary"), "token_files")
+    uses = plain.select("ids").mapInArrow(lambda b: _uses(b, kind), "id long, uses long") \
+        .groupBy("id").agg(F.sum("uses").alias("uses"))
     order = [r.id for r in uses.orderBy(F.desc("uses"), "id").collect()]  # at most the vocabulary's size
     spark.createDataFrame([(order,)], "ids array<long>").write.parquet(f"{path}/order")
     rank = np.zeros(max(order, default=0) + 1, np.uint32)
     rank[order] = np.arange(len(order))
-    plain.mapInArrow(lambda b: _renumbered(b, rank), schema) \
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.parquet(f"{path}/ids")
+    plain.repartitionByRange("doc_id").sortWithinPartitions("doc_id") \
+        .mapInArrow(lambda b: _packed(b, kind, rank), "doc_id long, n_tokens long, control binary, data binary") \
+        .write.parquet(f"{path}/ids")
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], order: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for part, documents in _documents(batches):
-        ids = [order[numbers].astype("<u4") for numbers in documents]
+    for batch in batches:
+        columns = [batch.column(c).to_pylist() for c in ("control", "data", "n_tokens")]
+        sums = [zlib.crc32(order[unpack(*row)].tobytes()) for row in zip(*columns)]
         yield pa.RecordBatch.from_arrays(
-            [part.column("file"), part.column("place"), part.column("doc_id"), pa.array(map(len, ids), pa.int64()),
-             pa.array((zlib.crc32(i.tobytes()) for i in ids), pa.int64())],
+            [*(batch.column(c) for c in ("file", "place", "doc_id", "n_tokens")), pa.array(sums, pa.int64())],
             ["file", "place", "doc_id", "n_tokens", "ids_crc32"])
 
 
@@ -124,7 +127,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it; ``ids_crc32`` is the checksum of its ids as
     little-endian unsigned 32-bit integers.
     """
-    order = np.array(spark.read.parquet(f"{path}/order").first().ids, np.uint32)
+    order = np.array(spark.read.parquet(f"{path}/order").first().ids, "<u4")
     files = spark.read.parquet(f"{path}/ids").select(
         F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"), "*")
     rows = materialize(files.mapInArrow(
