@@ -24,7 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from cardinal.llm.texts import Texts
 
-KEPT_WORDS = 1_200_000
+KEPT_WORDS = 500_000
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(rf"( ?[{_LETTERS}]*)([.,;:!?#$%&*]*)")
 
@@ -151,7 +151,7 @@ class PieceEncoder(Encoder):
         return self.model.encode(text)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
-    """The encoder of a vocabulary file, loaded once per worker."""
+    """The encoder of a vocabulary file; a worker keeps the last one."""
     return PieceEncoder(path) if path.endswith(".model") else VocabularyEncoder(path)
