@@ -8,11 +8,10 @@ ranges has to be kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardinal.operators.numbering import running_total
-from cardinal.session import new_run_dir
+from cardinal.session import materialize, new_run_dir
 from cardinal.sources.tables import read_table
 
 
@@ -34,17 +33,31 @@ def jump_shard(key: Column, shards: int) -> Column:
 
 
 def write_shards(docs: DataFrame, shards: int, path: str) -> None:
-    """Write ``docs(doc_id, text)`` to ``path/shard=N``, each row with its ``slot`` in the shard.
+    """Write ``docs(doc_id, text)`` to ``path/shard=N``, straight from the tasks that read them.
 
-    Shards are decided by ``doc_id`` (null counts as a key of its own); slots number a shard's rows
-    from 0 without gaps, in ``doc_id`` order. ``grown_shard`` is the row's shard if there were one more.
-    Null texts stay null, repeated rows get slots of their own, other columns are not written, and an
-    empty table writes an empty folder.
+    ``doc_id`` decides the shard (null counts as a key of its own); ``grown_shard`` is the row's shard if
+    there were one more. Null texts stay null, repeated rows go to one shard, other columns are not
+    written, and an empty table writes an empty folder.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    key = F.coalesce("doc_id", F.lit(-1))
-    placed = rows.withColumn("shard", jump_shard(key, shards)).withColumn("grown_shard", jump_shard(key, shards + 1))
-    running_total(placed, ["shard"], ["doc_id"], F.lit(1), "slot").write.partitionBy("shard").parquet(path)
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
+    docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                jump_shard(key, shards + 1).alias("grown_shard"), jump_shard(key, shards).alias("shard")) \
+        .write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, text, grown_shard, shard, slot`` as written: slots number a shard's rows from 0.
+
+    A slot is the row's place in its file after the rows of the shard's files before it, so numbering
+    moves no text and needs only the files' row counts.
+    """
+    rows = spark.read.schema("doc_id long, text string, grown_shard int, shard int").parquet(path).select(
+        "*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
+    earlier = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("shard", "file").count().select(
+        "shard", "file", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"))
+    return rows.join(materialize(files, "shards"), ["shard", "file"]).select(
+        "doc_id", "text", "grown_shard", "shard", (F.col("offset") + F.col("place")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
@@ -56,7 +69,6 @@ def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFram
     path = new_run_dir(spark, "shards")
     write_shards(read_table(spark, root, "documents"), shards, path)
     text = F.coalesce("text", F.lit(""))
-    written = spark.read.schema("doc_id long, text string, grown_shard int, slot long, shard int").parquet(path)
-    return written.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-                          F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.lit("key").alias("law"),
-                          "shard", "slot", "grown_shard")
+    return read_shards(spark, path).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot", "grown_shard")
