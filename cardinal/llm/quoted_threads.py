@@ -44,20 +44,26 @@ def _by_level(lines: Column) -> Column:
 
 
 def _roots(parents: DataFrame) -> DataFrame:
-    """``message_id, conversation, depth`` by following parents, twice as far in every round."""
+    """``message_id, conversation, depth`` by following parents, twice as far in every round.
+
+    Only messages that have not reached their conversation's first message take part in a round.
+    """
     spark = parents.sparkSession
     current = parents.select("message_id", F.coalesce("parent_id", "message_id").alias("conversation"),
-                             F.col("parent_id").isNotNull().cast("int").alias("depth"))
+                             F.col("parent_id").isNotNull().cast("int").alias("depth"),
+                             F.col("parent_id").isNull().alias("done"))
     while True:
         up = current.select(F.col("message_id").alias("conversation"), F.col("conversation").alias("above"),
-                            F.col("depth").alias("more")).where("more > 0")
-        seen, path = Observation(), new_run_dir(spark, "threads")
-        current.join(up, "conversation", "left").observe(seen, F.count("above").alias("moved")).select(
-            "message_id", F.coalesce("above", "conversation").alias("conversation"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")).write.parquet(path)
+                            F.col("depth").alias("more"), F.col("done").alias("found"))
+        moved = current.where("not done").drop("done").join(up, "conversation").select(
+            "message_id", F.col("above").alias("conversation"), (F.col("depth") + F.col("more")).alias("depth"),
+            F.col("found").alias("done"))
+        left, path = Observation(), new_run_dir(spark, "threads")
+        current.where("done").unionByName(moved).observe(left, F.count_if(~F.col("done")).alias("rows")) \
+            .write.parquet(path)
         current = spark.read.parquet(path)
-        if not seen.get["moved"]:
-            return current
+        if not left.get["rows"]:
+            return current.drop("done")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
