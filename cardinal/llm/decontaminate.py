@@ -112,6 +112,8 @@ class Passages:
         passage, most = self.points[item], int(self.edits[item])
         start = max(low, 0)
         region = points[start:high + len(passage)]
+        if len(region) < len(passage) - most:
+            return  # too little text is left for it
         same = region.tobytes().find(passage.tobytes())
         if same >= 0 and same % 4 == 0:  # an occurrence without edits needs no alignment
             yield item, start + same // 4, start + same // 4 + len(passage), 0

@@ -42,8 +42,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, cache: str) -> DataFrame:
     Counts are the tokenizer's own for the whole text, without begin or end tokens; a null text counts
     as empty. ``vocabulary`` is a file every worker can read, ``cache`` a folder that is created if it
     is missing. The digest covers the text's exact bytes, since any change can alter the tokens.
-    Repeated rows and texts are encoded once and all get a row; other columns are ignored; an empty
-    table gives no rows. A run that is stopped leaves no partial entries, and an entry written by two
+    Documents with equal texts all get a row, and only the one with the smallest ``doc_id`` is encoded
+    (all its rows, should it be repeated); other columns are ignored; an empty table gives no rows. A run that is stopped leaves no partial entries, and an entry written by two
     runs at once counts once.
     """
     spark = docs.sparkSession

@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def mix_to_shares(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Languages in their target shares: scarce ones repeat, and every document stays at least once."""
     uses = mix_sources(with_domain(docs), shares={"lang": {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}})
-    times = materialize(uses.groupBy("doc_id").agg(F.count(F.lit(1)).cast("int").alias("_times")), "corpus")
+    times = materialize(uses.groupBy("doc_id").agg((F.max("epoch") + 1).alias("_times")), "corpus")
     return docs.join(times, docs.doc_id.eqNullSafe(times.doc_id)).select(
         *(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "_times")).alias("_use")).drop("_use")
 
