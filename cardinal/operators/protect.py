@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cardinal.operators.export import BOM
 from cardinal.operators.workbook import write_bytes
-from cardinal.session import list_files, remove_own_output, rename_path
+from cardinal.session import publish, remove_own_output
 
 
 class EncryptionError(RuntimeError):
@@ -122,9 +122,7 @@ def export_encrypted(df: DataFrame, path: str, name: str, recipient: str | None
     except Exception:
         remove_own_output(spark, staging)
         raise
-    for name in list_files(spark, staging):
-        rename_path(spark, f"{staging}/{name}", f"{root}/{name}")
-    remove_own_output(spark, staging)
+    publish(spark, staging, root, prefix=f"{name}-")
     return int(counts.n or 0)
 
 

@@ -185,25 +185,16 @@ def top_rows(df: DataFrame, order: Sequence[Column], n: int, position: str = "po
     return page(df, order, 1, n, position).withColumn(position, F.col(position).cast("int"))
 
 
-def top_distinct(df: DataFrame, key: str, order: Sequence[Column], n: int, position: str = "position",
-                 max_candidates: int = 1_000_000) -> DataFrame:
-    """The first ``n`` rows in ``order`` counting each ``key`` once (copies of a key are equal rows).
-
-    Takes the first ``m`` rows (a per-task top-k, no shuffle of the table) and removes copies; if at
-    least ``n`` distinct keys remain, or the table had fewer than ``m`` rows, those are exactly the
-    answer, since every key outside them orders after all of them. Otherwise ``m`` grows; past
-    ``max_candidates`` the table is deduplicated first.
+def top_distinct(df: DataFrame, key: str, value: str, n: int, position: str = "position") -> DataFrame:
+    """The ``n`` rows with the largest ``value``, then smallest ``key``, counting each ``key`` once.
+
+    Copies of a key are equal rows; rows without a value do not count. Every row of the answer has one
+    of the ``n`` largest distinct values, so only rows from the smallest of these on lose their copies.
     """
-    from cardinal.session import freeze
-
-    m = max(2 * n, 1)
-    while m <= max_candidates:
-        cand = freeze(df.orderBy(*order).limit(m))
-        once = cand.dropDuplicates([key])
-        if cand.count() < m or once.count() >= n:
-            return top_rows(once, order, n, position)
-        m *= 4
-    return top_rows(df.dropDuplicates([key]), order, n, position)
+    largest = df.where(F.col(value).isNotNull()).select(value).distinct().orderBy(F.desc(value)).limit(n)
+    least = largest.agg(F.min(value)).first()[0]
+    once = df.where(F.col(value) >= F.lit(least)).dropDuplicates([key])
+    return top_rows(once, [F.desc(value), F.asc(key)], n, position)
 
 
 def column_widths(df: DataFrame, minimum_pad: int = 4, cap: int = 60) -> DataFrame:

@@ -13,6 +13,7 @@ most ``SHEET_ROW_LIMIT`` rows, and each shard is written by one task.
 from __future__ import annotations
 
 import decimal
+import hashlib
 import io
 import re
 import uuid
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardinal.operators.relational import column_widths
-from cardinal.session import freeze, list_subdirs, remove_own_output, rename_path
+from cardinal.session import freeze, publish, remove_own_output
 
 # Rows a sheet can hold besides its header.
 SHEET_ROW_LIMIT = 1_048_575
@@ -214,6 +215,14 @@ def with_group_positions(df: DataFrame, by: Sequence[str], position: str = "_pos
         "_pid", "_mid", "_i", "_off", "_o_pid", *[f"_o_{k}" for k in by])
 
 
+def folder_name(value: str) -> str:
+    """A name safe for file systems that no other value shares: changed values carry a digest."""
+    clean = re.sub(r"[^\w.-]", "_", value)
+    if clean == value and value != "__null__":
+        return clean
+    return f"{clean}-{hashlib.sha256(value.encode()).hexdigest()[:16]}"
+
+
 def export_workbooks(df: DataFrame, folder: str, by: str, sheet: str = "Resultado",
                      limit: int = SHEET_ROW_LIMIT) -> DataFrame:
     """Write ``df`` as workbooks under ``folder``: one per value of ``by`` and shard of at most
@@ -236,7 +245,7 @@ def export_workbooks(df: DataFrame, folder: str, by: str, sheet: str = "Resultad
         pdf = pdf.sort_values("_pos")
         value = pdf[by].iloc[0]
         shard = int(pdf["_shard"].iloc[0])
-        tag = "__null__" if value is None or value != value else re.sub(r"[^\w.-]", "_", str(value))
+        tag = "__null__" if value is None or value != value else folder_name(str(value))
         path = f"{root}/{by}={tag}/shard={shard:05d}.xlsx"
         write_bytes(path, workbook_bytes(pdf[cols], sheet_name, widths, kinds))
         return pd.DataFrame({by: [value], "shard": [shard], "sheet_name": [sheet_name],
@@ -250,9 +259,7 @@ def export_workbooks(df: DataFrame, folder: str, by: str, sheet: str = "Resultad
     except Exception:
         remove_own_output(spark, root)
         raise
-    for name in list_subdirs(spark, root):
-        rename_path(spark, f"{root}/{name}", f"{target}/{name}")
-    remove_own_output(spark, root)
+    publish(spark, root, target, prefix=f"{by}=")
     return written.withColumn("path", F.replace(F.col("path"), F.lit(root), F.lit(target)))
 
 

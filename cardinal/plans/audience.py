@@ -335,17 +335,15 @@ def campaign_tracking(contactable: DataFrame, profile: DataFrame, dnc: DataFrame
 
 def suppression_audit(contactable: DataFrame, profile: DataFrame, dnc: DataFrame, month_key: int,
                       campaign_id: str, undefined_gender: str = UNDEFINED_GENDER) -> DataFrame:
-    """Tracking rows the do-not-contact deletion removes, with the rule that removed them
-    (``doc_suffix``, ``alt_value`` or both), for compliance review."""
+    """Customers the do-not-contact deletion removes from tracking, one row for each removed row, with the
+    rule that removed it: ``doc_suffix`` if a register's document number matches, else ``alt_value``."""
     rows = tracking_rows(contactable, profile, month_key, campaign_id, undefined_gender).withColumn(
         "_k", key_part("customer_id", 8))
     docs = dnc.select(key_part("doc_number", 8).alias("_d")).where(F.col("_d").isNotNull()).distinct()
     alts = dnc.select(F.col("alt_value").alias("_a")).where(F.col("_a").isNotNull()).distinct()
     j = rows.join(docs, F.col("_k") == F.col("_d"), "left").join(alts, F.col("_k") == F.col("_a"), "left")
-    rule = (F.when(F.col("_d").isNotNull() & F.col("_a").isNotNull(), F.lit("doc_suffix+alt_value"))
-            .when(F.col("_d").isNotNull(), F.lit("doc_suffix"))
-            .when(F.col("_a").isNotNull(), F.lit("alt_value")))
-    return j.where(rule.isNotNull()).select(*TRACKING_COLUMNS, rule.alias("rule"))
+    rule = F.when(F.col("_d").isNotNull(), F.lit("doc_suffix")).when(F.col("_a").isNotNull(), F.lit("alt_value"))
+    return j.where(rule.isNotNull()).select("customer_id", "segment", "control_group", rule.alias("rule"))
 
 
 # ----------------------------------------------------------------------------------------------
@@ -589,8 +587,7 @@ WITH r AS (
   SELECT *, right(customer_id, 8) IN ({DNC_DOC_SUFFIXES_SQL}) AS d,
          right(customer_id, 8) IN (SELECT alt_value FROM do_not_contact WHERE alt_value IS NOT NULL) AS a
   FROM ({TRACKING_ROWS_SQL}))
-SELECT * EXCLUDE (d, a),
-       CASE WHEN d AND a THEN 'doc_suffix+alt_value' WHEN d THEN 'doc_suffix' ELSE 'alt_value' END AS rule
+SELECT customer_id, segment, control_group, CASE WHEN d THEN 'doc_suffix' ELSE 'alt_value' END AS rule
 FROM r WHERE d OR a
 """
 

@@ -158,7 +158,7 @@ def run_campaign_audience(spark: SparkSession, root: str, values: Mapping[str, o
     Appends the header and the tracking rows to the run's ledger, writes each list as CSV and
     keeps the manifest under ``out_dir``.
     """
-    p = params_from(dict(values or run_sheet.CAMPAIGN_AUDIENCE))
+    p = params_from(dict(run_sheet.CAMPAIGN_AUDIENCE if values is None else values))
     t = Tables(spark, root)
     out = out_dir or new_run_dir(spark, "campaign_audience")
     ledger = A.CampaignLedger(spark, t["campaign_headers"], f"{out}/ledger")

@@ -202,14 +202,14 @@ def params_from(values: Mapping[str, object]) -> CampaignResultsParams:
     return CampaignResultsParams(
         month=as_int(values["MONTH"]), start_day=as_int(values["START_DAY"]), end_day=as_int(values["END_DAY"]),
         provider=str(values["PROVIDER"]), call_center=str(values["CALL_CENTER"]),
-        exclusion=str(values.get("EXCLUSION") or DEFAULT_EXCLUSION), kind=str(values.get("KIND") or DEFAULT_KIND),
+        exclusion=str(values.get("EXCLUSION", DEFAULT_EXCLUSION)), kind=str(values.get("KIND", DEFAULT_KIND)),
     )
 
 
 def run_campaign_results(spark: SparkSession, root: str, values: Mapping[str, object] | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Month-end campaign results: write the result folder, append a run record, return the rows."""
-    values = dict(values or run_sheet.CAMPAIGN_RESULTS)
+    values = dict(run_sheet.CAMPAIGN_RESULTS if values is None else values)
     p = params_from(values)
     tables = Tables(spark, root)
     out = out_dir or new_run_dir(spark, "campaign_results")

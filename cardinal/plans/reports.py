@@ -227,9 +227,8 @@ def run_monthly_close_backfill(spark: SparkSession, root: str, out_dir: str | No
     for month in run_sheet.BACKFILL_MONTHS:
         params = close_params(month)
         params[0] = {"MAPPING": run_sheet.DISTRIBUTION_MAPPING}
-        for step, label, n in monthly_close(spark, tables, params, {}, out, partition={"month_key": month}):
-            if label != "TOTAL":
-                rows.append((month, label, n))
+        counts = monthly_close(spark, tables, params, {}, out, partition={"month_key": month})
+        rows.extend((month, label, n) for _, label, n in counts)
     return spark.createDataFrame(rows, "month_key int, label string, row_count bigint")
 
 
@@ -270,10 +269,11 @@ UNION ALL SELECT NULL, 'TOTAL', sum(row_count) FROM r
 MONTHLY_CLOSE_BACKFILL_SQL = f"""
 WITH months AS (SELECT * FROM (VALUES (202501), (202502), (202503), (202504), (202505), (202506)) AS t(month_key)),
 cr AS (SELECT month_key, count(*) AS n FROM ({CR.CAMPAIGN_RESULTS_BY_MONTH_SQL}) GROUP BY month_key),
-rs AS (SELECT month_key, count(*) AS n FROM risk_scores GROUP BY month_key)
-SELECT m.month_key, 'CARDS' AS label, (SELECT count(*) FROM credit_cards) AS row_count FROM months m
+rs AS (SELECT month_key, count(*) AS n FROM risk_scores GROUP BY month_key),
+r AS (SELECT m.month_key, 'CARDS' AS label, (SELECT count(*) FROM credit_cards) AS row_count FROM months m
 UNION ALL SELECT m.month_key, 'SCORES', (SELECT count(*) FROM risk_scores) FROM months m
 UNION ALL SELECT m.month_key, 'CONSENT', (SELECT count(*) FROM contact_consent) FROM months m
 UNION ALL SELECT m.month_key, 'CAMPAIGN_RESULTS', coalesce(cr.n, 0) FROM months m LEFT JOIN cr USING (month_key)
-UNION ALL SELECT m.month_key, 'RISK_SNAPSHOT', coalesce(rs.n, 0) FROM months m LEFT JOIN rs USING (month_key)
+UNION ALL SELECT m.month_key, 'RISK_SNAPSHOT', coalesce(rs.n, 0) FROM months m LEFT JOIN rs USING (month_key))
+SELECT * FROM r UNION ALL SELECT month_key, 'TOTAL', sum(row_count) FROM r GROUP BY month_key
 """

@@ -109,6 +109,30 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def publish(spark: SparkSession, staging: str, target: str, prefix: str) -> None:
+    """Move everything in ``staging`` to ``target`` in place of earlier entries that begin with ``prefix``.
+
+    Earlier entries are kept under ``target/_replaced-<id>``. If a move fails, the error says so and what
+    is not yet published stays in ``staging``.
+    """
+    fs, source = _fs_path(spark, staging)
+    if not fs.exists(source):
+        return
+
+    def move(name: str, src: str, dst: str) -> None:
+        if not rename_path(spark, f"{src}/{name}", f"{dst}/{name}"):
+            raise OSError(f"cannot move {src}/{name} to {dst}")
+
+    aside = f"{target}/_replaced-{uuid.uuid4().hex}"
+    for name in list_subdirs(spark, target) + list_files(spark, target):
+        if name.startswith(prefix):
+            move(name, target, aside)
+    for name in list_subdirs(spark, staging) + list_files(spark, staging):
+        if not name.endswith(".crc"):
+            move(name, staging, target)
+    remove_own_output(spark, staging)
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (none if it does not exist)."""
     fs, p = _fs_path(spark, path)

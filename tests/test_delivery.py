@@ -144,3 +144,20 @@ def test_export_file_names_matches_sql(spark, root):
     from tests.conftest import assert_same_rows
 
     assert_same_rows(DJ.run_export_file_names(spark, root), DJ.EXPORT_FILE_NAMES_SQL, root)
+
+
+def test_second_export_replaces_the_first(spark):
+    from cardinal.operators.protect import export_encrypted, read_encrypted_lines
+    from cardinal.operators.workbook import export_workbooks
+    from cardinal.session import list_files, list_subdirs, new_run_dir
+
+    root = new_run_dir(spark, "exports").removeprefix("file:")
+    names = spark.createDataFrame([("A B", 1), ("A/B", 2), ("A_B", 3)], "g string, v int")
+    assert export_workbooks(names, f"{root}/books", "g").select("path").distinct().count() == 3
+    assert len([d for d in list_subdirs(spark, f"{root}/books") if d.startswith("g=")]) == 3
+    export_workbooks(names.where("v = 3"), f"{root}/books", "g")
+    assert [d for d in list_subdirs(spark, f"{root}/books") if d.startswith("g=")] == ["g=A_B"]
+    assert list_files(spark, f"{root}/books/g=A_B") == ["shard=00000.xlsx"]
+    for value in (1, 2):
+        export_encrypted(names.where(f"v = {value}"), f"{root}/sealed", "x", passphrase="made up")
+    assert [r.line for r in read_encrypted_lines(spark, f"{root}/sealed", names.columns, "made up").collect()] == ["A/B;2"]

@@ -89,11 +89,7 @@ def test_preview_sample_bounds_and_seed(spark, root):
 def test_top_distinct_with_many_copies(spark):
     from cardinal.operators.relational import top_distinct
 
-    # One key copied many times at the top, as a load that repeated it would leave it.
-    rows = [(1, 100.0)] * 500 + [(i, float(i)) for i in range(2, 60)] + [(59, 59.0)] * 3
-    df = spark.createDataFrame(rows, "k long, v double").repartition(5)
-    got = [(r.position, r.k) for r in top_distinct(df, "k", [F.col("v").desc(), F.col("k").asc()], 10,
-                                                     max_candidates=100).collect()]
-    assert got == [(1, 1)] + [(i + 2, 59 - i) for i in range(9)]
-    got2 = [r.k for r in top_distinct(df, "k", [F.col("v").desc(), F.col("k").asc()], 10).orderBy("position").collect()]
-    assert got2 == [1] + list(range(59, 50, -1))
+    rows = [(k, k // 2) for k in range(100) for _ in range(1 + 200 * (k == 99))] + [(500, None)]
+    got = top_distinct(spark.createDataFrame(rows, "k int, v int"), "k", "v", 5).orderBy("position").collect()
+    assert [(r.position, r.k) for r in got] == [(1, 98), (2, 99), (3, 96), (4, 97), (5, 94)]
+    assert top_distinct(spark.createDataFrame([], "k int, v int"), "k", "v", 5).count() == 0
