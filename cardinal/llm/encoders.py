@@ -2,8 +2,8 @@
 
 Public tokenizers cut a text at white space first, so a text's ids are those of its words in order,
 each taken with the white space before it if the tokenizer keeps white space. A worker remembers the
-ids of the words it has met, up to a bound, and looks up the distinct words of a slice of texts at
-once. The rare text whose words need more context is encoded whole, so results always equal the
+ids of the words it has met, up to a bound, in flat arrays ordered by the words' hashes, and looks up the
+distinct words of a slice of texts at once. The rare text whose words need more context is encoded whole, so results always equal the
 tokenizer's own.
 """
 
@@ -24,7 +24,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from cardinal.llm.texts import Texts
 
-KEPT_WORDS = 500_000
+KEPT_NUMBERS = 6_000_000  # words and ids that a worker remembers, about 45 MB
+KEPT_MARKS = 50_000
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(rf"( ?[{_LETTERS}]*)([.,;:!?#$%&*]*)")
 
@@ -42,7 +43,24 @@ class Encoder:
     size = 0  # of the vocabulary
 
     def __init__(self):
-        self.known: dict[int, bytes | None] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # The first entry, hash 0, stands for no word; a search always ends at an entry.
+        self.hashes = np.zeros(1, np.uint64)  # of the known words, ascending
+        self.heads = np.zeros(1, np.int32)  # where each word's ids begin
+        self.sizes = np.full(1, -1, np.int32)  # and how many there are, -1 if they depend on the text around it
+        self.ids = np.zeros(0, "<u4")
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes | None]) -> None:
+        """Remember the ids of new words, given in the order of their hashes."""
+        sizes = np.array([-1 if ids is None else len(ids) // 4 for ids in words], np.int32)
+        used = np.maximum(sizes, 0)
+        at = np.searchsorted(self.hashes, hashes)
+        self.heads = np.insert(self.heads, at, len(self.ids) + np.cumsum(used) - used)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(ids or b"" for ids in words), "<u4")))
 
     def encode_text(self, text: str) -> list[int]:
         raise NotImplementedError
@@ -70,21 +88,20 @@ class Encoder:
         starts, ends, first = self._spans(texts)
         distinct, where, word = np.unique(texts.hashes(starts, ends, self.fold), return_index=True,
                                           return_inverse=True)
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        known, data, distinct = self.known, texts.data.tobytes(), distinct.tolist()
-        found = list(map(known.get, distinct))
-        begin, end = starts[where].tolist(), ends[where].tolist()
-        for i in [i for i, ids in enumerate(found) if ids is None]:
-            found[i] = known[distinct[i]] = self.encode_word(data[begin[i]:end[i]].decode("utf-8", "replace"))
-        whole = np.array([ids is None for ids in found], bool)
-        found = [ids or b"" for ids in found]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        heads = np.cumsum(sizes) - sizes
-        lengths = sizes[word]
-        begins = np.concatenate(([0], np.cumsum(lengths)))
-        ids = np.frombuffer(b"".join(found), "<u4")[
-            np.repeat(heads[word] - begins[:-1], lengths) + np.arange(begins[-1])]
+        if len(self.hashes) + len(self.ids) > KEPT_NUMBERS:
+            self._forget()
+        data = texts.data.tobytes()
+        at = np.searchsorted(self.hashes, distinct, "right") - 1
+        new = np.flatnonzero(self.hashes[at] != distinct)
+        if len(new):
+            spans = zip(starts[where[new]].tolist(), ends[where[new]].tolist())
+            self._learn(distinct[new], [self.encode_word(data[begin:end].decode("utf-8", "replace"))
+                                        for begin, end in spans])
+            at = np.searchsorted(self.hashes, distinct, "right") - 1
+        whole = self.sizes[at] < 0
+        lengths = np.maximum(self.sizes[at], 0)[word]
+        begins = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+        ids = self.ids[np.repeat(self.heads[at][word] - begins[:-1], lengths) + np.arange(begins[-1])]
         bounds = begins[first]
         if not whole.any():
             return ids, bounds
@@ -132,7 +149,7 @@ class VocabularyEncoder(Encoder):
             ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
         if marks:
             if marks not in self.marks:
-                if len(self.marks) > KEPT_WORDS // 10:
+                if len(self.marks) > KEPT_MARKS:
                     self.marks.clear()
                 self.marks[marks] = array("I", [t.id for t in self.model.tokenize(marks)]).tobytes()
             ids += self.marks[marks]

@@ -29,49 +29,68 @@ END = 1
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
-def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of unsigned 32-bit numbers."""
-    lengths = 1 + (numbers > 0xFF) + (numbers > 0xFFFF) + (numbers > 0xFFFFFF)
-    codes = np.zeros(-(-len(numbers) // 4) * 4, np.uint8)
-    codes[:len(numbers)] = lengths - 1
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
+def _places(counts: np.ndarray) -> np.ndarray:
+    """Where each number's length stands when every row begins with a new control byte."""
+    groups = -(-counts // 4)
+    return np.arange(counts.sum()) + np.repeat(4 * (np.cumsum(groups) - groups) - (np.cumsum(counts) - counts), counts)
+
+
+def pack(numbers: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control and data bytes of rows of unsigned 32-bit numbers, given in a row with the count of each."""
+    lengths = np.ones(len(numbers), np.uint8)
+    for most in (0xFF, 0xFFFF, 0xFFFFFF):
+        lengths += numbers > most
+    groups = -(-counts // 4)
+    codes = np.zeros(4 * groups.sum(), np.uint8)
+    codes[_places(counts)] = lengths - 1
+    control = codes[0::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
     parts = numbers.astype("<u4").view(np.uint8).reshape(-1, 4)
-    return control.tobytes(), parts[np.arange(4) < lengths[:, None]].tobytes()
+    ends = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    return (_binary(control, np.concatenate(([0], np.cumsum(groups)))),
+            _binary(parts[np.arange(4) < lengths[:, None]], ends[np.concatenate(([0], np.cumsum(counts)))]))
 
 
-def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The numbers that ``pack`` stored."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    parts = np.zeros((count, 4), np.uint8)
+def unpack(control: bytes, data: bytes, counts: np.ndarray) -> np.ndarray:
+    """The numbers that ``pack`` stored, from the joined bytes of its rows."""
+    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[_places(counts)]
+    parts = np.zeros((len(lengths), 4), np.uint8)
     parts[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
     return parts.view("<u4").reshape(-1)
 
 
+def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A column of byte strings that lie in a row between the ``bounds``."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1,
+                                 [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+
+
 def _tokenised(batches: Iterator[pa.RecordBatch], vocabulary: str, end: int, kind: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in slices(batch.column("text"), 4 << 20):
             ids, bounds = encoder(vocabulary).encode(texts)
             ids = np.insert(ids, bounds[1:], end).astype(kind)
             bounds = bounds + np.arange(texts.count + 1)
-            offsets = pa.py_buffer((bounds * ids.itemsize).astype(np.int32))
-            column = pa.Array.from_buffers(pa.binary(), texts.count, [None, offsets, pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[first:first + texts.count], pa.array(np.diff(bounds)), column],
+                [batch.column("doc_id")[first:first + texts.count], pa.array(np.diff(bounds)),
+                 _binary(ids, bounds * ids.itemsize)],
                 ["doc_id", "n_tokens", "ids"])
 
 
-def _ids(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Small parts of the batches with the ids of their documents in a row."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few hundred documents."""
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            yield part, np.frombuffer(b"".join(part.column("ids").to_pylist()), kind)
+            yield batch.slice(at, 500)
+
+
+def _joined(part: pa.RecordBatch, column: str) -> bytes:
+    return b"".join(part.column(column).to_pylist())
 
 
 def _uses(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
-    for _, ids in _ids(batches, kind):
-        counts = np.bincount(ids, minlength=len(total))
+    for part in _parts(batches):
+        counts = np.bincount(np.frombuffer(_joined(part, "ids"), kind), minlength=len(total))
         counts[:len(total)] += total
         total = counts
     ids = np.flatnonzero(total)
@@ -79,12 +98,10 @@ def _uses(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBat
 
 
 def _packed(batches: Iterator[pa.RecordBatch], kind: str, rank: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for part, ids in _ids(batches, kind):
-        documents = np.split(rank[ids], np.cumsum(part.column("n_tokens").to_numpy())[:-1])
-        control_data = [pack(numbers) for numbers in documents]
+    for part in _parts(batches):
+        ids = np.frombuffer(_joined(part, "ids"), kind)
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), part.column("n_tokens"),
-             *(pa.array(column, pa.binary()) for column in zip(*control_data))],
+            [part.column("doc_id"), part.column("n_tokens"), *pack(rank[ids], part.column("n_tokens").to_numpy())],
             ["doc_id", "n_tokens", "control", "data"])
 
 
@@ -113,11 +130,13 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end: int = EN
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], order: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("control", "data", "n_tokens")]
-        sums = [zlib.crc32(order[unpack(*row)].tobytes()) for row in zip(*columns)]
+    for part in _parts(batches):
+        counts = part.column("n_tokens").to_numpy()
+        ids = memoryview(order[unpack(_joined(part, "control"), _joined(part, "data"), counts)]).cast("B")
+        ends = (4 * np.cumsum(counts)).tolist()
+        sums = [zlib.crc32(ids[begin:end]) for begin, end in zip([0, *ends], ends)]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("file", "place", "doc_id", "n_tokens")), pa.array(sums, pa.int64())],
+            [*(part.column(c) for c in ("file", "place", "doc_id", "n_tokens")), pa.array(sums, pa.int64())],
             ["file", "place", "doc_id", "n_tokens", "ids_crc32"])
 
 

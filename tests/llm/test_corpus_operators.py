@@ -106,8 +106,22 @@ def test_token_counts_come_from_the_cache(spark, odd_docs, no_docs):
 
 def test_packed_numbers_round_trip():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
-    for count in range(len(numbers) + 1):
-        assert token_files.unpack(*token_files.pack(numbers[:count]), count).tolist() == numbers[:count].tolist()
+    rows = [numbers[:count] for count in range(len(numbers) + 1)]
+    joined, counts = np.concatenate(rows), np.array([len(row) for row in rows])
+    control, data = (column.to_pylist() for column in token_files.pack(joined, counts))
+    assert token_files.unpack(b"".join(control), b"".join(data), counts).tolist() == joined.tolist()
+    for row, own_control, own_data in zip(rows, control, data):
+        assert token_files.unpack(own_control, own_data, np.array([len(row)])).tolist() == row.tolist()
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(encoders, "KEPT_NUMBERS", 20)
+    encoder = encoders.VocabularyEncoder(encoders.tokenizer_path("word_bpe_49k.json"))
+    for text in (prose(1), prose(2), prose(1)):
+        (_, part), = slices(pa.array([text]))
+        assert encoder.encode(part)[0].tolist() == encoder.encode_text(text)
 
 
 def test_token_files_round_trip(spark, odd_docs, no_docs):
