@@ -7,6 +7,7 @@ at most), so they stay in the plan; secrets such as account passwords are never
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 import pandas as pd
@@ -19,6 +20,8 @@ from cardinal.operators.export import export_csv, read_csv_lines
 from cardinal.operators.workbook import export_workbooks, read_workbook, write_bytes
 from cardinal.session import freeze
 
+log = logging.getLogger(__name__)
+
 ROUTE_FIELDS = {"format": T.StringType(), "account_id": T.IntegerType(), "folder": T.StringType(),
                 "send": T.BooleanType()}
 
@@ -74,8 +77,9 @@ def export_results(results: DataFrame, destinations: Sequence[tuple[str, str]],
     """Write each non-empty labelled result to each of its destinations ``(label, format)``.
 
     ``format`` is ``csv`` or ``excel``; ``columns`` gives a label's own columns. Results that share
-    a format and columns are written in one pass, partitioned by label. Each destination is read
-    back and counted; a failure marks it ``failed`` and the others go on. Returns the manifest
+    a format and columns are written in one pass, partitioned by label; if that fails, each is written on
+    its own. Each destination is read back and counted; a failure is logged, marks it ``failed`` and the
+    others go on. ``marker`` puts an empty ``_READY.xml`` beside the files of each success. Returns the manifest
     ``label, format, row_count, path, status``. Empty results get no file and no manifest row.
     """
     spark = results.sparkSession
@@ -85,57 +89,78 @@ def export_results(results: DataFrame, destinations: Sequence[tuple[str, str]],
     def cols_of(label: str) -> list[str]:
         return list((columns or {}).get(label) or [c for c in results.columns if c != "label"])
 
-    wanted = [(label, fmt) for label, fmt in destinations if counts.get(label)]
+    def write(fmt: str, cols: tuple[str, ...], group: list[str], target: str) -> dict[str, int]:
+        part = frozen.where(F.col("label").isin(*group)).select("label", *cols)
+        if fmt == "csv":
+            export_csv(part, target, bom=False, partition_by=["label"])
+            return {r.label: r.n for r in read_csv_lines(spark, target, cols, with_label=True)
+                    .groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if fmt == "excel":
+            export_workbooks(part, target, by="label").agg(F.sum("row_count")).first()
+            return {lab: _count_workbook_rows(spark, f"{target}/label={lab}") for lab in group}
+        raise ValueError(f"unknown format {fmt!r}")
+
+    groups: dict[tuple[str, tuple[str, ...]], list[str]] = {}
+    for label, fmt in destinations:
+        if counts.get(label):
+            groups.setdefault((fmt, tuple(cols_of(label))), []).append(label)
+    pending = [(fmt, cols, group) for (fmt, cols), group in groups.items()]
     manifest = []
-    for fmt in sorted({f for _, f in wanted}):
-        groups: dict[tuple[str, ...], list[str]] = {}
-        for label in [lab for lab, f in wanted if f == fmt]:
-            groups.setdefault(tuple(cols_of(label)), []).append(label)
-        for i, (cols, group) in enumerate(groups.items()):
-            target = f"{folder.rstrip('/')}/{fmt}/part{i}"
-            try:
-                part = frozen.where(F.col("label").isin(*group)).select("label", *cols)
-                if fmt == "csv":
-                    export_csv(part, target, bom=False, partition_by=["label"])
-                    back = {r.label: r.n for r in read_csv_lines(spark, target, cols, with_label=True)
-                            .groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-                elif fmt == "excel":
-                    export_workbooks(part, target, by="label").agg(F.sum("row_count")).first()
-                    back = {lab: _count_workbook_rows(spark, f"{target}/label={lab}") for lab in group}
-                else:
-                    raise ValueError(f"unknown format {fmt!r}")
-                for lab in group:
-                    status = "ok" if back.get(lab) == counts[lab] else "failed"
-                    manifest.append((lab, fmt, counts[lab], f"{target}/label={lab}", status))
-            except Exception:
-                manifest.extend((lab, fmt, counts[lab], target, "failed") for lab in group)
-            if marker:
-                write_bytes(f"{target}/_READY.xml", b"")
+    for i, (fmt, cols, group) in enumerate(pending):  # grows while it runs
+        target = f"{folder.rstrip('/')}/{fmt}/part{i}"
+        try:
+            back = write(fmt, cols, group, target)
+        except Exception as error:
+            if len(group) > 1:
+                pending.extend((fmt, cols, [label]) for label in group)
+                continue
+            log.error("%s to %s failed: %s", group[0], target, error)
+            back = {}
+        for label in group:
+            path, ok = f"{target}/label={label}", back.get(label) == counts[label]
+            if marker and ok:
+                write_bytes(f"{path}/_READY.xml", b"")
+            manifest.append((label, fmt, counts[label], path, "ok" if ok else "failed"))
     return spark.createDataFrame(manifest, "label string, format string, row_count bigint, path string, status string")
 
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("campaign_name", T.StringType()), T.StructField("table_name", T.StringType()),
-    T.StructField("drop_flag", T.IntegerType()), T.StructField("base_date_flag", T.IntegerType()),
-    T.StructField("account_id", T.IntegerType()), T.StructField("folder", T.StringType()),
-    T.StructField("campaign_id", T.StringType()), T.StructField("sent", T.IntegerType()),
-])
-
-
-def mark_delivered(ledger: DataFrame, manifest: DataFrame, campaign_name: str, campaign_id: str,
-                   base_date_flag: int = 0) -> DataFrame:
-    """Register the delivered lists (one ledger row each), then set ``sent = 1`` on every unsent
-    ledger row of the same table and campaign. Returns the new ledger snapshot."""
-    delivered = manifest.where(F.col("status") == "ok").select(
-        F.lit(campaign_name).alias("campaign_name"), F.col("label").alias("table_name"),
-        F.lit(0).alias("drop_flag"), F.lit(base_date_flag).alias("base_date_flag"),
-        F.col("account_id").cast("int") if "account_id" in manifest.columns else F.lit(None).cast("int").alias("account_id"),
-        F.col("folder") if "folder" in manifest.columns else F.lit(None).cast("string").alias("folder"),
-        F.lit(campaign_id).alias("campaign_id"), F.lit(0).alias("sent"),
-    ).dropDuplicates(["table_name"])
-    ledger = ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
-    merged = ledger.unionByName(delivered.select(*LEDGER_SCHEMA.names))
-    keys = delivered.select(F.col("table_name").alias("_t"), F.col("campaign_id").alias("_c")).distinct()
-    j = merged.join(keys, (F.col("table_name") == F.col("_t")) & (F.col("campaign_id") == F.col("_c")), "left")
-    return j.withColumn("sent", F.when(F.col("_t").isNotNull() & (F.coalesce(F.col("sent"), F.lit(0)) == 0), F.lit(1))
-                        .otherwise(F.col("sent"))).select(*LEDGER_SCHEMA.names)
+def deliver_lists(lists: DataFrame, routes: DataFrame, root: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Write each list of ``lists(label, ...)`` to the folder and file name of its route, in its format.
+
+    ``routes`` has one row for each label: ``label, file_name, folder, format, account_id, row_count, send``.
+    Lists without rows or with ``send`` false are left out. Returns the routes of the lists that were
+    delivered, with the rows written; a failure is logged and stops no other list. A delivered name is a
+    folder of part files, so a list of any size is written by many tasks.
+    """
+    spark, done = lists.sparkSession, []
+    for route in routes.where(F.col("send") & (F.col("row_count") > 0)).collect():
+        target = f"{root.rstrip('/')}{route.folder}{route.file_name}"
+        try:
+            part = lists.where(F.col("label") == route.label).select(*columns[route.label])
+            if route.format == "excel":
+                named = part.withColumn("list", F.lit(route.label))
+                rows = export_workbooks(named, target, by="list").agg(F.sum("row_count")).first()[0]
+            else:
+                rows = export_csv(part, target, bom=False)
+        except Exception as error:
+            log.error("%s to %s failed: %s", route.label, target, error)
+            continue
+        done.append((route.label, route.file_name, route.folder, route.format, route.account_id, rows))
+    return spark.createDataFrame(done, "label string, file_name string, folder string, format string, "
+                                       "account_id int, row_count bigint")
+
+
+LEDGER_SCHEMA = ("campaign_name string, label string, file_name string, folder string, format string, "
+                 "account_id int, row_count bigint, sent int")
+
+
+def mark_delivered(ledger: DataFrame, delivered: DataFrame, campaign_name: str) -> DataFrame:
+    """The ledger with a row for each delivered list, and all rows of these lists in this campaign as sent.
+
+    Rows of other lists and campaigns stay as they are.
+    """
+    new = delivered.withColumns({"campaign_name": F.lit(campaign_name), "sent": F.lit(1)}).select(*ledger.columns)
+    sent = delivered.select(F.col("label").alias("_label")).distinct()
+    earlier = ledger.join(sent, (F.col("label") == F.col("_label")) & (F.col("campaign_name") == campaign_name), "left")
+    return earlier.withColumn("sent", F.when(F.col("_label").isNotNull(), 1).otherwise(F.col("sent"))).select(
+        *ledger.columns).unionByName(new)

@@ -119,7 +119,31 @@ def test_export_results_manifest(spark, root, tmp_path):
 def test_mark_delivered(spark, root, tmp_path):
     ledger = DJ.run_mark_delivered(spark, root, out_dir=str(tmp_path / "md")).collect()
     assert ledger and all(r.sent == 1 for r in ledger)
-    assert len({r.table_name for r in ledger}) == len(ledger)
+    assert len({r.label for r in ledger}) == len(ledger)
+    assert "EMAIL_STORE_NO_CARD_CASH_AND_CARRY" not in {r.label for r in ledger}  # its route says not to send
+
+
+def test_failed_lists_leave_the_others_alone(spark, tmp_path):
+    from cardinal.operators import delivery as D
+
+    lists = spark.createDataFrame([("A", "x"), ("B", "y"), ("B", "z")], "label string, v string")
+    # No column w exists, so list B cannot be written.
+    manifest = D.export_results(lists, [("A", "csv"), ("B", "csv"), ("C", "csv")], str(tmp_path / "e"),
+                                {"A": ["v"], "B": ["w"]}, marker=True).collect()
+    assert sorted((r.label, r.status) for r in manifest) == [("A", "ok"), ("B", "failed")]
+    assert [os.path.exists(f"{r.path}/_READY.xml") for r in manifest] == [r.status == "ok" for r in manifest]
+
+    routes = spark.createDataFrame(
+        [("A", "a.csv", "/up/", "csv", 1, 1, True), ("B", "b.csv", "/", "csv", 1, 2, True), ("C", "c", "/", "csv", 1, 0, True),
+         ("D", "d", "/", "csv", 1, 5, False)],
+        "label string, file_name string, folder string, format string, account_id int, row_count long, send boolean")
+    delivered = D.deliver_lists(lists, routes, str(tmp_path / "d"), {"A": ["v"], "B": ["w"]})
+    assert [(r.label, r.row_count) for r in delivered.collect()] == [("A", 1)]
+    assert glob.glob(f"{tmp_path}/d/up/a.csv/part-*")
+    ledger = spark.createDataFrame([("now", "A", 0), ("now", "B", 0), ("then", "A", 0), (None, "A", None)],
+                                   "campaign_name string, label string, sent int")
+    assert sorted(map(str, map(tuple, D.mark_delivered(ledger, delivered, "now").collect()))) == sorted(map(str, [
+        ("now", "A", 1), ("now", "A", 1), ("now", "B", 0), ("then", "A", 0), (None, "A", None)]))
 
 
 def test_workbook_cells_round_trip(spark):
