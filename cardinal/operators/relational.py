@@ -111,15 +111,6 @@ def delete_matching(df: DataFrame, key: Column, other: DataFrame, other_key: Col
     return df.join(k, on=key == F.col("_anti_key"), how="left_anti")
 
 
-def suppress(df: DataFrame, rules: Sequence[tuple[Column, DataFrame, Column]]) -> DataFrame:
-    """Delete rows matched by any rule ``(key, list, list_key)``; one anti-join per rule so each
-    stays a hash join (an ``OR`` of keys would need a nested-loop join)."""
-    out = df
-    for key, lists, list_key in rules:
-        out = delete_matching(out, key, lists, list_key)
-    return out
-
-
 def split_segments(df: DataFrame, rules: Sequence[tuple[str, Column]], label: str = "label") -> DataFrame:
     """Send rows to named lists by predicate in one pass; a row may reach several lists.
 

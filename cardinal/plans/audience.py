@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardinal.functions.columns import add_days, code_in, code_is, is_blank, key_part, next_campaign_id
-from cardinal.operators.relational import flag_matching, lookup_by_document, split_segments, suppress
+from cardinal.operators.relational import flag_matching, lookup_by_document, split_segments
 from cardinal.operators.sinks import align_to, read_or_empty, write_table
 from cardinal.sources.tables import SCHEMAS
 
@@ -270,14 +270,19 @@ def contactable_base(profile: DataFrame, dnc: DataFrame, statuses: Sequence[str]
     return ruled.select("customer_id", "eligible", "email_flag", "sms_flag", "social_flag", "control_group")
 
 
+def dnc_keys(dnc: DataFrame) -> DataFrame:
+    """Each 8-character id ending on a do-not-contact register once, with the rules that reach it:
+    ``by_doc`` for the end of a document number, ``by_alt`` for an alternate value."""
+    keys = F.array(F.struct(key_part("doc_number", 8).alias("dnc_key"), F.lit(True).alias("doc")),
+                   F.struct(F.col("alt_value").alias("dnc_key"), F.lit(False).alias("doc")))
+    return dnc.select(F.inline(keys)).where(F.col("dnc_key").isNotNull()).groupBy("dnc_key").agg(
+        F.bool_or("doc").alias("by_doc"), F.bool_or(~F.col("doc")).alias("by_alt"))
+
+
 def dnc_matches(profile: DataFrame, dnc: DataFrame) -> DataFrame:
     """Profiled customers reached by a do-not-contact register: by document suffix or alternate value."""
-    ids = profile.select("customer_id").distinct().withColumn("_k", key_part("customer_id", 8))
-    docs = dnc.select(key_part("doc_number", 8).alias("_d")).where(F.col("_d").isNotNull()).distinct()
-    alts = dnc.select(F.col("alt_value").alias("_a")).where(F.col("_a").isNotNull()).distinct()
-    j = ids.join(docs, F.col("_k") == F.col("_d"), "left").join(alts, F.col("_k") == F.col("_a"), "left")
-    out = j.select("customer_id", F.col("_d").isNotNull().alias("by_doc"), F.col("_a").isNotNull().alias("by_alt"))
-    return out.where(F.col("by_doc") | F.col("by_alt"))
+    ids = profile.select("customer_id").distinct()
+    return ids.join(dnc_keys(dnc), key_part("customer_id", 8) == F.col("dnc_key")).select("customer_id", "by_doc", "by_alt")
 
 
 # ----------------------------------------------------------------------------------------------
@@ -320,10 +325,7 @@ def tracking_rows(contactable: DataFrame, profile: DataFrame, month_key: int, ca
 
 def suppress_dnc(df: DataFrame, dnc: DataFrame) -> DataFrame:
     """Remove rows whose id's last 8 characters equal a register's document suffix or alternate value."""
-    return suppress(df, [
-        (key_part("customer_id", 8), dnc, key_part("doc_number", 8)),
-        (key_part("customer_id", 8), dnc, F.col("alt_value")),
-    ])
+    return df.join(dnc_keys(dnc), key_part("customer_id", 8) == F.col("dnc_key"), "left_anti")
 
 
 def campaign_tracking(contactable: DataFrame, profile: DataFrame, dnc: DataFrame, month_key: int,
@@ -337,13 +339,10 @@ def suppression_audit(contactable: DataFrame, profile: DataFrame, dnc: DataFrame
                       campaign_id: str, undefined_gender: str = UNDEFINED_GENDER) -> DataFrame:
     """Customers the do-not-contact deletion removes from tracking, one row for each removed row, with the
     rule that removed it: ``doc_suffix`` if a register's document number matches, else ``alt_value``."""
-    rows = tracking_rows(contactable, profile, month_key, campaign_id, undefined_gender).withColumn(
-        "_k", key_part("customer_id", 8))
-    docs = dnc.select(key_part("doc_number", 8).alias("_d")).where(F.col("_d").isNotNull()).distinct()
-    alts = dnc.select(F.col("alt_value").alias("_a")).where(F.col("_a").isNotNull()).distinct()
-    j = rows.join(docs, F.col("_k") == F.col("_d"), "left").join(alts, F.col("_k") == F.col("_a"), "left")
-    rule = F.when(F.col("_d").isNotNull(), F.lit("doc_suffix")).when(F.col("_a").isNotNull(), F.lit("alt_value"))
-    return j.where(rule.isNotNull()).select("customer_id", "segment", "control_group", rule.alias("rule"))
+    rows = tracking_rows(contactable, profile, month_key, campaign_id, undefined_gender)
+    rule = F.when(F.col("by_doc"), "doc_suffix").otherwise("alt_value")
+    return rows.join(dnc_keys(dnc), key_part("customer_id", 8) == F.col("dnc_key")).select(
+        "customer_id", "segment", "control_group", rule.alias("rule"))
 
 
 # ----------------------------------------------------------------------------------------------
