@@ -27,7 +27,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardinal.plans.campaign_results import qualifying_purchases
+from cardinal.plans.campaign_results import PURCHASE_CATEGORY
 from cardinal.plans.reports import risk_latest
 from cardinal.sources.tables import Tables
 
@@ -57,8 +57,10 @@ def weekly_spend_features(movements: DataFrame, weeks: DataFrame) -> DataFrame:
     zero rows, so one window per customer (a few dozen weekly rows) sums the trailing weeks and no
     join back is needed.
     """
-    buys = qualifying_purchases(movements.withColumn("business", F.trim("business"))).withColumn(
-        "_w", _week_index(F.to_date(F.col("day_key").cast("string"), "yyyyMMdd")))
+    # Purchases of every business line, each movement once.
+    buys = movements.where((F.col("category") == PURCHASE_CATEGORY) & (F.col("amount") > 0)).select(
+        "movement_id", "customer_id", F.trim("business").alias("business"), "amount",
+        _week_index(F.to_date(F.col("day_key").cast("string"), "yyyyMMdd")).alias("_w")).distinct()
     amount = F.col("amount").cast("double")
     spend = buys.groupBy("customer_id", "_w").agg(
         *[F.sum(F.when(F.col("business") == b, amount).otherwise(0.0)).alias(f"b{b}") for b in BUSINESS_LINES])
