@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardinal.session import path_exists, shared_dir, write_text
+from cardinal.session import path_exists, publish, shared_dir, write_text
 
 # Keys never stored in run records or manifests: export passwords and similar secrets.
 SECRET_KEYS = ("password", "passphrase", "secret", "pwd", "token")
@@ -33,6 +33,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return int(obs.get.get("rows", 0) or 0)
 
 
+def replace_partitions(df: DataFrame, path: str, keys: Sequence[str], covered: Sequence[str]) -> int:
+    """Write ``df`` under ``path``, partitioned by ``keys``, in place of all earlier partition folders whose
+    names begin with one of ``covered``, also of those that get no rows now. Returns the rows written.
+
+    The new version is complete before it takes the place of the old one, so a job that stops midway
+    leaves the old rows, and its rerun stores nothing twice. Rows are spread by ``keys`` first, so the
+    number of files follows the data and not tasks times partitions.
+    """
+    staging = f"{path}/_staging-{uuid.uuid4().hex}"
+    rows = write_table(df.hint("rebalance", *(F.col(k) for k in keys)), staging, partition_by=keys)
+    publish(df.sparkSession, staging, path, tuple(covered))
+    return rows
+
+
 def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema`` in order, taken by name; unlisted columns become typed nulls."""
     have = set(df.columns)

@@ -3,12 +3,12 @@ first qualifying card purchase in a day range.
 
 Plan shape (one job, three shuffles at most):
 
-* calls of the month are joined to the outcome catalogue (a small dimension, broadcast by the
-  planner when its measured size allows) and reduced to one best outcome per customer with a
-  ``min`` over ``(code, day, labels)`` — a hash/sort aggregate with map-side partial results, so
-  a customer with millions of calls costs one row per task before the shuffle;
-* qualifying card movements are reduced the same way to the first purchase per customer; the
-  house account, a tenth of all movements, is pre-aggregated per task;
+* calls and card movements keep only the targeted customers;
+* calls with a code of the outcome catalogue are reduced to one best outcome per customer by the
+  ``min`` of one number that holds code and day, so the aggregate hashes and never sorts, and a
+  customer with millions of calls costs one row per task before the shuffle; the code's labels are
+  attached to the few rows that remain;
+* qualifying card movements are reduced the same way to the first purchase per customer;
 * the base rows are left-joined to both, so repeated base rows repeat in the output.
 """
 
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardinal.functions.columns import code_is, fold_code, month_of_day
-from cardinal.operators.sinks import recorded_run, write_table
+from cardinal.operators.relational import first_per_key, keep_matching
+from cardinal.operators.sinks import recorded_run, replace_partitions, write_table
 from cardinal.plans import run_sheet
 from cardinal.session import new_run_dir
 from cardinal.sources.params import as_int, check_parameters
@@ -47,23 +48,29 @@ class CampaignResultsParams:
     kind: str
 
 
+def outcome_labels(codes: DataFrame) -> DataFrame:
+    """The labels of each outcome code, once for each code."""
+    labels = ["result", "reason", "subreason"]
+    return first_per_key(codes, ["code"], [F.asc_nulls_first(c) for c in labels]).select(
+        F.col("code").alias("feedback_code"), *labels)
+
+
 def known_calls(calls: DataFrame, codes: DataFrame) -> DataFrame:
-    """Calls whose code is in the catalogue, with its labels; null and unknown codes drop out."""
-    labels = codes.select(F.col("code").alias("feedback_code"), "result", "reason", "subreason")
-    return calls.join(labels, on="feedback_code", how="inner")
+    """Calls whose code is in the catalogue; null and unknown codes drop out."""
+    return keep_matching(calls, F.col("feedback_code"), codes, F.col("code"))
 
 
 def best_outcomes(calls: DataFrame, codes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Best outcome per key: lowest code, then earliest day, then labels ascending (nulls first).
+    """Best outcome per key: lowest code, then earliest day, with the labels of that code.
 
     Output: the key columns, ``feedback_code``, ``call_day``, ``result``, ``reason``, ``subreason``.
     Repeated call rows change nothing.
     """
-    best = known_calls(calls, codes).groupBy(*keys).agg(
-        F.min(F.struct(F.col("feedback_code"), F.col("day_key").alias("call_day"),
-                       "result", "reason", "subreason")).alias("_best")
-    )
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in OUTCOME_COLUMNS])
+    packed = F.shiftleft(F.col("feedback_code").cast("long"), 32) + F.col("day_key")
+    best = known_calls(calls, codes).groupBy(*keys).agg(F.min(packed).alias("_best")).select(
+        *keys, F.shiftright("_best", 32).cast("int").alias("feedback_code"),
+        F.col("_best").bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("call_day"))
+    return best.join(outcome_labels(codes), "feedback_code").select(*keys, *OUTCOME_COLUMNS)
 
 
 def best_call_outcome(calls: DataFrame, codes: DataFrame, month: int, provider: str, kind: str) -> DataFrame:
@@ -85,10 +92,12 @@ def qualifying_purchases(movements: DataFrame) -> DataFrame:
 
 def first_purchases(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Earliest purchase day per key and the lowest amount on that day (not a daily sum)."""
-    first = purchases.groupBy(*keys).agg(
-        F.min(F.struct(F.col("day_key").alias("purchase_day"), F.col("amount"))).alias("_first")
-    )
-    return first.select(*keys, "_first.purchase_day", "_first.amount")
+    # Day and cents in one number: 12 digits of cents fit 40 bits, days since 1900 the rest.
+    packed = F.shiftleft((F.col("day_key") - 19000000).cast("long"), 40) + (F.col("amount") * 100).cast("long")
+    cents = F.col("_first").bitwiseAND(F.lit(2**40 - 1)).cast("decimal(12,0)")
+    return purchases.groupBy(*keys).agg(F.min(packed).alias("_first")).select(
+        *keys, (F.shiftright("_first", 40) + 19000000).cast("int").alias("purchase_day"),
+        (cents / 100).cast("decimal(12,2)").alias("amount"))
 
 
 def first_purchase(movements: DataFrame, start_day: int, end_day: int) -> DataFrame:
@@ -121,8 +130,10 @@ def campaign_results(tables: Mapping[str, DataFrame], p: CampaignResultsParams)
     """One row per targeted base row with its best call outcome and first purchase."""
     base = targeted_base(tables["inactive_base"], p.month, p.exclusion, p.call_center).select(
         "customer_id", "segment", "months_inactive")
-    best = best_call_outcome(tables["call_feedback"], tables["feedback_codes"], p.month, p.provider, p.kind)
-    first = first_purchase(tables["card_movements"], p.start_day, p.end_day)
+    customer = F.col("customer_id")
+    calls, movements = (keep_matching(tables[t], customer, base, customer) for t in ("call_feedback", "card_movements"))
+    best = best_call_outcome(calls, tables["feedback_codes"], p.month, p.provider, p.kind)
+    first = first_purchase(movements, p.start_day, p.end_day)
     joined = base.join(best, "customer_id", "left").join(first, "customer_id", "left")
     return joined.select(*_result_columns(joined))
 
@@ -171,7 +182,7 @@ def campaign_results_by_month(tables: Mapping[str, DataFrame], p: CampaignResult
 __all__ = [
     "CampaignResultsParams", "best_call_outcome", "best_outcomes", "campaign_results",
     "campaign_results_all_centers", "campaign_results_by_month", "first_purchase",
-    "first_purchases", "known_calls", "qualifying_purchases", "targeted_base",
+    "first_purchases", "known_calls", "outcome_labels", "outcomes_by_provider_kind", "qualifying_purchases", "targeted_base",
 ]
 
 
@@ -187,6 +198,14 @@ def outcome_summary(calls: DataFrame, codes: DataFrame, kind: str) -> DataFrame:
                              (F.col("customers") / reached).alias("share"))
 
 
+def outcomes_by_provider_kind(calls: DataFrame, codes: DataFrame) -> DataFrame:
+    """Best outcome per month, provider, campaign kind and customer. Providers and kinds are compared in
+    upper case without trailing spaces; calls without either are ignored."""
+    named = calls.where(F.col("provider").isNotNull() & F.col("campaign_kind").isNotNull()).withColumns(
+        {c: F.upper(F.rtrim(c)) for c in ("provider", "campaign_kind")})
+    return best_outcomes(named, codes, ["month_key", "provider", "campaign_kind", "customer_id"])
+
+
 # ----------------------------------------------------------------------------------------------
 # Jobs: validate text parameters first, then read, compute, write and record the run.
 
@@ -239,20 +258,23 @@ def run_campaign_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     return outcome_summary(t["call_feedback"], t["feedback_codes"], DEFAULT_KIND)
 
 
-def write_backfill(df: DataFrame, path: str) -> int:
-    """Write month partitions; with dynamic overwrite a rerun replaces only the months it holds."""
-    return write_table(df, path, mode="overwrite", partition_by=["month_key"])
+def run_campaign_results_by_provider_kind(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return outcomes_by_provider_kind(t["call_feedback"], t["feedback_codes"])
 
 
 def run_campaign_results_backfill(spark: SparkSession, root: str, months: Sequence[int] | None = None,
                                   out_dir: str | None = None) -> DataFrame:
-    """Campaign results of every base month, each month written as its own partition."""
+    """Campaign results of every base month (or ``months``), each month written as its own partition.
+
+    A rerun replaces the months it covers, also those that have no rows any more.
+    """
     p = params_from(run_sheet.CAMPAIGN_RESULTS)
     out = out_dir or new_run_dir(spark, "campaign_results_backfill")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    write_backfill(campaign_results_by_month(Tables(spark, root), p, months), f"{out}/result")
-    back = spark.read.parquet(f"{out}/result")
-    return back.select("month_key", *RESULT_COLUMNS)
+    results = campaign_results_by_month(Tables(spark, root), p, months)
+    covered = ["month_key="] if months is None else [f"month_key={m}" for m in months]
+    replace_partitions(results, f"{out}/result", ["month_key"], covered)
+    return spark.read.schema(results.schema).parquet(f"{out}/result").select("month_key", *RESULT_COLUMNS)
 
 
 # ----------------------------------------------------------------------------------------------
@@ -339,6 +361,16 @@ LEFT JOIN firstbuy f ON b.month_key = f.month_key AND b.customer_id = f.customer
 WHERE lower(rtrim(b.call_center)) = 'voxandina' AND lower(rtrim(b.exclusion_type)) = '07. workable base'
 """
 
+CAMPAIGN_RESULTS_BY_PROVIDER_KIND_SQL = """
+SELECT month_key, provider, campaign_kind, customer_id, feedback_code, call_day, result, reason, subreason FROM (
+  SELECT c.month_key, upper(rtrim(c.provider)) AS provider, upper(rtrim(c.campaign_kind)) AS campaign_kind,
+         c.customer_id, c.feedback_code, c.day_key AS call_day, f.result, f.reason, f.subreason,
+         row_number() OVER (PARTITION BY c.month_key, upper(rtrim(c.provider)), upper(rtrim(c.campaign_kind)),
+                            c.customer_id ORDER BY c.feedback_code, c.day_key) AS rn
+  FROM call_feedback c JOIN feedback_codes f ON c.feedback_code = f.code
+  WHERE c.provider IS NOT NULL AND c.campaign_kind IS NOT NULL) WHERE rn = 1
+"""
+
 CAMPAIGN_OUTCOME_SUMMARY_SQL = """
 WITH calls AS (
   SELECT c.month_key, upper(trim(c.provider)) AS provider, c.customer_id, c.feedback_code, c.day_key,

@@ -5,9 +5,8 @@ Loads repeat records as identical copies (equal id means equal row), so deduplic
 ``distinct`` over the projected columns: a hash aggregate with map-side partial aggregation, so
 a record repeated millions of times costs one row per task before the shuffle, and columns the
 output does not carry (free-text notes, merchant names) never enter the shuffle.
-Clean and quarantined rows are written in one pass, partitioned by zone and month with dynamic
-partition overwrite: a rerun after a stop replaces the partitions it writes instead of appending
-them again, so no record lands twice.
+Clean and quarantined rows are written in one pass, partitioned by zone and month. A rerun puts a new
+version of all partitions in place of the old one, so no record lands twice, even if its zone changed.
 """
 
 from __future__ import annotations
@@ -16,14 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardinal.functions.columns import month_of_day
-from cardinal.operators.sinks import write_table
+from cardinal.operators.sinks import replace_partitions
 from cardinal.session import new_run_dir
 from cardinal.sources.tables import Tables
 
-CALL_COLUMNS = ["call_id", "customer_id", "day_key", "month_key", "feedback_code", "campaign_kind", "provider",
-                "called_at", "loaded_at", "status"]
 MOVEMENT_COLUMNS = ["movement_id", "customer_id", "day_key", "month_key", "posted_at", "amount", "category",
-                    "business", "status"]
+                    "business"]
 
 
 def classify_calls(calls: DataFrame, codes: DataFrame) -> DataFrame:
@@ -46,7 +43,7 @@ def classify_calls(calls: DataFrame, codes: DataFrame) -> DataFrame:
 def classify_movements(movements: DataFrame) -> DataFrame:
     """One row per movement: ``invalid`` (null amount or category), else ``late_booked`` (booked in
     another month than its day), else ``ok``. Business codes lose surrounding spaces."""
-    once = movements.select(*MOVEMENT_COLUMNS[:-1]).distinct()
+    once = movements.select(*MOVEMENT_COLUMNS).distinct()
     status = (F.when(F.col("amount").isNull() | F.col("category").isNull(), F.lit("invalid"))
               .when(F.col("month_key") != month_of_day("day_key"), F.lit("late_booked"))
               .otherwise(F.lit("ok")))
@@ -56,19 +53,14 @@ def classify_movements(movements: DataFrame) -> DataFrame:
 
 def write_classified(df: DataFrame, folder: str, bad: list[str]) -> int:
     """Write every row once, in one pass: good rows under ``folder/zone=clean`` and bad ones under
-    ``folder/zone=quarantine``, each partitioned by month. Dynamic partition overwrite replaces
-    only the partitions written, so a rerun after a stop writes no record twice."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    ``folder/zone=quarantine``, each partitioned by month, in place of an earlier load."""
     zoned = df.withColumn("zone", F.when(F.col("status").isin(*bad), F.lit("quarantine")).otherwise(F.lit("clean")))
-    # Rows of a month sorted by day: day-range filters downstream skip row groups by their statistics.
-    ordered = zoned.sortWithinPartitions("zone", "month_key", "day_key")
-    return write_table(ordered, folder, partition_by=["zone", "month_key"])
+    return replace_partitions(zoned, folder, ["zone", "month_key"], ["zone="])
 
 
-def read_classified(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Clean and quarantined rows together (the clean table alone is ``folder/zone=clean``)."""
-    return spark.read.parquet(folder).select(*columns)
+def read_classified(df: DataFrame, folder: str) -> DataFrame:
+    """The written rows of ``df``, clean and quarantined (the clean table alone is ``folder/zone=clean``)."""
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
 
 
 def late_bookings(movements: DataFrame) -> DataFrame:
@@ -85,14 +77,16 @@ def late_bookings(movements: DataFrame) -> DataFrame:
 def run_call_feedback_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     out = out_dir or new_run_dir(spark, "call_feedback_ingest")
-    write_classified(classify_calls(t["call_feedback"], t["feedback_codes"]), out, ["unknown_code", "late"])
-    return read_classified(spark, out, CALL_COLUMNS)
+    calls = classify_calls(t["call_feedback"], t["feedback_codes"])
+    write_classified(calls, out, ["unknown_code", "late"])
+    return read_classified(calls, out)
 
 
 def run_card_movements_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or new_run_dir(spark, "card_movements_ingest")
-    write_classified(classify_movements(Tables(spark, root)["card_movements"]), out, ["invalid"])
-    return read_classified(spark, out, MOVEMENT_COLUMNS)
+    movements = classify_movements(Tables(spark, root)["card_movements"])
+    write_classified(movements, out, ["invalid"])
+    return read_classified(movements, out)
 
 
 def run_late_booking_report(spark: SparkSession, root: str) -> DataFrame:

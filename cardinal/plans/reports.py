@@ -55,6 +55,14 @@ def inactive_customers(movements: DataFrame, month: int, days: int, as_of: dt.da
     return last.where(days_between("last_transaction", F.lit(as_of).cast("timestamp_ntz")) > days)
 
 
+def inactive_customers_by_month(movements: DataFrame, days: int, run_day: int) -> DataFrame:
+    """``inactive_customers`` of every booked month, each against day ``run_day`` of the month after it."""
+    last = movements.groupBy("month_key", "customer_id").agg(F.max("posted_at").alias("last_transaction"))
+    first_day = F.to_date((F.col("month_key") * 100 + 1).cast("string"), "yyyyMMdd")
+    run_date = F.date_add(F.add_months(first_day, 1), run_day - 1)
+    return last.where(days_between("last_transaction", run_date) > days)
+
+
 def distribution_extracts(tables: Mapping[str, DataFrame], mapping: Mapping[str, str], out_dir: str,
                           partition: Mapping[str, object] | None = None) -> list[tuple[str, str, int]]:
     """Write a full, unchanged snapshot of each mapped table under ``out_dir/<label>``.
@@ -201,6 +209,11 @@ def run_inactive_customers(spark: SparkSession, root: str) -> DataFrame:
                               as_timestamp(v["as_of"]))
 
 
+def run_inactive_customers_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return inactive_customers_by_month(Tables(spark, root)["card_movements"],
+                                       as_int(run_sheet.INACTIVE_CUSTOMERS["DAYS"]), run_sheet.INACTIVE_RUN_DAY)
+
+
 def run_report_entry(spark: SparkSession, root: str) -> DataFrame:
     return run_report(spark, Tables(spark, root), "MODELS/risk", run_sheet.RISK_SNAPSHOT)
 
@@ -277,3 +290,9 @@ UNION ALL SELECT m.month_key, 'CAMPAIGN_RESULTS', coalesce(cr.n, 0) FROM months
 UNION ALL SELECT m.month_key, 'RISK_SNAPSHOT', coalesce(rs.n, 0) FROM months m LEFT JOIN rs USING (month_key))
 SELECT * FROM r UNION ALL SELECT month_key, 'TOTAL', sum(row_count) FROM r GROUP BY month_key
 """
+
+INACTIVE_CUSTOMERS_BACKFILL_SQL = """
+SELECT month_key, customer_id, max(posted_at) AS last_transaction FROM card_movements GROUP BY month_key, customer_id
+HAVING date_diff('day', CAST(max(posted_at) AS DATE),
+                 CAST(make_date(month_key // 100, month_key % 100, 15) + INTERVAL 1 MONTH AS DATE)) > 30
+"""

@@ -25,6 +25,9 @@ RISK_SNAPSHOT = {"MONTH": "202503"}
 # Inactive customers: last movement of the month more than DAYS days before the run date.
 INACTIVE_CUSTOMERS = {"MONTH": "202503", "DAYS": "30", "as_of": "2025-04-15 00:00:00"}
 
+# Day of the following month on which a month's inactive customers are listed.
+INACTIVE_RUN_DAY = 15
+
 # Months covered by the month-end backfill.
 BACKFILL_MONTHS = (202501, 202502, 202503, 202504, 202505, 202506)
 
@@ -34,6 +37,10 @@ MONTHLY_CLOSE_OVERRIDES = {2: {"PROVIDER": "VOXANDINA"}}
 # Sources of the distribution extracts: label -> source table.
 DISTRIBUTION_MAPPING = {"CARDS": "credit_cards", "SCORES": "risk_scores", "CONSENT": "contact_consent"}
 
+# Source tables of the month-end workflow.
+MONTH_END_SOURCES = ("credit_cards", "risk_scores", "contact_consent", "inactive_base", "call_feedback",
+                     "feedback_codes", "card_movements")
+
 # Preview settings.
 SEARCH_TEXT = "Buzón"
 RESULT_PAGE = 3

@@ -29,9 +29,16 @@ RUN_HISTORY_SCHEMA = T.StructType([
 
 
 def without_secrets(m: F.Column) -> F.Column:
-    """Drop map entries whose key names a password or similar secret."""
-    return F.map_filter(m, lambda k, v: ~F.exists(F.array(*[F.lit(s) for s in SECRET_KEYS]),
-                                                     lambda s: F.lower(k).contains(s)))
+    """Drop map entries whose key names a password or similar secret, also inside values that are JSON text."""
+    names = "|".join(SECRET_KEYS)
+    entry = rf'(?i)"[^"]*(?:{names})[^"]*"\s*:\s*(?:"(?:\\.|[^"\\])*"|[^,\[\]{{}}"]+)'
+
+    def nested(value: F.Column) -> F.Column:
+        left = F.regexp_replace(F.regexp_replace(value, rf"{entry}\s*,\s*", ""), rf",?\s*{entry}", "")
+        return F.when(F.ltrim(value).rlike(r"^[\[{]"), left).otherwise(value)
+
+    kept = F.map_filter(m, lambda k, v: ~F.lower(k).rlike(names))
+    return F.transform_values(kept, lambda k, v: nested(v))
 
 
 def read_run_log_json(spark: SparkSession, path: str) -> DataFrame:

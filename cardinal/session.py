@@ -109,8 +109,9 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def publish(spark: SparkSession, staging: str, target: str, prefix: str) -> None:
-    """Move everything in ``staging`` to ``target`` in place of earlier entries that begin with ``prefix``.
+def publish(spark: SparkSession, staging: str, target: str, prefix: str | tuple[str, ...]) -> None:
+    """Move everything in ``staging`` to ``target`` in place of earlier entries that begin with ``prefix``
+    (or with one of several).
 
     Earlier entries are kept under ``target/_replaced-<id>``. If a move fails, the error says so and what
     is not yet published stays in ``staging``.
@@ -128,7 +129,7 @@ def publish(spark: SparkSession, staging: str, target: str, prefix: str) -> None
         if name.startswith(prefix):
             move(name, target, aside)
     for name in list_subdirs(spark, staging) + list_files(spark, staging):
-        if not name.endswith(".crc"):
+        if not name.endswith(".crc") and name != "_SUCCESS":
             move(name, staging, target)
     remove_own_output(spark, staging)
 

@@ -65,3 +65,9 @@ def test_results_do_not_depend_on_partitioning(spark):
     base = bag(tuple(r) for r in CR.campaign_results(Tables(spark, root), p).collect())
     for n in (1, 7):
         assert bag(tuple(r) for r in CR.campaign_results(_shuffled(spark, root, n), p).collect()) == base
+
+
+def test_best_outcomes_and_first_purchases_do_not_sort(spark):
+    for job in (CR.run_best_call_outcome, CR.run_first_purchase):
+        text = plan_text(job(spark, data_root("sf0.01")))
+        assert "HashAggregate" in text and "SortAggregate" not in text and "ObjectHashAggregate" not in text
