@@ -88,7 +88,7 @@ class Texts:
         """A hash for the window of ``width`` words that begins at each word, and whether it fits its text."""
         words = self.hashes(self.starts, self.ends, fold)
         total = np.zeros(len(words), np.uint64)
-        for k in range(width):
+        for k in range(min(width, len(words))):
             total[:len(words) - k] += words[k:] * _STEPS[k + 1]
         room = np.repeat(self.first[1:], np.diff(self.first)) - np.arange(len(words))
         return mix(total), room >= width

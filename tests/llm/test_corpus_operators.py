@@ -71,6 +71,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.n_shingles for r in rows} == {i: len(shingles(t)) for i, t in texts.items()}
 
 
+@pytest.mark.parametrize("count", range(1, 6))
+def test_slices_of_a_few_words_in_all(count):
+    import pyarrow as pa
+
+    words = ["stone", "river", "walks", "under", "maps"][:count]
+    for texts in ([" ".join(words)], words):
+        (_, part), = slices(pa.array(texts))
+        assert [len(s) for s in part.shingle_sets()] == [1] * len(texts)
+        assert part.windows(5, fold=False)[1].sum() == (count == 5 and len(texts) == 1)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = near_dedup.near_duplicates(odd_docs).collect()
     assert len(rows) == len(ODD) + 2
