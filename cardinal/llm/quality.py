@@ -3,7 +3,8 @@
 A vocabulary learned from ordinary text cuts ordinary prose into few, long and varied tokens. Text
 that is not prose (symbol runs, shouting, tables, encoded data) needs more tokens for each
 character, falls back to single bytes, or keeps repeating a few tokens. Each language has its own
-usual range of these measures, found from all documents, and documents far outside it are rejected.
+usual range of these measures, found from the medians of its sources, and documents far outside it
+are rejected. Fixed limits for each kind of script hold besides, however few documents there are.
 """
 
 from __future__ import annotations
@@ -25,14 +26,24 @@ LEAST_WORDS = 10
 MOST_REPEATED = 20  # percent of the words
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 BYTE_PIECES = (3, 259)  # ids of the byte-fallback pieces
-LEAST_TOKENS = 100  # shorter texts vary too much to be judged by the vocabulary
-LEAST_PEERS = 50  # documents of the same language and length that a range must rest on
-SPREADS = 2.0  # how far outside its peers a text must be in two measures
-MOST_BYTES = 0.5  # share of byte-fallback tokens above its peers' upper quartile
+LEAST_TOKENS = 100  # shorter texts vary too much for a language's range to rest on them
+LEAST_PEERS = 50  # documents that a language's range must rest on
+STEADY_TOKENS = 300  # shorter texts may lie further outside, by the root of how much shorter they are
+SPREADS = 2.0  # how far below its language a text must be in two measures
+USUAL_TOKENS = 600  # texts that spreads are measured for; shorter ones vary more
+LEAST_SPREAD = {"chars_per_token": 0.03, "variety": 0.008}
+LOW_CHARS = 0.25  # how far below the middle, as a share of it, characters per token alone may be
+MOST_CHARS = 7.0  # characters per token that prose of no language reaches
+VARIETY = (0.12, 0.2)  # how far below and above the middle variety alone may be
+MOST_BYTES = 0.5  # share of byte-fallback tokens above the language's upper quartile
+PLAIN = 0.9  # share of ASCII characters from which a text counts as plain Latin script
+#: Characters per token to measure from in plain Latin script and in others, whose characters may take three bytes each.
+SCRIPT_CHARS = (2.13, 0.4)
+ANY_VARIETY = (0.85, 1.45)  # for languages without a range of their own
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
-_SCHEMA = ", ".join(["doc_id long, lang string, n_tokens long", *(f"{c} long" for c in COUNTS),
+_SCHEMA = ", ".join(["doc_id long, lang string, source string, n_plain long, n_tokens long", *(f"{c} long" for c in COUNTS),
                      *(f"{c} double" for c in MEASURES)])
 
 
@@ -87,43 +98,74 @@ def _rows(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.Rec
             counts = _counts(texts)
             tokens, *measures = _measures(texts, counts[1], vocabulary)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c)[first:first + texts.count] for c in ("doc_id", "lang")), *map(pa.array, [tokens, *counts, *measures])],
-                ["doc_id", "lang", "n_tokens", *COUNTS, *MEASURES])
+                [*(batch.column(c)[first:first + texts.count] for c in ("doc_id", "lang", "source")),
+                 *map(pa.array, [texts.per_text(texts.inside & (texts.data < 128)), tokens, *counts, *measures])],
+                ["doc_id", "lang", "source", "n_plain", "n_tokens", *COUNTS, *MEASURES])
+
+
+def _ranges(measured: DataFrame) -> DataFrame:
+    """The quartiles and spread of each measure in each language, in which every source counts once.
+
+    A source gives its median and the distance of its quartiles. The middle is the median of the sources'
+    medians, and the spread is that inside a usual source or that between sources, whichever is larger.
+    """
+    quartiles = F.array(*map(F.lit, (0.25, 0.5, 0.75)))
+    names = ("chars_per_token", "variety", "byte_share")
+    sources = measured.where(F.col("n_tokens") >= LEAST_TOKENS).groupBy("lang", "source").agg(
+        F.count(F.lit(1)).alias("peers"), *(F.percentile_approx(m, quartiles, 1000).alias(m) for m in names))
+    ranges = sources.groupBy("lang").agg(
+        F.sum("peers").alias("peers"), F.percentile_approx(F.col("byte_share")[2], 0.5, 1000).alias("usual_bytes"),
+        *(F.percentile_approx(F.col(m)[1], quartiles, 1000).alias(f"{m}_medians") for m in names[:2]),
+        *(F.percentile_approx(F.col(m)[2] - F.col(m)[0], 0.5, 1000).alias(f"{m}_inside") for m in names[:2]))
+    return ranges.where(F.col("peers") >= LEAST_PEERS).select(
+        "lang", "usual_bytes", *(F.col(f"{m}_medians")[1].alias(f"usual_{m}") for m in names[:2]),
+        *(F.greatest(F.col(f"{m}_inside") / 1.35, (F.col(f"{m}_medians")[2] - F.col(f"{m}_medians")[0]) / 1.35,
+                     F.lit(LEAST_SPREAD[m])).alias(f"{m}_spread") for m in names[:2]))
 
 
 def quality_rules(docs: DataFrame, vocabulary: str) -> DataFrame:
     """The word counts, vocabulary measures and verdict of every row of ``docs(doc_id, text, lang)``.
 
     ``base_failed``: fewer than 10 words, or more than 20 % of the words lie in five-word windows that
-    occur again in the text. ``kept``: not ``base_failed`` and in the usual range of its peers, the
-    documents of the same language (a null language is one of its own) and of about the same length.
-    A text leaves that range if both its characters per token and its token entropy are two robust
-    spreads below the middle, or if most of it falls back to single bytes unlike its peers'. Texts of
-    under 100 tokens, or with under 50 peers, are judged by the base rules alone.
+    occur again in the text. ``kept``: not ``base_failed`` and not far outside what is usual for prose.
+
+    A text is far outside if its characters per token lie a quarter below the middle of its language (a
+    null language is one of its own) or of its script; if its variety, the token entropy freed from the
+    text's length, is far from the middle on either side; if both lie a little below; or if most of it
+    falls back to single bytes unlike its language. Short texts have wider limits. Languages with under
+    50 texts of 100 tokens are judged by the limits of the script alone. With a ``source`` column, no
+    single source among several sets what is usual.
 
     A null or empty text has no words and fails. Repeated rows are judged alike; other columns are
     ignored; an empty table gives no rows.
     """
+    source = F.col("source").cast("string") if "source" in docs.columns else F.lit("")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                       F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
+                       F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"),
+                       F.coalesce(source, F.lit("")).alias("source"))
+    tokens = F.greatest("n_tokens", F.lit(1))
+    # The entropy's share of its maximum falls by about 0.05 each time a text doubles.
     measured = materialize(rows.mapInArrow(lambda b: _rows(b, vocabulary), _SCHEMA), "quality") \
-        .withColumn("length", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))))
-    quartiles = F.array(*map(F.lit, (0.25, 0.5, 0.75)))
-    peers = measured.groupBy("lang", "length").agg(
-        F.count(F.lit(1)).alias("peers"),
-        *(F.percentile_approx(m, quartiles, 1000).alias(f"{m}_range") for m in MEASURES))
-
-    def low(measure: str):
-        q = F.col(f"{measure}_range")
-        return F.col(measure) < q[1] - SPREADS * (q[2] - q[0]) / 1.35
-
-    odd = (low("chars_per_token") & low("token_entropy")) | \
-        (F.col("byte_share") > F.col("byte_share_range")[2] + MOST_BYTES)
+        .withColumn("variety", F.col("token_entropy") + 0.05 * F.log2(tokens))
     failed = (F.col("n_words") < LEAST_WORDS) | \
         (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    judged = (F.col("n_tokens") >= LEAST_TOKENS) & (F.col("peers") >= LEAST_PEERS)
-    return measured.join(peers, ["lang", "length"]).select(
-        "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & ~(judged & odd)).alias("kept"), "n_tokens", *MEASURES)
+
+    room = F.greatest(F.lit(1.0), F.sqrt(STEADY_TOKENS / tokens))
+    wider = F.greatest(F.lit(1.0), F.pow(USUAL_TOKENS / tokens, F.lit(0.75)))
+    chars, variety = F.col("chars_per_token"), F.col("variety")
+    script = F.when(F.col("n_plain") >= PLAIN * F.col("word_chars"), SCRIPT_CHARS[0]).otherwise(SCRIPT_CHARS[1])
+    lowest = F.coalesce(F.col("usual_variety") - VARIETY[0] * room, ANY_VARIETY[0] - VARIETY[0] * (room - 1))
+    highest = F.coalesce(F.col("usual_variety") + VARIETY[1] * room, ANY_VARIETY[1] + VARIETY[1] * (room - 1))
+
+    def low(measure: str):
+        return F.col(measure) < F.col(f"usual_{measure}") - SPREADS * wider * F.col(f"{measure}_spread")
+
+    odd = (chars < F.greatest("usual_chars_per_token", script) * (1 - LOW_CHARS * room)) | (chars > MOST_CHARS) | \
+        (variety < lowest) | (variety > highest) | \
+        F.coalesce(low("chars_per_token") & low("variety"), F.lit(False)) | \
+        F.coalesce(F.col("byte_share") > F.col("usual_bytes") + MOST_BYTES, F.lit(False))
+    return measured.join(F.broadcast(_ranges(measured.where(~failed))), "lang", "left").select(
+        "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & ~odd).alias("kept"), "n_tokens", *MEASURES)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and odd rows. All texts here are made up."""
 
+import base64
 import collections
 import os
 import random
@@ -208,6 +209,27 @@ def test_quality_rejects_symbol_runs_and_keeps_prose(spark, odd_docs, no_docs):
     assert quality.quality_rules(no_docs, encoders.tokenizer_path("piece_bpe_32k.model")).count() == 0
 
 
+def encoded(seed, lines=25):
+    """Made-up bytes as base64 lines."""
+    return "\n".join(base64.b64encode(random.Random(seed * 1000 + i).randbytes(57)).decode() for i in range(lines))
+
+
+def letters(seed, words=200):
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randrange(3, 10))) for _ in range(words))
+
+
+def kept(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    return {r.doc_id: r.kept for r in quality.quality_rules(docs, encoders.tokenizer_path("piece_bpe_32k.model")).collect()}
+
+
+def test_quality_rejects_encoded_data_and_random_letters(spark):
+    rows = [(i, prose(i, 200), "en", f"s{i % 5}") for i in range(90)]
+    got = kept(spark, [*rows, (900, encoded(1), "en", "s1"), (901, letters(1), "en", "s2")])
+    assert not got[900] and not got[901] and all(got[i] for i in range(90))
+
+
 def test_quotes_link_replies(spark):
     rows = [("a", "l", 1, "user", "Where is the old map? I lost it."), ("b", "l", 2, "assistant", "Ana wrote:\n> Where is\n> the old map?\nIn the hall."),
             ("c", "l", 3, None, "> In the hall.\n>> Where is the old map?\nThanks!"), ("d", "l", 4, "user", ">> Where is the old map?\n> a lost message\nMe too"),
