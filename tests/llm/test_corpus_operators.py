@@ -230,6 +230,13 @@ def test_quality_rejects_encoded_data_and_random_letters(spark):
     assert not got[900] and not got[901] and all(got[i] for i in range(90))
 
 
+def test_quality_judges_small_tables_and_rare_languages(spark):
+    russian = "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью."
+    got = kept(spark, [(1, encoded(1), "en", "s"), (2, letters(2), "fi", "s"), (3, encoded(3, 2) + " a b c d e f g h i", "en", "s"),
+                       (4, russian, "ru", "s"), (5, prose(5), "en", "s")])
+    assert got == {1: False, 2: False, 3: False, 4: True, 5: True}
+
+
 def test_quotes_link_replies(spark):
     rows = [("a", "l", 1, "user", "Where is the old map? I lost it."), ("b", "l", 2, "assistant", "Ana wrote:\n> Where is\n> the old map?\nIn the hall."),
             ("c", "l", 3, None, "> In the hall.\n>> Where is the old map?\nThanks!"), ("d", "l", 4, "user", ">> Where is the old map?\n> a lost message\nMe too"),
