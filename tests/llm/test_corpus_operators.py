@@ -237,6 +237,12 @@ def test_quality_judges_small_tables_and_rare_languages(spark):
     assert got == {1: False, 2: False, 3: False, 4: True, 5: True}
 
 
+def test_one_source_of_junk_does_not_set_what_is_usual(spark):
+    rows = [(i, prose(i, 200), "en", f"s{i % 5}") for i in range(80)]
+    got = kept(spark, rows + [(900 + i, " ".join(w + "%%%$" for w in prose(900 + i, 110).split()), "en", "hot") for i in range(40)])
+    assert all(got[i] for i in range(80)) and not any(got[900 + i] for i in range(40))
+
+
 def test_quotes_link_replies(spark):
     rows = [("a", "l", 1, "user", "Where is the old map? I lost it."), ("b", "l", 2, "assistant", "Ana wrote:\n> Where is\n> the old map?\nIn the hall."),
             ("c", "l", 3, None, "> In the hall.\n>> Where is the old map?\nThanks!"), ("d", "l", 4, "user", ">> Where is the old map?\n> a lost message\nMe too"),
