@@ -35,6 +35,7 @@ RESULT_COLUMNS = ["customer_id", "segment", "months_inactive", "result", "reason
 # Purchases that count: card purchases (category 1) in the retail business lines 1, 2 and 4.
 PURCHASE_CATEGORY = 1
 PURCHASE_BUSINESSES = ("1", "2", "4")
+NO_DAY = 2**31 - 1  # stands for a missing day inside a packed number
 
 
 @dataclass(frozen=True)
@@ -64,12 +65,12 @@ def best_outcomes(calls: DataFrame, codes: DataFrame, keys: Sequence[str]) -> Da
     """Best outcome per key: lowest code, then earliest day, with the labels of that code.
 
     Output: the key columns, ``feedback_code``, ``call_day``, ``result``, ``reason``, ``subreason``.
-    Repeated call rows change nothing.
+    Repeated call rows change nothing. A call without a day comes after those of its code that have one.
     """
-    packed = F.shiftleft(F.col("feedback_code").cast("long"), 32) + F.col("day_key")
+    packed = F.shiftleft(F.col("feedback_code").cast("long"), 32) + F.coalesce("day_key", F.lit(NO_DAY))
     best = known_calls(calls, codes).groupBy(*keys).agg(F.min(packed).alias("_best")).select(
         *keys, F.shiftright("_best", 32).cast("int").alias("feedback_code"),
-        F.col("_best").bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("call_day"))
+        F.nullif(F.col("_best").bitwiseAND(F.lit(2**32 - 1)).cast("int"), F.lit(NO_DAY)).alias("call_day"))
     return best.join(outcome_labels(codes), "feedback_code").select(*keys, *OUTCOME_COLUMNS)
 
 

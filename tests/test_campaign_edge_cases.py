@@ -62,6 +62,14 @@ def test_campaign_results_edge_cases(spark):
     ], key=str)
 
 
+def test_calls_without_a_day_count_after_those_with_one(spark):
+    calls = spark.createDataFrame([("C1", 5, None), ("C2", 1, None), ("C2", 5, 20250302), ("C3", 1, None), ("C3", 1, 20250304)],
+                                  "customer_id string, feedback_code int, day_key int")
+    codes = spark.createDataFrame([(1, "CONTACTED", "SALE", "CARD"), (5, "NO ANSWER", None, None)], SCHEMAS["feedback_codes"])
+    got = {r.customer_id: (r.feedback_code, r.call_day) for r in CR.best_outcomes(calls, codes, ["customer_id"]).collect()}
+    assert got == {"C1": (5, None), "C2": (1, None), "C3": (1, 20250304)}
+
+
 def test_one_column_csv_keeps_empty_rows(spark, tmp_path):
     from cardinal.operators.export import export_csv, read_csv_lines
 
