@@ -28,7 +28,8 @@ from cardinal.sources.tables import read_table
 
 WIDTH = 5
 PERCENT = 75
-BLOCK_SHINGLES = 1_000_000  # of the documents that one task compares with each other at a time
+BLOCK_SHINGLES = 1_000_000  # of the documents in one block; a task compares two blocks at a time
+BLOCK_DOCUMENTS = 2000
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], keep_sets: bool) -> Iterator[pa.RecordBatch]:
@@ -97,10 +98,14 @@ def _block_links(block: pa.Table) -> pa.Table:
         has = np.zeros((len(sets), 4096), np.float32)
         has[owner[i:j], column[i:j] - start] = 1
         shared += has @ has.T
-    a, b = np.nonzero(_linked(shared.astype(np.int64), sizes[:, None], sizes[None, :])
-                      & (parts[:, None] < parts[None, :]))
-    _, one = np.unique(np.stack([parts[a], parts[b]]), axis=1, return_index=True)
-    return pa.table({"a": ids[a[one]], "b": ids[b[one]]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    a = b = np.empty(0, np.int64)
+    for start in range(0, len(sets), 256):  # the 64-bit sums are made for some rows at a time
+        rows = slice(start, start + 256)
+        i, j = np.nonzero(_linked(shared[rows].astype(np.int64), sizes[rows, None], sizes) & (parts[rows, None] < parts))
+        a, b = np.append(a, i + start), np.append(b, j)
+        _, one = np.unique(np.stack([parts[a], parts[b]]), axis=1, return_index=True)
+        a, b = a[one], b[one]
+    return pa.table({"a": ids[a], "b": ids[b]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -146,7 +151,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .join(sets.select("doc_id", "n_shingles"), "doc_id")
     mixed = placed.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows"),
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_DOCUMENTS)).cast("int").alias("blocks"),
     ).where("low != high and rows > 2").select("band", "blocks")
     own = F.pmod(F.hash("doc_id"), F.col("blocks"))
     blocks = placed.join(mixed, "band").withColumn("own", own).withColumn(

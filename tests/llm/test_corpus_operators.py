@@ -72,6 +72,22 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.n_shingles for r in rows} == {i: len(shingles(t)) for i, t in texts.items()}
 
 
+def test_many_short_texts_are_compared_in_small_blocks(spark, monkeypatch):
+    compare = near_dedup._block_links
+
+    def small(block):
+        assert block.num_rows <= 30
+        return compare(block)
+
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 10, raising=False)
+    monkeypatch.setattr(near_dedup, "_block_links", small)
+    common = prose(3, 80)
+    texts = {i: f"{common} {prose(100 + i // 2, 14)}" + " more" * (i % 2) for i in range(48)}
+    rows = near_dedup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == components(texts)
+    assert len({r.component_id for r in rows}) == 24
+
+
 @pytest.mark.parametrize("count", range(1, 6))
 def test_slices_of_a_few_words_in_all(count):
     import pyarrow as pa
