@@ -1,8 +1,9 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
-Pages of one host share a template. Each page scores its containers by the running text they hold,
-and votes for the generalised path (tags and classes, digits masked) of the best one. The path with
-most votes on a host is then used for all its pages; a page that lacks it keeps its own best.
+Pages of one host share a few templates. Each page scores its containers by the running text they
+hold, and votes for the generalised path (tags and classes, digits masked) of the best one. Paths with
+a fair share of a host's votes are then used for all its pages, on each page the one that holds most
+running text. A page where they hold far less than its own best container keeps that one.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _GOOD = re.compile(r"article|content|entry|main|post|story|text", re.I)
 _WORD = re.compile(r"[a-z]+")
+LEAST_VOTES = 20  # a path needs one in so many votes of its host
+FAR_MORE = 2.0  # how many times the text of the host's paths a page's own best container must hold
 
 
 class Container:
@@ -124,12 +127,18 @@ def best_path(page: str) -> str | None:
     return best.path if best.score > 0 else None
 
 
-def extract(page: str, path: str | None) -> str:
-    """The blocks inside the containers at ``path``, or inside the page's own best container."""
+def extract(page: str, paths: list[str]) -> str:
+    """The blocks inside the containers at one of ``paths``, or inside the page's own best container."""
     found, containers = blocks(page)
-    chosen = {id(c) for c in containers if c.path == path}
-    if not chosen:
-        best = max(containers, key=lambda c: (c.weight(), c.path))
+    best = max(containers, key=lambda c: (c.weight(), c.path))
+    held = dict.fromkeys(paths, 0.0)
+    for c in containers:
+        if c.path in held:
+            held[c.path] += c.weight()
+    path = max(held, key=lambda p: (held[p], p), default=None)
+    if path is not None and 0 < best.weight() <= FAR_MORE * held[path]:
+        chosen = {id(c) for c in containers if c.path == path}
+    else:
         chosen = {id(best)} if best.score > 0 else set()
 
     def inside(holder: Container | None) -> bool:
@@ -150,7 +159,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 200):
             part = batch.slice(at, 200)
-            texts = [extract(page.as_py() or "", path.as_py()) for page, path in zip(part.column("html"), part.column("path"))]
+            texts = [extract(page.as_py() or "", paths.as_py() or []) for page, paths in zip(part.column("html"), part.column("paths"))]
             yield pa.RecordBatch.from_arrays(
                 [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()),
                  pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
@@ -168,10 +177,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[^/?#]*//([^/?#]*)", 1))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.col("html").cast("string").alias("html"), host.alias("host"))
-    votes = rows.select("host", "html").mapInArrow(_paths, "host string, path string").where("path is not null") \
-        .groupBy("host", "path").count()
-    chosen = materialize(votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path")), "main_text")
-    return rows.join(chosen, "host", "left").select("page_id", "url", "html", "path") \
+    votes = materialize(rows.select("host", "html").mapInArrow(_paths, "host string, path string").where("path is not null")
+                        .groupBy("host", "path").count(), "main_text")
+    chosen = materialize(votes.join(votes.groupBy("host").agg(F.sum("count").alias("votes")), "host")
+                         .where(F.col("count") * LEAST_VOTES >= F.col("votes"))
+                         .groupBy("host").agg(F.collect_list("path").alias("paths")), "main_text")
+    return rows.join(chosen, "host", "left").select("page_id", "url", "html", "paths") \
         .mapInArrow(_texts, "page_id long, url string, text string, n_chars long")
 
 

@@ -193,6 +193,17 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert main_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_main_text_of_a_host_with_two_templates(spark):
+    """The pages are made up."""
+    def page(i):
+        text = f"<p>{prose(i, 80)}</p>"
+        return f"<html><body><div>{text}</div></body></html>" if i % 10 else \
+            f"<html><body><div><p>A short box.</p></div><article>{text}</article></body></html>"
+
+    pages = spark.createDataFrame([(i, f"http://two.example/{i}", page(i)) for i in range(1, 31)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.main_text(pages).collect()} == {i: prose(i, 80) for i in range(1, 31)}
+
+
 def test_licence_phrases(spark, no_docs):
     rows = [(1, "Under the MIT license; cc-by-nc. under the mit license"), (2, None), (3, "mit license the under"), (4, "..."),
             (5, "This work is licensed under the GNU General Public License, version 3."), (None, "CC BY NC")]
