@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from cardinal.functions.columns import export_name, remote_folder
 from cardinal.operators.export import export_csv, read_csv_lines
-from cardinal.operators.workbook import export_workbooks, read_workbook, write_bytes
+from cardinal.operators.files import write_bytes
+from cardinal.operators.workbook import export_workbooks, read_workbook
 from cardinal.session import freeze
 
 log = logging.getLogger(__name__)

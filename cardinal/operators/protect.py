@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardinal.operators.export import BOM
-from cardinal.operators.workbook import write_bytes
+from cardinal.operators.files import write_bytes
 from cardinal.session import publish, remove_own_output
 
 

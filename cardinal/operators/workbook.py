@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardinal.operators.files import write_bytes
 from cardinal.operators.relational import column_widths
 from cardinal.session import freeze, publish, remove_own_output
 
@@ -183,22 +184,6 @@ def cell_kinds(schema: T.StructType) -> list[str]:
     return out
 
 
-def write_bytes(path: str, data: bytes) -> None:
-    """Write a file from a task to any file system pyarrow can reach (local, HDFS, S3, GCS)."""
-    import pyarrow.fs as pafs
-
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    for hadoop_scheme in ("s3a://", "s3n://"):
-        if path.startswith(hadoop_scheme):
-            path = "s3://" + path[len(hadoop_scheme):]
-    fs, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-    parent = inner.rsplit("/", 1)[0]
-    fs.create_dir(parent, recursive=True)
-    with fs.open_output_stream(inner) as out:
-        out.write(data)
-
-
 def with_group_positions(df: DataFrame, by: Sequence[str], position: str = "_pos") -> DataFrame:
     """Add each row's 0-based place within its group (``by``, nulls grouped together), without
     sending a group to one task."""
