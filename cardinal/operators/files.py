@@ -25,3 +25,10 @@ def create(path: str):
 def write_bytes(path: str, data: bytes) -> None:
     with create(path) as out:
         out.write(data)
+
+
+def read_bytes(path: str) -> bytes:
+    """The whole of a small file."""
+    fs, inner = locate(path)
+    with fs.open_input_file(inner) as file:
+        return file.read()

@@ -6,6 +6,14 @@ plans themselves take every business value as an argument.
 
 from __future__ import annotations
 
+import os
+
+# Folder of the reports that users write as SQL scripts.
+REPORTS = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "reports")
+
+# Active and inactive customers of a month.
+CUSTOMER_ACTIVITY = {"MONTH": "202503", "DAYS": "30", "AS_OF": "2025-04-15"}
+
 # Month-end campaign results (March 2025 close): the inactive-customer call campaign.
 CAMPAIGN_RESULTS = {
     "MONTH": "202503", "START_DAY": "2025-03-10", "END_DAY": "2025-03-25",

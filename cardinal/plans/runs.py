@@ -42,23 +42,28 @@ def without_secrets(m: F.Column) -> F.Column:
 
 
 def read_run_log_json(spark: SparkSession, path: str) -> DataFrame:
-    """Run records stored as JSON lines (one object per run); no file gives no rows.
+    """Run records stored as JSON lines (one object per run) in the files of a folder; no file gives no rows.
 
-    Old records lack ``export_options``; parameters and options are kept as JSON text.
+    Old records lack ``export_options``; parameters and options are kept as JSON text. A line that is no
+    record, such as one that a stopped job left half-written, has status ``unreadable`` and its text as message.
     """
-    schema = T.StructType([
-        T.StructField("process_id", T.StringType()), T.StructField("process_name", T.StringType()),
-        T.StructField("started_at", T.TimestampNTZType()), T.StructField("finished_at", T.TimestampNTZType()),
-        T.StructField("duration_seconds", T.DoubleType()), T.StructField("row_count", T.LongType()),
-        T.StructField("status", T.StringType()), T.StructField("error_message", T.StringType()),
-        T.StructField("parameters_used", T.StringType()), T.StructField("export_options", T.StringType()),
-    ])
     if not path_exists(spark, path):
         return spark.createDataFrame([], SCHEMAS["run_log"])
-    raw = spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
-    return raw.select(*[c for c in raw.columns if c not in ("parameters_used", "export_options")],
-                      F.col("parameters_used").alias("parameters_json"),
-                      F.col("export_options").alias("export_options_json"))
+    stored = {"parameters_json": "parameters_used", "export_options_json": "export_options"}
+    schema = T.StructType([T.StructField(stored.get(f.name, f.name), f.dataType) for f in SCHEMAS["run_log"]])
+    raw = spark.read.schema(schema.add("damaged", "string")).option("columnNameOfCorruptRecord", "damaged") \
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
+    damaged = F.col("damaged").isNotNull()
+    return raw.withColumns({"status": F.when(damaged, "unreadable").otherwise(F.col("status")),
+                            "error_message": F.coalesce("damaged", "error_message")}).drop("damaged") \
+        .withColumnsRenamed({kept: name for name, kept in stored.items()})
+
+
+def run_history_files(spark: SparkSession, path: str) -> DataFrame:
+    """The run history of a folder of run records, each as stored: repeated ones are kept, durations not computed anew."""
+    return read_run_log_json(spark, path).select(
+        *(F.col(f.name) for f in RUN_HISTORY_SCHEMA[:8]), without_secrets(text_map("parameters_json")).alias("parameters"),
+        without_secrets(text_map("export_options_json")).alias("export_options"))
 
 
 def run_history(log: DataFrame) -> DataFrame:
@@ -164,6 +169,13 @@ SELECT process_id, process_name, started_at, finished_at,
 FROM run_log
 """
 
+# As stored, with the duration that the job measured.
+STORED_RUN_HISTORY_SQL = """
+SELECT * EXCLUDE (parameters_json, export_options_json), json_transform(parameters_json, '"MAP(VARCHAR, VARCHAR)"') AS parameters,
+       json_transform(export_options_json, '"MAP(VARCHAR, VARCHAR)"') AS export_options
+FROM run_log
+"""
+
 RUN_PARAMETERS_SQL = """
 SELECT process_id, started_at, e.key AS name, e.value AS value,
        CASE WHEN regexp_matches(e.value, '^\\d{4}-\\d{2}-\\d{2}$') THEN replace(e.value, '-', '') ELSE e.value END

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from cardinal.plans import runs as RN
@@ -65,3 +67,27 @@ def test_run_record_round_trip(spark, tmp_path):
     assert r.duration_seconds == 90.5
     assert r.parameters == {"MONTH": "202503", "NOTE": "ñandú ✓"}
     assert r.export_options["export_csv"] == "true" and "passphrase" not in r.export_options["gpg"]
+
+
+def test_history_of_record_files(spark, tmp_path):
+    # Made-up run records of several jobs: current, older without options, repeated, and one cut short.
+    new = ('{"process_id": "p", "process_name": "Ñandú", "started_at": "2025-03-03T10:00:00.000001", "finished_at": "2025-03-03T10:00:09", '
+           '"duration_seconds": 0.1, "row_count": 7, "status": "success", "error_message": null, '
+           '"parameters_used": {"MONTH": "202503", "EMPTY": ""}, "export_options": {"csv": true, "gpg": {"on": false, "to": "x"}, "none": null}}')
+    old = '{"process_id": "q", "started_at": "2025-03-03T10:00:00", "duration_seconds": 2, "parameters_used": null}'
+    (tmp_path / "a.json").write_text(f"{new}\n{old}\n{new}\n", encoding="utf-8")
+    (tmp_path / "b.json").write_text(old[:40], encoding="utf-8")
+    (tmp_path / "c.json").write_text("")
+    got = RN.run_history_files(spark, str(tmp_path))
+    assert got.schema.simpleString() == RN.RUN_HISTORY_SCHEMA.simpleString()
+    rows = sorted(got.collect(), key=lambda r: (r.process_id or "", r.status or ""))
+    assert [r.process_id for r in rows] == [None, "p", "p", "q"]
+    assert (rows[0].status, rows[0].error_message) == ("unreadable", old[:40])
+    first, older = rows[1], rows[3]
+    assert (first.process_name, first.started_at.microsecond, first.duration_seconds, first.row_count) == ("Ñandú", 1, 0.1, 7)
+    assert first.parameters == {"MONTH": "202503", "EMPTY": ""}
+    assert {**first.export_options, "gpg": json.loads(first.export_options["gpg"])} == {
+        "csv": "true", "gpg": {"on": False, "to": "x"}, "none": None}
+    assert older.parameters is None and older.export_options is None and older.duration_seconds == 2
+    (tmp_path / "empty").mkdir()
+    assert RN.run_history_files(spark, str(tmp_path / "empty")).count() == 0
