@@ -7,19 +7,25 @@ at most), so they stay in the plan; secrets such as account passwords are never
 
 from __future__ import annotations
 
+import json
 import logging
+import re
+import uuid
 from collections.abc import Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardinal.functions.columns import export_name, remote_folder
-from cardinal.operators.export import export_csv, read_csv_lines
+from cardinal.operators.export import CSV_OPTIONS, export_csv, place_files, read_csv_lines
 from cardinal.operators.files import write_bytes
-from cardinal.operators.workbook import export_workbooks, read_workbook
-from cardinal.session import freeze
+from cardinal.operators.workbook import export_workbooks, folder_name, read_workbook
+from cardinal.session import freeze, list_files, list_subdirs, path_exists, remove_own_output, write_text
+
+# Rows in one file of a delivered list.
+FILE_ROWS = 1_000_000
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +68,16 @@ def file_names(labels: DataFrame, template: str, params: Mapping[str, str], over
                                          F.lit(default) if default else F.col("label")).alias("file_name"))
 
 
+def count_rows(spark: SparkSession, folder: str, name: str, fmt: str) -> int:
+    """Rows in the files of a delivered list, whether it is one file or numbered ones."""
+    stem, ending = name.rsplit(".", 1)
+    files = [f"{folder.rstrip('/')}/" + re.sub(r"([{}\[\]*?\\])", r"\\\1", f) for f in list_files(spark, folder)  # no patterns
+             if re.fullmatch(rf"{re.escape(stem)}(-\d{{5}})?\.{re.escape(ending)}", f)]
+    if fmt == "excel":
+        return sum(_count_workbook_rows(spark, f) for f in files)
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", True).schema("first string").csv(files).count() if files else 0
+
+
 def _count_workbook_rows(spark: SparkSession, folder: str) -> int:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option(
         "recursiveFileLookup", "true").load(folder).select("content")
@@ -125,32 +141,52 @@ def export_results(results: DataFrame, destinations: Sequence[tuple[str, str]],
     return spark.createDataFrame(manifest, "label string, format string, row_count bigint, path string, status string")
 
 
-def deliver_lists(lists: DataFrame, routes: DataFrame, root: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Write each list of ``lists(label, ...)`` to the folder and file name of its route, in its format.
+def deliver_list(rows: DataFrame, route: Row, root: str) -> int:
+    """Write one list to the folder and file name of its route, in its format; returns the rows written.
+
+    The list is one file, or numbered files if it is longer than ``FILE_ROWS``. It is complete before it takes the
+    place of earlier files of that name, whole or broken off.
+    """
+    spark, target = rows.sparkSession, f"{root.rstrip('/')}{route.folder}"
+    staged = f"{target}_staging-{uuid.uuid4().hex}"
+    if route.format == "excel":
+        named = rows.withColumn("list", F.lit(route.label))
+        written = export_workbooks(named, staged, by="list").agg(F.sum("row_count")).first()[0]
+        files = f"{staged}/{list_subdirs(spark, staged)[0]}"
+    else:
+        written, files = export_csv(rows.repartition(-(-route.row_count // FILE_ROWS)), staged, bom=False), staged
+    place_files(spark, files, target, route.file_name)
+    remove_own_output(spark, staged)
+    return int(written)
+
+
+def deliver_lists(lists: DataFrame, routes: DataFrame, root: str, columns: Mapping[str, Sequence[str]], campaign_name: str,
+                  run: str) -> DataFrame:
+    """Deliver each list of ``lists(label, ...)`` that the campaign has not delivered yet.
 
     ``routes`` has one row for each label: ``label, file_name, folder, format, account_id, row_count, send``.
-    Lists without rows or with ``send`` false are left out. Returns the routes of the lists that were
-    delivered, with the rows written; a failure is logged and stops no other list. A delivered name is a
-    folder of part files, so a list of any size is written by many tasks.
+    Lists without rows or with ``send`` false are left out; a failure is logged and stops no other list. Once a list
+    is at its destination, a record of it is written to ``root/_delivered/<campaign>``. A list with a record is
+    finished, so a run after a stop leaves it alone and does the others. Returns the records, earlier ones included.
     """
-    spark, done = lists.sparkSession, []
-    for route in routes.where(F.col("send") & (F.col("row_count") > 0)).collect():
-        target = f"{root.rstrip('/')}{route.folder}{route.file_name}"
+    spark, done = lists.sparkSession, f"{root.rstrip('/')}/_delivered/{folder_name(campaign_name)}"
+    for route in routes.where(F.col("send") & (F.col("row_count") > 0)).orderBy("label").collect():
+        record = f"{done}/{folder_name(route.label)}.json"
+        if path_exists(spark, record):
+            continue
         try:
-            part = lists.where(F.col("label") == route.label).select(*columns[route.label])
-            if route.format == "excel":
-                named = part.withColumn("list", F.lit(route.label))
-                rows = export_workbooks(named, target, by="list").agg(F.sum("row_count")).first()[0]
-            else:
-                rows = export_csv(part, target, bom=False)
+            rows = deliver_list(lists.where(F.col("label") == route.label).select(*columns[route.label]), route, root)
+            write_text(spark, record, json.dumps({
+                "label": route.label, "file_name": route.file_name, "folder": route.folder, "format": route.format,
+                "account_id": route.account_id, "row_count": rows, "run": run}, ensure_ascii=False))
         except Exception as error:
-            log.error("%s to %s failed: %s", route.label, target, error)
-            continue
-        done.append((route.label, route.file_name, route.folder, route.format, route.account_id, rows))
-    return spark.createDataFrame(done, "label string, file_name string, folder string, format string, "
-                                       "account_id int, row_count bigint")
+            log.error("%s to %s%s failed: %s", route.label, route.folder, route.file_name, error)
+    if not path_exists(spark, done):
+        return spark.createDataFrame([], DELIVERED_SCHEMA)
+    return spark.read.schema(DELIVERED_SCHEMA).json(done)
 
 
+DELIVERED_SCHEMA = ("label string, file_name string, folder string, format string, account_id int, row_count bigint, run string")
 LEDGER_SCHEMA = ("campaign_name string, label string, file_name string, folder string, format string, "
                  "account_id int, row_count bigint, sent int")
 
@@ -160,7 +196,7 @@ def mark_delivered(ledger: DataFrame, delivered: DataFrame, campaign_name: str)
 
     Rows of other lists and campaigns stay as they are.
     """
-    new = delivered.withColumns({"campaign_name": F.lit(campaign_name), "sent": F.lit(1)}).select(*ledger.columns)
+    new = delivered.drop("run").withColumns({"campaign_name": F.lit(campaign_name), "sent": F.lit(1)}).select(*ledger.columns)
     sent = delivered.select(F.col("label").alias("_label")).distinct()
     earlier = ledger.join(sent, (F.col("label") == F.col("_label")) & (F.col("campaign_name") == campaign_name), "left")
     return earlier.withColumn("sent", F.when(F.col("_label").isNotNull(), 1).otherwise(F.col("sent"))).select(

@@ -374,6 +374,11 @@ def list_labels(segments: Sequence[str] = ("STORE_CARD", "STORE_NO_CARD"),
     return [list_label(s, r) for s in segments for r in stores] + ["SMS_ALL"]
 
 
+def list_columns(label: str) -> tuple[str, ...]:
+    """The columns of a list in its files."""
+    return ("phone", "name", "segment", "recommendation") if label == "SMS_ALL" else ("email", "name")
+
+
 def campaign_lists(bases: DataFrame, segments: Sequence[str] = ("STORE_CARD", "STORE_NO_CARD"),
                    stores: Sequence[str] = EMAIL_STORES) -> DataFrame:
     """Six e-mail lists (segment x store) and one SMS list, labelled, from one pass over the bases.
@@ -489,7 +494,7 @@ def run_campaign(tables: Mapping[str, DataFrame], p: AudienceParams, ledger: Cam
     run.tracking, run.lists, run.audience = stored, lists, audience
     if lists_dir is not None:
         from cardinal.operators.export import export_lists
-        run.manifest = export_lists(lists, lists_dir)
+        run.manifest = export_lists(lists, lists_dir, {label: list_columns(label) for label in list_labels(segs, p.email_stores)})
         audience.unpersist()
     return run
 

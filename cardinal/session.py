@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -109,9 +110,9 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def publish(spark: SparkSession, staging: str, target: str, prefix: str | tuple[str, ...]) -> None:
+def publish(spark: SparkSession, staging: str, target: str, prefix: str | tuple[str, ...] | Callable[[str], bool]) -> None:
     """Move everything in ``staging`` to ``target`` in place of earlier entries that begin with ``prefix``
-    (or with one of several).
+    (or with one of several), or whose name it holds for.
 
     Earlier entries are kept under ``target/_replaced-<id>``. If a move fails, the error says so and what
     is not yet published stays in ``staging``.
@@ -126,7 +127,7 @@ def publish(spark: SparkSession, staging: str, target: str, prefix: str | tuple[
 
     aside = f"{target}/_replaced-{uuid.uuid4().hex}"
     for name in list_subdirs(spark, target) + list_files(spark, target):
-        if name.startswith(prefix):
+        if prefix(name) if callable(prefix) else name.startswith(prefix):
             move(name, target, aside)
     for name in list_subdirs(spark, staging) + list_files(spark, staging):
         if not name.endswith(".crc") and name != "_SUCCESS":

@@ -137,9 +137,9 @@ def test_failed_lists_leave_the_others_alone(spark, tmp_path):
         [("A", "a.csv", "/up/", "csv", 1, 1, True), ("B", "b.csv", "/", "csv", 1, 2, True), ("C", "c", "/", "csv", 1, 0, True),
          ("D", "d", "/", "csv", 1, 5, False)],
         "label string, file_name string, folder string, format string, account_id int, row_count long, send boolean")
-    delivered = D.deliver_lists(lists, routes, str(tmp_path / "d"), {"A": ["v"], "B": ["w"]})
+    delivered = D.deliver_lists(lists, routes, str(tmp_path / "d"), {"A": ["v"], "B": ["w"]}, "now", "first run")
     assert [(r.label, r.row_count) for r in delivered.collect()] == [("A", 1)]
-    assert glob.glob(f"{tmp_path}/d/up/a.csv/part-*")
+    assert (tmp_path / "d" / "up" / "a.csv").read_text() == "v\nx\n"
     ledger = spark.createDataFrame([("now", "A", 0), ("now", "B", 0), ("then", "A", 0), (None, "A", None)],
                                    "campaign_name string, label string, sent int")
     assert sorted(map(str, map(tuple, D.mark_delivered(ledger, delivered, "now").collect()))) == sorted(map(str, [
@@ -184,4 +184,83 @@ def test_second_export_replaces_the_first(spark):
     assert list_files(spark, f"{root}/books/g=A_B") == ["shard=00000.xlsx"]
     for value in (1, 2):
         export_encrypted(names.where(f"v = {value}"), f"{root}/sealed", "x", passphrase="made up")
-    assert [r.line for r in read_encrypted_lines(spark, f"{root}/sealed", names.columns, "made up").collect()] == ["A/B;2"]
+    assert [r.line for r in read_encrypted_lines(spark, f"{root}/sealed", "made up").collect()] == ["A/B;2"]
+
+
+# Made-up records with everything that a delimited file must quote or keep.
+AWKWARD = [("#first", "a;b", 1), ('say "no"', "line\nbreak", 2), ("cr\rlf\r\n", " spaces ", 3), ("", None, 4), (None, '"', None),
+           ("\\", "'", 5), ("ñ ✓", "\n", 6)]
+
+
+def _awkward_lines():
+    def field(v):
+        text = "" if v is None else str(v)
+        return '"' + text.replace('"', '""') + '"' if any(c in text for c in ';"\r\n') else text
+    return sorted(";".join(map(field, row)) for row in AWKWARD)
+
+
+def test_awkward_records_survive_both_exports(spark, tmp_path):
+    from cardinal.operators.export import export_csv, read_csv_lines
+    from cardinal.operators.protect import read_encrypted_lines
+
+    df = spark.createDataFrame(AWKWARD, "a string, b string, n int").repartition(3)
+    for bom in (False, True):
+        export_csv(df, f"{tmp_path}/csv{bom}", bom=bom)
+        assert sorted(r.line for r in read_csv_lines(spark, f"{tmp_path}/csv{bom}", df.columns).collect()) == _awkward_lines()
+        text = b"".join(open(f, "rb").read() for f in glob.glob(f"{tmp_path}/csv{bom}/part-*")).decode()
+        assert all(f"\n{line}\n" in text for line in _awkward_lines())
+    sealed = export_encrypted(df, f"{tmp_path}/sealed", "x", bom=True)
+    assert sealed.rows == len(AWKWARD) and sealed.passphrase not in repr(sealed)
+    assert sorted(r.line for r in read_encrypted_lines(spark, sealed.path, sealed.passphrase).collect()) == _awkward_lines()
+    for wrong in ("another", None):
+        with pytest.raises(Exception, match="gpg failed"):
+            read_encrypted_lines(spark, sealed.path, wrong).collect()
+
+
+def test_encryption_streams(tmp_path):
+    """A text far larger than the pipe is sealed and opened while it is produced."""
+    import resource
+
+    from cardinal.operators.protect import decrypt, encrypt
+
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    with open(tmp_path / "big", "wb") as out:
+        encrypt((os.urandom(1 << 20) for _ in range(300)), out, passphrase="made up")
+    with open(tmp_path / "big", "rb") as file:
+        assert sum(map(len, decrypt(file, "made up"))) == 300 << 20
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 60 << 10
+
+
+def test_each_list_is_its_own_file(spark, tmp_path):
+    from cardinal.operators.export import export_lists
+
+    lists = spark.createDataFrame([("A", "x", None), ("B", None, "y;z"), ("A", "w", None)], "label string, v string, w string")
+    columns = {"A": ["v"], "B": ["w", "v"], "NONE": ["v", "w"]}
+    for _ in range(2):  # the second export replaces the first
+        manifest = export_lists(lists, str(tmp_path / "lists"), columns).collect()
+    assert {(r.label, r.row_count) for r in manifest} == {("A", 2), ("B", 1), ("NONE", 0)}
+    texts = {f.name: sorted(f.read_text().splitlines()) for f in (tmp_path / "lists").glob("*.csv")}
+    assert texts == {"A.csv": ["v", "w", "x"], "B.csv": ['"y;z";', "w;v"], "NONE.csv": ["v;w"]}
+
+
+def test_delivery_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
+    from cardinal.operators import delivery as D
+
+    monkeypatch.setattr(D, "FILE_ROWS", 2)
+    lists = spark.createDataFrame([(label, f"{label}{i % 4}") for label in "ABC" for i in range(5)], "label string, v string")
+    routes = spark.createDataFrame([(label, f"{label}.{end}", "/up/", fmt, 1, 5, True) for label, end, fmt in
+                                    [("A", "csv", "csv"), ("B", "csv", "csv"), ("C", "xlsx", "excel")]],
+                                   "label string, file_name string, folder string, format string, account_id int, row_count long, send boolean")
+    root, columns = str(tmp_path / "d"), dict.fromkeys("ABC", ["v"])
+    D.deliver_lists(lists, routes.where("label = 'A'"), root, columns, "now", "1")
+    finished = {f.name: f.stat().st_mtime_ns for f in (tmp_path / "d" / "up").glob("A*")}
+    assert sorted(finished) == ["A-00001.csv", "A-00002.csv", "A-00003.csv"]
+    (tmp_path / "d" / "up" / "B.csv").write_text("v\nB0\n")  # broken off
+    (tmp_path / "d" / "up" / "B-2.csv").write_text("another list")
+    for run in "23":
+        records = D.deliver_lists(lists, routes, root, columns, "now", run).collect()
+        assert {(r.label, r.run, r.row_count) for r in records} == {("A", "1", 5), ("B", "2", 5), ("C", "2", 5)}
+    assert {f.name: f.stat().st_mtime_ns for f in (tmp_path / "d" / "up").glob("A*")} == finished
+    assert [D.count_rows(spark, f"{root}/up/", f"{label}.{end}", fmt) for label, end, fmt in
+            [("A", "csv", "csv"), ("B", "csv", "csv"), ("C", "xlsx", "excel")]] == [5, 5, 5]
+    assert not (tmp_path / "d" / "up" / "B.csv").exists() and (tmp_path / "d" / "up" / "B-2.csv").read_text() == "another list"
