@@ -7,18 +7,20 @@ auto filter and a frozen top row; column widths come from :func:`column_widths`
 Rows are numbered within their group without gathering the group: the input is frozen, each
 task's rows per group are counted, offsets per task come from those (small) counts, and each row's
 place is its task offset plus its place within the task. A group is then split into shards of at
-most ``SHEET_ROW_LIMIT`` rows, and each shard is written by one task.
+most ``SHEET_ROW_LIMIT`` rows, and each shard is streamed into its workbook by one task.
 """
 
 from __future__ import annotations
 
+import contextlib
 import decimal
 import hashlib
 import io
 import re
 import uuid
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 from xml.sax.saxutils import escape
 
 import pandas as pd
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardinal.operators.files import write_bytes
+from cardinal.operators.files import create
 from cardinal.operators.relational import column_widths
 from cardinal.session import freeze, publish, remove_own_output
 
@@ -118,57 +120,57 @@ def _column_cells(values: pd.Series, letter: str, rows: pd.Series, kind: str) ->
     return cells.where(present, "")
 
 
-def workbook_bytes(pdf: pd.DataFrame, sheet_name: str, widths: Sequence[int],
-                   kinds: Sequence[str] | None = None) -> bytes:
-    """One workbook holding ``pdf`` under a styled header.
+def _last_cell(rows: int, columns: int) -> str:
+    """The last cell of a sheet with a header and ``rows`` data rows."""
+    return f"{column_letter(max(columns, 1) - 1)}{rows + 1}"
 
-    ``kinds`` says per column whether values are written as ``number``, ``bool`` or ``text``
-    (inferred from the first non-null value when not given).
+
+class WorkbookWriter:
+    """A workbook of one sheet, written into its archive while rows arrive, so a full sheet takes little memory.
+
+    ``kinds`` says per column whether values are written as ``number``, ``bool`` or ``text``.
     """
-    cols = list(pdf.columns)
-    last = column_letter(len(cols) - 1) if cols else "A"
-    if kinds is None:
-        kinds = []
-        for c in cols:
-            first = pdf[c].dropna()
-            v = first.iloc[0] if len(first) else ""
-            kinds.append("bool" if isinstance(v, bool) else
-                         "number" if isinstance(v, (int, float, decimal.Decimal)) else "text")
-    sheet = io.StringIO()
-    sheet.write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-                '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
-                '<sheetViews><sheetView workbookViewId="0"><pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" '
-                'state="frozen"/></sheetView></sheetViews><cols>')
-    for i, w in enumerate(widths):
-        sheet.write(f'<col min="{i + 1}" max="{i + 1}" width="{w}" customWidth="1"/>')
-    sheet.write('</cols><sheetData><row r="1">')
-    for i, c in enumerate(cols):
-        sheet.write(_cell(f"{column_letter(i)}1", c, ' s="1"'))
-    sheet.write("</row>")
-    if len(pdf):
-        rows = pd.Series(range(2, len(pdf) + 2), index=pdf.index).astype(str)
+
+    def __init__(self, out: BinaryIO, sheet_name: str, columns: Sequence[str], widths: Sequence[int], kinds: Sequence[str]):
+        self.sheet_name, self.columns, self.kinds, self.rows = sheet_name, list(columns), list(kinds), 0
+        self.archive = zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED)
+        for name, text in (("[Content_Types].xml", _CONTENT_TYPES), ("_rels/.rels", _ROOT_RELS),
+                           ("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS), ("xl/styles.xml", _STYLES)):
+            self.archive.writestr(name, text)
+        self.sheet = self.archive.open("xl/worksheets/sheet1.xml", "w")
+        cells = "".join(_cell(f"{column_letter(i)}1", c, ' s="1"') for i, c in enumerate(self.columns))
+        sizes = "".join(f'<col min="{i}" max="{i}" width="{w}" customWidth="1"/>' for i, w in enumerate(widths, 1))
+        self._write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+                    '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+                    '<sheetViews><sheetView workbookViewId="0"><pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" '
+                    f'state="frozen"/></sheetView></sheetViews><cols>{sizes}</cols><sheetData><row r="1">{cells}</row>')
+
+    def _write(self, text: str) -> None:
+        self.sheet.write(text.encode("utf-8"))
+
+    def add(self, pdf: pd.DataFrame) -> None:
+        """Append rows in their order."""
+        if not len(pdf):
+            return
+        rows = pd.Series(range(self.rows + 2, self.rows + len(pdf) + 2), index=pdf.index).astype(str)
         line = '<row r="' + rows + '">'
-        for i, c in enumerate(cols):
-            line = line + _column_cells(pdf[c], column_letter(i), rows, kinds[i])
-        sheet.write("".join((line + "</row>").tolist()))
-    sheet.write(f'</sheetData><autoFilter ref="A1:{last}{len(pdf) + 1}"/></worksheet>')
-    book = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
-        'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
-        f'<sheet name="{escape(sheet_name)}" sheetId="1" r:id="rId1"/></sheets>'
-        '<definedNames><definedName name="_xlnm._FilterDatabase" localSheetId="0" hidden="1">'
-        f"'{escape(sheet_name)}'!$A$1:${last}${len(pdf) + 1}</definedName></definedNames></workbook>"
-    )
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        z.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        z.writestr("_rels/.rels", _ROOT_RELS)
-        z.writestr("xl/workbook.xml", book)
-        z.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        z.writestr("xl/styles.xml", _STYLES)
-        z.writestr("xl/worksheets/sheet1.xml", sheet.getvalue())
-    return buf.getvalue()
+        for i, c in enumerate(self.columns):
+            line = line + _column_cells(pdf[c], column_letter(i), rows, self.kinds[i])
+        self._write("".join((line + "</row>").tolist()))
+        self.rows += len(pdf)
+
+    def close(self) -> None:
+        last = _last_cell(self.rows, len(self.columns))
+        self._write(f'</sheetData><autoFilter ref="A1:{last}"/></worksheet>')
+        self.sheet.close()
+        self.archive.writestr("xl/workbook.xml", (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+            'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
+            f'<sheet name="{escape(self.sheet_name)}" sheetId="1" r:id="rId1"/></sheets>'
+            '<definedNames><definedName name="_xlnm._FilterDatabase" localSheetId="0" hidden="1">'
+            f"'{escape(self.sheet_name)}'!$A$1:{re.sub('([A-Z]+)([0-9]+)', r'$\1$\2', last)}</definedName></definedNames></workbook>"))
+        self.archive.close()
 
 
 def cell_kinds(schema: T.StructType) -> list[str]:
@@ -186,8 +188,8 @@ def cell_kinds(schema: T.StructType) -> list[str]:
 
 def with_group_positions(df: DataFrame, by: Sequence[str], position: str = "_pos") -> DataFrame:
     """Add each row's 0-based place within its group (``by``, nulls grouped together), without
-    sending a group to one task."""
-    frozen = freeze(df).withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    sending a group to one task. ``df`` must be frozen, since its rows are read twice."""
+    frozen = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     keys = [F.col(k) for k in by]
     counts = frozen.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -216,31 +218,40 @@ def export_workbooks(df: DataFrame, folder: str, by: str, sheet: str = "Resultad
     Workbooks are written to a staging folder of this run and moved into ``folder`` only after
     every task succeeded, so a failed job publishes nothing.
     """
-    spark = df.sparkSession
-    sheet_name = sheet[:SHEET_NAME_LIMIT]
-    cols = df.columns
-    widths = [r.width for r in column_widths(df).orderBy("position").collect()]
-    placed = with_group_positions(df, [by]).withColumn("_shard", F.floor(F.col("_pos") / limit).cast("int"))
+    spark, kept = df.sparkSession, freeze(df)
+    sheet_name, cols, kinds = sheet[:SHEET_NAME_LIMIT], df.columns, cell_kinds(df.schema)
+    widths = [r.width for r in column_widths(kept).orderBy("position").collect()]
+    placed = with_group_positions(kept, [by]).withColumn("_shard", F.floor(F.col("_pos") / limit).cast("int"))
     target = folder.rstrip("/")
     root = f"{target}/_staging-{uuid.uuid4().hex}"
-    by_type = df.schema[by].dataType
-    kinds = cell_kinds(df.schema)
-
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos")
-        value = pdf[by].iloc[0]
-        shard = int(pdf["_shard"].iloc[0])
-        tag = "__null__" if value is None or value != value else folder_name(str(value))
-        path = f"{root}/{by}={tag}/shard={shard:05d}.xlsx"
-        write_bytes(path, workbook_bytes(pdf[cols], sheet_name, widths, kinds))
-        return pd.DataFrame({by: [value], "shard": [shard], "sheet_name": [sheet_name],
-                             "row_count": [len(pdf)], "path": [path]})
-
-    schema = T.StructType([T.StructField(by, by_type), T.StructField("shard", T.IntegerType()),
+
+    def write_books(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Write the task's workbooks one after another; their rows arrive together and in order."""
+        with contextlib.ExitStack() as file:
+            book, info = None, {}
+            for pdf in batches:
+                for (value, shard), rows in pdf.groupby([by, "_shard"], dropna=False, sort=False):
+                    tag = "__null__" if pd.isna(value) else folder_name(str(value))
+                    path = f"{root}/{by}={tag}/shard={shard:05d}.xlsx"
+                    if path != info.get("path"):
+                        if book:
+                            book.close()
+                            file.pop_all().close()
+                            yield pd.DataFrame([{**info, "row_count": book.rows}])
+                        book = WorkbookWriter(file.enter_context(create(path)), sheet_name, cols, widths, kinds)
+                        info = {by: rows[by].iloc[0], "shard": shard, "sheet_name": sheet_name, "path": path}
+                    book.add(rows)
+            if book:
+                book.close()
+                yield pd.DataFrame([{**info, "row_count": book.rows}])
+
+    schema = T.StructType([T.StructField(by, df.schema[by].dataType), T.StructField("shard", T.IntegerType()),
                            T.StructField("sheet_name", T.StringType()), T.StructField("row_count", T.LongType()),
                            T.StructField("path", T.StringType())])
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
-        written = freeze(placed.groupBy(by, "_shard").applyInPandas(write_group, schema))
+        written = freeze(placed.repartition(tasks, by, "_shard").sortWithinPartitions(by, "_shard", "_pos")
+                         .mapInPandas(write_books, schema))
     except Exception:
         remove_own_output(spark, root)
         raise
@@ -249,7 +260,7 @@ def export_workbooks(df: DataFrame, folder: str, by: str, sheet: str = "Resultad
 
 
 def read_workbook(data: bytes) -> tuple[list[str], list[list[str]], dict]:
-    """Header, rows (as text) and layout facts of a workbook written by :func:`workbook_bytes`."""
+    """Header, rows (as text) and layout facts of a workbook written by :class:`WorkbookWriter`."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         sheet = z.read("xl/worksheets/sheet1.xml").decode()
         book = z.read("xl/workbook.xml").decode()

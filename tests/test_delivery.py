@@ -148,16 +148,21 @@ def test_failed_lists_leave_the_others_alone(spark, tmp_path):
 
 def test_workbook_cells_round_trip(spark):
     import decimal
+    import io
 
     import pandas as pd
 
-    from cardinal.operators.workbook import workbook_bytes
+    from cardinal.operators.workbook import WorkbookWriter
 
     # Made-up cells, including markup characters, a control character, nulls and a decimal.
     pdf = pd.DataFrame({"t": ["a<b & c>", None, "x\x01y"], "n": [1.5, None, 3.0],
                         "d": [decimal.Decimal("20.00"), None, decimal.Decimal("1.05")], "b": [True, False, None]})
-    header, rows, facts = read_workbook(workbook_bytes(pdf, "S" * 40, [10, 10, 10, 10],
-                                                       ["text", "number", "number", "bool"]))
+    out = io.BytesIO()
+    book = WorkbookWriter(out, "Sheet", pdf.columns, [10, 10, 10, 10], ["text", "number", "number", "bool"])
+    for part in (pdf[:2], pdf[:0], pdf[2:]):
+        book.add(part)
+    book.close()
+    header, rows, facts = read_workbook(out.getvalue())
     assert header == ["t", "n", "d", "b"]
     assert rows[0] == {"A": "a&lt;b &amp; c&gt;", "B": "1.5", "C": "20.00", "D": "1"}
     assert rows[1] == {"D": "0"}
@@ -264,3 +269,20 @@ def test_delivery_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
     assert [D.count_rows(spark, f"{root}/up/", f"{label}.{end}", fmt) for label, end, fmt in
             [("A", "csv", "csv"), ("B", "csv", "csv"), ("C", "xlsx", "excel")]] == [5, 5, 5]
     assert not (tmp_path / "d" / "up" / "B.csv").exists() and (tmp_path / "d" / "up" / "B-2.csv").read_text() == "another list"
+
+
+def test_a_full_sheet_takes_little_memory(tmp_path):
+    import resource
+
+    import pandas as pd
+
+    from cardinal.operators.workbook import SHEET_ROW_LIMIT, WorkbookWriter
+
+    part = pd.DataFrame({c: range(10_000) for c in "abcdefghi"})
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    with open(tmp_path / "full.xlsx", "wb") as out:
+        book = WorkbookWriter(out, "Sheet", part.columns, [9] * 9, ["number"] * 9)
+        while book.rows + len(part) <= SHEET_ROW_LIMIT // 4:
+            book.add(part)
+        book.close()
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 200 << 10
