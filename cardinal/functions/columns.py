@@ -38,41 +38,10 @@ def key_part(c: str | Column, n: int, side: str = "right") -> Column:
     return F.right(text, F.lit(n)) if side == "right" else F.left(text, F.lit(n))
 
 
-def concat_text(*cols: str | Column) -> Column:
-    """Text concatenation where any null gives null."""
-    return F.concat(*[col(c) for c in cols])
-
-
-def default_if_null(c: str | Column, default, dtype: str | None = None) -> Column:
-    """``ISNULL``: the value, or a typed default."""
-    value = col(c) if dtype is None else col(c).cast(dtype)
-    lit = F.lit(default) if dtype is None else F.lit(default).cast(dtype)
-    return F.coalesce(value, lit)
-
-
-def convert(c: str | Column, dtype: str, length: int | None = None) -> Column:
-    """Cast, cutting text to ``length`` characters when given (a cast to text never cuts)."""
-    out = col(c).cast(dtype)
-    return F.substring(out, 1, length) if length is not None else out
-
-
 def day_key_to_date(c: str | Column) -> Column:
     return F.to_date(col(c).cast("string"), "yyyyMMdd")
 
 
-def date_key(c: str | Column, grain: str = "day") -> Column:
-    """Day key ``yyyyMMdd`` or month key ``yyyyMM`` (int), ISO day or stamp (text) of a clock value."""
-    if grain == "day":
-        return F.date_format(col(c), "yyyyMMdd").cast("int")
-    if grain == "month":
-        return F.date_format(col(c), "yyyyMM").cast("int")
-    if grain == "iso":
-        return F.date_format(col(c), "yyyy-MM-dd")
-    if grain == "stamp":
-        return F.date_format(col(c), "yyyyMMdd_HHmmss")
-    raise ValueError(f"unknown grain {grain!r}")
-
-
 def add_days(day_key: str | Column, n: int) -> Column:
     """Calendar addition on a day key: 20250131 + 1 day is 20250201."""
     return F.date_format(F.date_add(day_key_to_date(day_key), n), "yyyyMMdd").cast("int")
@@ -150,13 +119,6 @@ def export_name(override: str | Column, template: str | Column, values: Mapping[
     return safe_file_name(F.coalesce(col(override), filled, col(default)))
 
 
-def default_export_name(process: str | Column, label: str | Column, stamp: str | Column) -> Column:
-    """Name used when neither an override nor a template is set: ``process_label_stamp`` with
-    spaces as ``_`` (``stamp`` is the run's ``yyyyMMdd_HHmmss``)."""
-    parts = [p if isinstance(p, Column) else F.lit(p) for p in (process, label, stamp)]
-    return F.translate(F.concat_ws("_", *parts), " ", "_")
-
-
 def overlay_params(base: str | Column, overrides: str | Column) -> Column:
     """Merge two text maps; a key of ``overrides`` wins, other keys are kept."""
     empty = F.create_map().cast("map<string,string>")

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from cardinal.functions.columns import export_name, remote_folder
 from cardinal.operators.export import CSV_OPTIONS, export_csv, place_files, read_csv_lines
 from cardinal.operators.files import write_bytes
+from cardinal.operators.relational import update_from
 from cardinal.operators.workbook import export_workbooks, folder_name, read_workbook
 from cardinal.session import freeze, list_files, list_subdirs, path_exists, remove_own_output, write_text
 
@@ -197,7 +198,6 @@ def mark_delivered(ledger: DataFrame, delivered: DataFrame, campaign_name: str)
     Rows of other lists and campaigns stay as they are.
     """
     new = delivered.drop("run").withColumns({"campaign_name": F.lit(campaign_name), "sent": F.lit(1)}).select(*ledger.columns)
-    sent = delivered.select(F.col("label").alias("_label")).distinct()
-    earlier = ledger.join(sent, (F.col("label") == F.col("_label")) & (F.col("campaign_name") == campaign_name), "left")
-    return earlier.withColumn("sent", F.when(F.col("_label").isNotNull(), 1).otherwise(F.col("sent"))).select(
-        *ledger.columns).unionByName(new)
+    keys = [(F.col("label"), "label"), (F.col("campaign_name"), "campaign_name")]
+    return update_from(ledger, new, keys, {"sent": "sent"}, [F.col("sent")]) \
+        .select(*ledger.columns).unionByName(new)

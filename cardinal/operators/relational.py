@@ -28,11 +28,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[C
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def number_rows(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column], name: str = "n") -> DataFrame:
-    """``ROW_NUMBER`` per key in ``order``."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*[col(k) for k in keys]).orderBy(*order)))
-
-
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[tuple[Column, str]],
                 assignments: Mapping[str, str], order: Sequence[Column],
                 matched_as: str | None = None) -> DataFrame:
@@ -60,28 +55,29 @@ def update_from(target: DataFrame, source: DataFrame, keys: Sequence[tuple[Colum
     return out.drop(*[f"_k{i}" for i in range(len(keys))], *[f"_v{i}" for i in range(len(assignments))], _MARK)
 
 
-def lookup_by_document(df: DataFrame, lookup: DataFrame, id_col: str,
-                       widths: Sequence[tuple[int, int]], assignments: Mapping[str, str],
-                       order: Sequence[Column], matched_as: str | None = None) -> DataFrame:
-    """Keyed update on id suffixes: for each ``(doc_type, width)`` in turn, rows of ``lookup``
-    with that ``doc_type`` whose ``doc_number`` equals the last ``width`` characters of the id.
+def lookup_by_document(df: DataFrame, lookup: DataFrame, id_col: str, widths: Sequence[tuple[int, int]], value: Column,
+                       name: str, matched_as: str | None = None) -> DataFrame:
+    """Add ``name``: ``value`` of the ``lookup`` rows whose document an id ends in, null if there are none.
 
-    A later pass replaces an earlier one where it matches. The id's own type digit is not checked.
+    For each ``(doc_type, width)``, rows of that ``doc_type`` match whose ``doc_number`` equals the last ``width``
+    characters of the id; where several types match, the last one in ``widths`` counts. Of several rows for one document the
+    smallest ``value`` counts. The id's own type digit is not checked.
+
+    ``lookup`` is read and shuffled once: its rows are reduced to the few distinct documents and values for each ending of
+    the shortest width, which every match shares.
     """
-    out = df
-    marks = []
-    for i, (doc_type, width) in enumerate(widths):
-        part = lookup.where(F.col("doc_type") == doc_type)
-        mark = f"_pass{i}"
-        out = update_from(out, part, [(F.right(F.col(id_col), F.lit(width)), "doc_number")],
-                          assignments, order, matched_as=mark)
-        marks.append(mark)
-    if matched_as:
-        any_match = F.lit(False)
-        for m in marks:
-            any_match = any_match | F.col(m)
-        out = out.withColumn(matched_as, any_match)
-    return out.drop(*marks)
+    shortest = min(width for _, width in widths)
+    known = lookup.where(F.col("doc_type").isin([t for t, _ in widths])).select(
+        F.right("doc_number", F.lit(shortest)).alias("_ending"), F.struct("doc_type", "doc_number", value.alias("value")).alias("_row"))
+    index = known.where(F.col("_ending").isNotNull()).groupBy("_ending").agg(F.collect_set("_row").alias("_rows"))
+    joined = df.join(index, F.right(F.col(id_col), F.lit(shortest)) == F.col("_ending"), "left")
+
+    def matches(doc_type: int, width: int) -> Column:
+        return F.filter("_rows", lambda r: (r.doc_type == doc_type) & (r.doc_number == F.right(F.col(id_col), F.lit(width))))
+
+    found = F.coalesce(*(F.when(F.size(matches(*w)) > 0, matches(*w)) for w in reversed(widths)))
+    out = joined.withColumn(name, F.array_min(F.transform(found, lambda r: r.value)))
+    return (out.withColumn(matched_as, found.isNotNull()) if matched_as else out).drop("_ending", "_rows")
 
 
 def keys_of(df: DataFrame, key: Column, name: str = "_key") -> DataFrame:
@@ -100,15 +96,8 @@ def flag_matching(df: DataFrame, key: Column, lists: DataFrame, list_key: Column
 
 
 def keep_matching(df: DataFrame, key: Column, other: DataFrame, other_key: Column) -> DataFrame:
-    """``WHERE key IN (SELECT ...)``: a semi-join, which never multiplies rows."""
-    k = keys_of(other, other_key, "_semi_key")
-    return df.join(k, on=key == F.col("_semi_key"), how="left_semi")
-
-
-def delete_matching(df: DataFrame, key: Column, other: DataFrame, other_key: Column) -> DataFrame:
-    """``DELETE WHERE key IN (SELECT ...)``: an anti-join. Null keys match nothing."""
-    k = keys_of(other, other_key, "_anti_key")
-    return df.join(k, on=key == F.col("_anti_key"), how="left_anti")
+    """``WHERE key IN (SELECT ...)``: a semi-join, which never multiplies rows, so ``other`` may repeat its keys."""
+    return df.join(other.select(other_key.alias("_semi_key")), on=key == F.col("_semi_key"), how="left_semi")
 
 
 def split_segments(df: DataFrame, rules: Sequence[tuple[str, Column]], label: str = "label") -> DataFrame:
@@ -129,17 +118,6 @@ def union_tagged(parts: Mapping[str, DataFrame], tag: str = "label") -> DataFram
     return out.select(tag, *[c for c in out.columns if c != tag])
 
 
-def add_null_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """``ALTER TABLE ADD``: typed, all-null columns."""
-    return df.withColumns({name: F.lit(None).cast(t) for name, t in types.items()})
-
-
-def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
-    """Conditional update; a null condition changes nothing."""
-    hit = F.coalesce(condition, F.lit(False))
-    return df.withColumns({name: F.when(hit, value).otherwise(F.col(name)) for name, value in assignments.items()})
-
-
 def search_rows(df: DataFrame, text: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Rows where any column's text contains ``text`` as a literal, ignoring case.
 
@@ -153,13 +131,6 @@ def search_rows(df: DataFrame, text: str, cols: Sequence[str] | None = None) ->
     return df.where(hit)
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column], limit: int | None = None, as_text: bool = False) -> DataFrame:
-    """Sort a result either way; ``as_text`` orders by the text form of each column."""
-    keys = [F.col(c).cast("string") if as_text and isinstance(c, str) else col(c) for c in order]
-    out = df.orderBy(*keys)
-    return out.limit(limit) if limit is not None else out
-
-
 def page(df: DataFrame, order: Sequence[Column], page_no: int, page_size: int, position: str = "position") -> DataFrame:
     """Rows ``(page_no-1)*size+1 .. page_no*size`` of ``df`` in ``order``, with their position.
 
@@ -202,46 +173,3 @@ def column_widths(df: DataFrame, minimum_pad: int = 4, cap: int = 60) -> DataFra
         F.least(F.lit(cap), F.lit(minimum_pad) + F.greatest(F.length("column_name"), F.col("longest")))
         .cast("int").alias("width"),
     )
-
-
-def result_counts(results: Mapping[str, DataFrame], label: str = "label") -> DataFrame:
-    """Rows per result (0 for an empty one) and a ``TOTAL`` row, computed on the executors."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
-             for name, df in results.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    total = out.agg(F.sum("row_count").alias("row_count")).select(F.lit("TOTAL").alias(label), "row_count")
-    return out.unionByName(total)
-
-
-def stage_table(df: DataFrame, name: str, freeze: bool = False) -> DataFrame:
-    """Name an intermediate for later SQL (replacing any earlier one of that name).
-
-    ``freeze`` checkpoints it first, so later queries see the same rows even if its inputs change.
-    Session-scoped views keep concurrent runs apart.
-    """
-    from cardinal.session import freeze as checkpoint
-
-    staged = checkpoint(df) if freeze else df
-    staged.createOrReplaceTempView(name)
-    return staged
-
-
-def drop_stage(spark, name: str) -> None:
-    spark.catalog.dropTempView(name)
-
-
-def constants_row(spark, **values) -> DataFrame:
-    """A one-row table of scalars (run variables), typed by their Python values."""
-    return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
-
-
-def filter_by_scalar(df: DataFrame, column: str, one_row: DataFrame, value_column: str | None = None) -> DataFrame:
-    """Rows whose ``column`` equals the single value of ``one_row``, planned as an uncorrelated
-    scalar subquery (evaluated once, nothing collected here).
-
-    Fails when run if ``one_row`` has more than one row; no row means no match.
-    """
-    value = one_row.select(value_column or one_row.columns[0]).scalar()
-    return df.where(F.col(column) == value)

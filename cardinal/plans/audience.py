@@ -22,7 +22,6 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +29,7 @@ from pyspark.sql import types as T
 from cardinal.functions.columns import add_days, code_in, code_is, is_blank, key_part, next_campaign_id
 from cardinal.operators.relational import flag_matching, lookup_by_document, split_segments
 from cardinal.operators.sinks import align_to, read_or_empty, write_table
+from cardinal.session import materialize
 from cardinal.sources.tables import SCHEMAS
 
 # Segment labels by card use (uses_card 0 / 1).
@@ -104,34 +104,26 @@ def audience_segments(prefs: DataFrame, cards: DataFrame, week: int | None, mont
     return joined.select("week_key", "segment", "customer_id", "recommendation")
 
 
-def consent_lookup(df: DataFrame, consent: DataFrame, id_col: str = "customer_id",
-                   matched_as: str | None = None) -> DataFrame:
-    """Add ``consent_flag``: type-1 documents on the id's last 8 characters, then type-2 documents
-    on the last 9, the second replacing the first where it matches (even with null).
+def consent_lookup(df: DataFrame, consent: DataFrame, id_col: str = "customer_id", matched_as: str | None = None) -> DataFrame:
+    """Add ``consented``: whether the flag of the customer's document says ``y`` (case, trailing spaces ignored).
 
-    Within one lookup any flag other than ``y`` wins over ``y``.
+    Type-1 documents match the id's last 8 characters, type-2 documents the last 9, and these count where both match. Of
+    several flags for one document any other than ``y`` wins.
     """
-    src = consent.select("doc_type", "doc_number", "consent_flag",
-                         F.coalesce(code_is("consent_flag", "y"), F.lit(False)).cast("int").alias("_is_y"))
-    order = [F.col("_is_y").asc(), F.col("consent_flag").asc_nulls_first()]
-    return lookup_by_document(df.withColumn("consent_flag", F.lit(None).cast("string")), src, id_col,
-                              widths=[(1, 8), (2, 9)], assignments={"consent_flag": "consent_flag"},
-                              order=order, matched_as=matched_as)
+    says_yes = F.coalesce(code_is("consent_flag", "y"), F.lit(False))
+    looked = lookup_by_document(df, consent, id_col, [(1, 8), (2, 9)], says_yes, "consented", matched_as)
+    return looked.withColumn("consented", F.coalesce("consented", F.lit(False)))
 
 
 def audience_consent(segments: DataFrame, consent: DataFrame) -> DataFrame:
-    """Keep segmented rows whose final consent flag is ``y`` (case, trailing spaces ignored)."""
-    cols = segments.columns
-    looked = consent_lookup(segments, consent)
-    return looked.where(F.coalesce(code_is("consent_flag", "y"), F.lit(False))).select(*cols)
+    """Keep segmented rows of customers who consent."""
+    return consent_lookup(segments, consent).where("consented").select(*segments.columns)
 
 
 def customer_consent(profile: DataFrame, consent: DataFrame) -> DataFrame:
     """E-mail consent of every profiled customer, looked up as the campaign does."""
     ids = profile.select("customer_id").distinct()
-    looked = consent_lookup(ids, consent, matched_as="matched")
-    return looked.select("customer_id", "matched",
-                         F.coalesce(code_is("consent_flag", "y"), F.lit(False)).alias("consented"))
+    return consent_lookup(ids, consent, matched_as="matched").select("customer_id", "matched", "consented")
 
 
 # ----------------------------------------------------------------------------------------------
@@ -468,8 +460,7 @@ def run_campaign(tables: Mapping[str, DataFrame], p: AudienceParams, ledger: Cam
     The header is frozen by value (its one row is taken before anything is appended), so the id
     cannot move when the ledger grows. A rerun passes the allocated ``campaign_id``: its header is
     not registered again and its tracking partition is replaced, never duplicated. The audience
-    and the lists, each read several times, are kept by the executors; a lost executor recomputes
-    them from the same inputs.
+    and the lists, each read several times, are written to the shared folder.
     """
     spark = ledger.spark
     header = campaign_header(ledger.headers(), p.as_of, campaign_id, p.business, p.name_prefix).first()
@@ -480,7 +471,7 @@ def run_campaign(tables: Mapping[str, DataFrame], p: AudienceParams, ledger: Cam
         return run
     segments = audience_segments(tables["store_preference"], tables["credit_cards"], p.week, p.month,
                                  p.card_status, p.segment_labels)
-    audience = audience_consent(segments, tables["contact_consent"]).persist(StorageLevel.MEMORY_AND_DISK)
+    audience = materialize(audience_consent(segments, tables["contact_consent"]), "audience")
     contactable = audience_contactability(audience, tables["contact_profile"], tables["do_not_contact"],
                                           p.eligible_statuses, p.excluded_card_prefix)
     tracking = campaign_tracking(contactable, tables["contact_profile"], tables["do_not_contact"],
@@ -489,13 +480,11 @@ def run_campaign(tables: Mapping[str, DataFrame], p: AudienceParams, ledger: Cam
     stored = ledger.tracking(header.campaign_id)
     labels = list(p.segment_labels.values())
     segs = [s for s in ("STORE_CARD", "STORE_NO_CARD") if s in labels] or labels
-    lists = campaign_lists(channel_bases(stored, audience), segs, p.email_stores).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    lists = materialize(campaign_lists(channel_bases(stored, audience), segs, p.email_stores), "lists")
     run.tracking, run.lists, run.audience = stored, lists, audience
     if lists_dir is not None:
         from cardinal.operators.export import export_lists
         run.manifest = export_lists(lists, lists_dir, {label: list_columns(label) for label in list_labels(segs, p.email_stores)})
-        audience.unpersist()
     return run
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardinal.plans import audience as A
 from cardinal.plans import run_sheet
 from cardinal.plans.campaign_results import first_purchase
-from cardinal.session import new_run_dir
+from cardinal.session import materialize, new_run_dir
 from cardinal.sources.params import as_int, as_timestamp, check_parameters
 from cardinal.sources.tables import Tables
 
@@ -43,8 +43,8 @@ def _audience(t: Tables, p: A.AudienceParams) -> DataFrame:
     return A.audience_consent(_segments(t, p), t["contact_consent"])
 
 
-def _contactable(t: Tables, p: A.AudienceParams) -> DataFrame:
-    return A.audience_contactability(_audience(t, p), t["contact_profile"], t["do_not_contact"],
+def _contactable(t: Tables, p: A.AudienceParams, audience: DataFrame | None = None) -> DataFrame:
+    return A.audience_contactability(audience or _audience(t, p), t["contact_profile"], t["do_not_contact"],
                                      p.eligible_statuses, p.excluded_card_prefix)
 
 
@@ -52,14 +52,15 @@ def _header(t: Tables, p: A.AudienceParams):
     return A.campaign_header(t["campaign_headers"], p.as_of, None, p.business, p.name_prefix).first()
 
 
-def _tracking(t: Tables, p: A.AudienceParams) -> DataFrame:
+def _tracking(t: Tables, p: A.AudienceParams, audience: DataFrame | None = None) -> DataFrame:
     h = _header(t, p)
-    return A.campaign_tracking(_contactable(t, p), t["contact_profile"], t["do_not_contact"], h.month_key,
+    return A.campaign_tracking(_contactable(t, p, audience), t["contact_profile"], t["do_not_contact"], h.month_key,
                                h.campaign_id, p.undefined_gender)
 
 
 def _bases(t: Tables, p: A.AudienceParams) -> DataFrame:
-    return A.channel_bases(_tracking(t, p), _audience(t, p))
+    audience = materialize(_audience(t, p), "audience")
+    return A.channel_bases(_tracking(t, p, audience), audience)
 
 
 def run_audience_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -200,8 +201,6 @@ def run_weekly_audience_series(spark: SparkSession, root: str, out_dir: str | No
         run = A.run_campaign(t, p, ledger, lists_dir=f"{out}/lists/week_key={week}")
         h = run.header
         rows.append((week, h.month_key, h.campaign_id, h.campaign_name, h.start_day, h.end_day))
-        run.audience.unpersist()
-        run.lists.unpersist()
     for df in kept.values():
         df.unpersist()
     return spark.createDataFrame(rows, "week_key int, month_key int, campaign_id string, campaign_name string, "

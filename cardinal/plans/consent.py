@@ -1,21 +1,24 @@
 """Current consent master: one row per document, kept by merging new consent rows.
 
-Parquet files are immutable, so the master is a series of snapshots (``version=N`` folders under
-one root). A merge unions the current snapshot with the new rows, keeps one row per document
-and writes the next snapshot only if something changed, so merging the same rows again is a
-no-op. The surviving row per document has the latest ``updated_at``; on equal times a flag other
-than ``y`` beats ``y`` (withdrawals win), then the smallest flag text (null first), then the
-smallest source system.
+Documents are dealt into buckets by a hash, and each bucket is a folder of its own. A merge reads the buckets
+that new rows fall into and writes a new version of those that change; all others stay as they are. A small file
+for each merge says which version of each bucket is current, so a merge that stops midway changes nothing and
+merging the same rows again is a no-op.
+
+The surviving row per document has the latest ``updated_at``; on equal times a flag other than ``y`` beats ``y``
+(withdrawals win), then the smallest flag text (null first), then the smallest source system.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardinal.functions.columns import code_is
 from cardinal.operators.relational import first_per_key
-from cardinal.session import list_subdirs, new_run_dir
+from cardinal.session import list_files, materialize, new_run_dir, write_text
 from cardinal.sources.tables import SCHEMAS, Tables
 
 MASTER_COLUMNS = ["doc_type", "doc_number", "consent_flag", "updated_at", "source_system"]
@@ -30,38 +33,55 @@ def latest_consent(rows: DataFrame) -> DataFrame:
 
 
 class ConsentMaster:
-    """Snapshots of the consent master under ``root``."""
+    """The consent master under ``root``.
+
+    ``buckets`` is fixed by the first merge; take enough that one bucket is a file of some hundred megabytes.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
 
     def version(self) -> int:
-        versions = [int(d.split("=", 1)[1]) for d in list_subdirs(self.spark, self.root) if d.startswith("version=")]
-        return max(versions, default=0)
+        """How many merges have changed the master."""
+        return max((int(name.split(".")[0]) for name in list_files(self.spark, f"{self.root}/merges") if name.endswith(".json")), default=0)
+
+    def _current(self) -> dict[int, int]:
+        """The current version of each bucket that has rows."""
+        version = self.version()
+        if not version:
+            return {}
+        merge = self.spark.read.schema("buckets int, versions map<string,int>").json(f"{self.root}/merges/{version:08d}.json").first()
+        self.buckets = merge.buckets
+        return {int(bucket): version for bucket, version in merge.versions.items()}
+
+    def _read(self, versions: dict[int, int]) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], SCHEMAS["contact_consent"]).select(*MASTER_COLUMNS)
+        folders = [f"{self.root}/version={version}/bucket={bucket}" for bucket, version in versions.items()]
+        return self.spark.read.schema(SCHEMAS["contact_consent"]).parquet(*folders).select(*MASTER_COLUMNS)
 
     def current(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], SCHEMAS["contact_consent"]).select(*MASTER_COLUMNS)
-        return self.spark.read.schema(SCHEMAS["contact_consent"]).parquet(f"{self.root}/version={v}").select(
-            *MASTER_COLUMNS)
+        return self._read(self._current())
 
-    def merge(self, updates: DataFrame) -> bool:
-        """Merge ``updates`` into the master; returns True if a new snapshot was written.
+    def merge(self, updates: DataFrame) -> int:
+        """Merge ``updates`` into the master; returns the number of buckets that changed.
 
-        The merged master has one row per document and covers every document of the current one,
-        so it equals the current master exactly when none of its rows is new.
+        Of two merges at the same time the later one fails and can be run again.
         """
-        current = self.current()
-        merged = latest_consent(current.unionByName(updates.select(*MASTER_COLUMNS))).persist()
-        try:
-            changed = merged.exceptAll(current).limit(1).count() > 0
-            if changed:
-                merged.write.mode("error").parquet(f"{self.root}/version={self.version() + 1}")
-            return changed
-        finally:
-            merged.unpersist()
+        versions, version = self._current(), self.version() + 1
+        bucket = F.pmod(F.xxhash64("doc_type", "doc_number"), F.lit(self.buckets)).cast("int").alias("bucket")
+        touched = {r.bucket for r in updates.select(bucket).distinct().collect()}
+        current = self._read({b: v for b, v in versions.items() if b in touched})
+        merged = materialize(latest_consent(current.unionByName(updates.select(*MASTER_COLUMNS))).select("*", bucket), "consent")
+        # The merged rows cover every document of the current ones, so only rows that are new can differ.
+        changed = [r.bucket for r in merged.exceptAll(current.select("*", bucket)).select("bucket").distinct().collect()]
+        if changed:
+            merged.where(F.col("bucket").isin(changed)).hint("rebalance", "bucket") \
+                .write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/version={version}")
+            versions = {**versions, **dict.fromkeys(changed, version)}
+            write_text(self.spark, f"{self.root}/merges/{version:08d}.json",
+                       json.dumps({"buckets": self.buckets, "versions": versions}))
+        return len(changed)
 
 
 def run_consent_master_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

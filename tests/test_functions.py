@@ -69,13 +69,6 @@ def test_update_from_overwrites_with_null_and_keeps_unmatched(spark):
     assert sorted(map(tuple, out.collect()), key=str) == [("k1", None), ("k1", None), ("k2", "y")]
 
 
-def test_delete_matching_null_keys_match_nothing(spark):
-    df = spark.createDataFrame([("a",), (None,), ("b",)], "k string")
-    lists = spark.createDataFrame([(None,), ("a",)], "k string")
-    assert sorted(map(tuple, R.delete_matching(df, F.col("k"), lists, F.col("k")).collect()), key=str) == \
-        [("b",), (None,)]
-
-
 def test_split_segments_keeps_duplicates_and_multi_hits(spark):
     df = spark.createDataFrame([(1,), (1,), (5,)], "n int")
     out = R.split_segments(df, [("small", F.col("n") < 3), ("odd", F.col("n") % 2 == 1)])
@@ -83,34 +76,16 @@ def test_split_segments_keeps_duplicates_and_multi_hits(spark):
                                                              (5, "odd")]
 
 
-def test_scalar_helpers(spark):
-    one_row = R.constants_row(spark, campaign_id="CM2503001", month_key=202503)
-    df = spark.createDataFrame([("CM2503001",), ("CM2503002",)], "campaign_id string")
-    assert R.filter_by_scalar(df, "campaign_id", one_row).count() == 1
-    two = spark.createDataFrame([("a",), ("b",)], "x string")
-    with pytest.raises(Exception):
-        R.filter_by_scalar(df, "campaign_id", two).count()
-    none = spark.createDataFrame([], "x string")
-    assert R.filter_by_scalar(df, "campaign_id", none).count() == 0
-
-
-def test_stage_table(spark):
-    R.stage_table(spark.createDataFrame([(1,)], "n int"), "staged_numbers", freeze=True)
-    assert spark.sql("SELECT sum(n) AS s FROM staged_numbers").first().s == 1
-    R.drop_stage(spark, "staged_numbers")
-
-
 keys = st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"])), max_size=30)
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(left=keys, right=keys)
-def test_semi_and_anti_partition_input(spark, left, right):
+def test_semi_join_keeps_each_matching_row_once(spark, left, right):
     df = spark.createDataFrame([(k, i) for i, k in enumerate(left)], "k string, i int")
     other = spark.createDataFrame([(k,) for k in right], "k string")
-    kept = {r.i for r in R.keep_matching(df, F.col("k"), other, F.col("k")).collect()}
-    gone = {r.i for r in R.delete_matching(df, F.col("k"), other, F.col("k")).collect()}
-    assert kept | gone == set(range(len(left))) and not kept & gone
+    kept = [r.i for r in R.keep_matching(df, F.col("k"), other, F.col("k")).collect()]
+    assert sorted(kept) == [i for i, k in enumerate(left) if k is not None and k in right]
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -122,13 +97,7 @@ def test_update_from_keeps_row_count(spark, left, right):
     assert out.count() == len(left)
 
 
-def test_date_keys(spark):
-    rows = [(dt.datetime(2025, 3, 3, 10, 4, 5),)]
-    schema = "t timestamp_ntz"
-    assert one(spark, C.date_key("t", "day"), schema, rows) == [20250303]
-    assert one(spark, C.date_key("t", "month"), schema, rows) == [202503]
-    assert one(spark, C.date_key("t", "iso"), schema, rows) == ["2025-03-03"]
-    assert one(spark, C.date_key("t", "stamp"), schema, rows) == ["20250303_100405"]
+def test_month_keys(spark):
     assert one(spark, C.month_of_day(F.lit(20250331))) == [202503]
     assert one(spark, C.months_index(F.lit(202503)) - C.months_index(F.lit(202412))) == [3]
 
@@ -146,10 +115,10 @@ def test_param_values_bind_as_data():
 
 def test_export_name_precedence(spark):
     rows = [("over ride", "{label}_x", "L"), (None, "{label}:{WEEK}", "L"), (None, None, "L 2")]
-    default = C.default_export_name("Campaign results", F.col("l"), "20250303_100405")
+    default = F.lit("Campaign results")
     got = one(spark, C.export_name("o", "t", {"label": F.col("l"), "WEEK": "2025-03-03"}, default),
               "o string, t string, l string", rows)
-    assert got == ["over ride", "L_2025-03-03", "Campaign_results_L_2_20250303_100405"]
+    assert got == ["over ride", "L_2025-03-03", "Campaign results"]
 
 
 def test_recommended_settings():
@@ -161,15 +130,11 @@ def test_recommended_settings():
     assert RECOMMENDED_CONF["spark.sql.sources.partitionOverwriteMode"] == "dynamic"
 
 
-def test_result_counts_include_empty_results(spark):
-    a = spark.createDataFrame([(1,), (2,)], "n int")
-    empty = spark.createDataFrame([], "n int")
-    got = {r.label: r.row_count for r in R.result_counts({"A": a, "EMPTY": empty}).collect()}
-    assert got == {"A": 2, "EMPTY": 0, "TOTAL": 2}
-
-
-def test_sort_rows_typed_or_as_text(spark):
-    df = spark.createDataFrame([(10,), (9,), (100,)], "n int")
-    assert [r.n for r in R.sort_rows(df, ["n"]).collect()] == [9, 10, 100]
-    assert [r.n for r in R.sort_rows(df, ["n"], as_text=True).collect()] == [10, 100, 9]
-    assert [r.n for r in R.sort_rows(df, [F.col("n").desc()], limit=2).collect()] == [100, 10]
+def test_lookup_by_document(spark):
+    # Made-up ids and documents: matches of either type, both, a short id, a number without zeros, a null.
+    ids = spark.createDataFrame([("1012345678",), ("2912345678",), ("1000000007",), ("5678",), (None,)], "id string")
+    documents = spark.createDataFrame([(1, "12345678", 5), (1, "12345678", 3), (2, "912345678", None), (2, "912345678", 9), (3, "12345678", 0),
+                                       (1, "7", 1), (2, "5678", 4), (1, None, 1), (2, "812345678", 0)], "doc_type int, doc_number string, v int")
+    got = R.lookup_by_document(ids, documents, "id", [(1, 8), (2, 9)], F.coalesce("v", F.lit(7)), "least", "matched").collect()
+    assert {tuple(r) for r in got} == {("1012345678", 3, True), ("2912345678", 7, True), ("1000000007", None, False), ("5678", 4, True),
+                                       (None, None, False)}
