@@ -204,6 +204,59 @@ def test_main_text_of_a_host_with_two_templates(spark):
     assert {r.page_id: r.text for r in main_text.main_text(pages).collect()} == {i: prose(i, 80) for i in range(1, 31)}
 
 
+@pytest.mark.parametrize("classes", ["post category-social", "post tag-search", "hentry comment-open", "type-post ad-free", ""])
+def test_articles_keep_their_text_whatever_their_categories(classes):
+    """The page is made up."""
+    text, reply = prose(1, 60), prose(2, 300)
+    page = (f"<html><body class='has-sidebar'><nav>Menu</nav><div class='layout sidebar-left'><div class=ad>{prose(3, 9)}</div><article class='{classes}'>"
+            f"<h1>Title</h1><p>{text}</p><p>More <span class='advert-box'>buy <span>this</span></span>to read</p><p>The end</p></article>"
+            f"<div class='sidebar'>{prose(4, 9)}</div><ol class='comment-list'><li><article class='comment-body'><p>{reply}</p></article></ol></div></body></html>")
+    assert main_text.extract(page, []) == f"Title\n{text}\nMore to read\nThe end"
+    assert main_text.extract(page, [main_text.best_path(page)]) == f"Title\n{text}\nMore to read\nThe end"
+
+
+def test_main_text_of_random_pages():
+    """Made-up trees of elements against a walk over the same tree: dropped elements go with all they hold."""
+    rng = random.Random(8)
+
+    def grow(depth):
+        if not depth or rng.random() < 0.3:
+            return prose(rng.random(), rng.randrange(1, 30))
+        kind = rng.choice(["div", "div", "section", "p", "nav", "form", "div class=advert", "div id='reader-comments'", "div class='row 7'"])
+        return kind, [grow(depth - 1) for _ in range(rng.randrange(1, 5) if kind != "p" else 1)] if kind != "p" else [prose(rng.random(), 9)]
+
+    def markup(node):
+        return f"<b>{node}</b>" if isinstance(node, str) else f"<{node[0]}>{''.join(map(markup, node[1]))}</{node[0].split()[0]}>"
+
+    def walk(node, lines):
+        """Texts side by side are one block; an element ends it."""
+        if isinstance(node, str):
+            lines[-1] += node
+        elif node[0] in ("div", "section", "p", "div class='row 7'"):
+            lines.append("")
+            for child in node[1]:
+                walk(child, lines)
+            lines.append("")
+        else:
+            lines.append("")
+        return lines
+
+    for _ in range(200):
+        tree = ("article", [(("div"), [grow(4) for _ in range(4)]), ("p", [prose(5, 400)])])
+        lines = [line for child in tree[1] for line in walk(child, [""]) if line]
+        assert main_text.extract(f"<html><body>{markup(tree)}</body></html>", []) == "\n".join(lines)
+
+
+def test_deeply_nested_pages_take_little_memory_and_time():
+    import tracemalloc
+
+    page = "<div class=x>word " * 50_000 + "</b></section></div>" * 50_000
+    tracemalloc.start()
+    main_text.extract(page, [])
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+
+
 def test_licence_phrases(spark, no_docs):
     rows = [(1, "Under the MIT license; cc-by-nc. under the mit license"), (2, None), (3, "mit license the under"), (4, "..."),
             (5, "This work is licensed under the GNU General Public License, version 3."), (None, "CC BY NC")]
