@@ -33,16 +33,23 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], shares: Mapping[str,
     allowed epochs permit.
     """
     def dealt(total, limit: bool) -> DataFrame:
+        def family_of(depth: int):
+            return Window.partitionBy(*levels[:depth]) if depth else Window.partitionBy(F.lit(0))
+
+        # From the leaves up: what each node can use, which is nothing below a weight of 0.
+        most = F.col("tokens") * epochs if limit else F.lit(float("inf"))
+        tree, below = {}, leaves.withColumn("room", F.when(F.col("tokens") > 0, most.cast("double")).otherwise(0.0))
+        for depth in reversed(range(len(levels))):
+            targets = F.create_map(*(F.lit(x) for pair in shares.get(levels[depth], {"": 0.0}).items() for x in pair))
+            own = F.col("tokens") / F.greatest(F.sum("tokens").over(family_of(depth)), F.lit(1))
+            below = tree[depth] = below.groupBy(*levels[:depth + 1]).agg(
+                F.sum("tokens").cast("double").alias("tokens"), F.sum("room").alias("room")) \
+                .withColumn("weight", F.coalesce(targets[F.col(levels[depth])], own)) \
+                .withColumn("room", F.when(F.col("weight") > 0, F.col("room")).otherwise(0.0))
+
         nodes = None
         for depth, level in enumerate(levels):
-            path, above = list(levels[:depth + 1]), list(levels[:depth])
-            targets = F.create_map(*(F.lit(x) for pair in shares.get(level, {"": 0.0}).items() for x in pair))
-            family = Window.partitionBy(*above) if above else Window.partitionBy(F.lit(0))
-            own = F.col("tokens") / F.greatest(F.sum("tokens").over(family), F.lit(1))
-            children = leaves.groupBy(*path).agg(F.sum("tokens").cast("double").alias("tokens")) \
-                .withColumn("weight", F.coalesce(targets[F.col(level)], own)) \
-                .withColumn("room", F.when(F.col("weight") > 0, F.col("tokens") * epochs if limit
-                                           else F.lit(float("inf"))).otherwise(0.0))
+            above, family, children = list(levels[:depth]), family_of(depth), tree[depth]
             if nodes is None:
                 children = children.withColumn("given", F.lit(float(total)))
             else:

@@ -1,8 +1,8 @@
 """Conversations rebuilt from messages that quote each other.
 
 A reply repeats parts of what it answers behind ``>`` marks, one mark for each level of quoting. The
-sentences of every quoted level are normalised, hashed and joined to the messages of the same list
-that first wrote them. The level quoted directly names the parent; where that message is missing, the
+sentences of every quoted level are normalised, hashed and matched with the messages of the same list
+that wrote them before. The level quoted directly names the parent; where that message is missing, the
 next level names the nearest one that is known. Replies then form trees, and each tree becomes a chat
 whose turns come after what they answer, without the quotes.
 """
@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cardinal.operators.numbering import running_total
+from cardinal.operators.numbering import running, running_total
 from cardinal.session import materialize, new_run_dir
 
 QUOTED = r"(?m)^[ \t]*>.*$"
-#: A line such as "On Monday, Ana wrote:" right above a quote.
-INTRODUCTION = r"(?m)^[^\n>]{0,200}:[ \t]*\n(?=[ \t]*>)"
+#: A line such as "On Monday, Ana wrote:" right above a quote, in English, German, French or Spanish.
+INTRODUCTION = r"(?mi)^[^\n>]*\b(?:wrote|writes|schrieb|schreibt|écrit|escribió|escribe)\b[^\n>]*:[ \t]*\n(?=[ \t]*>)"
 TURN = "<|im_start|>{role}\n{text}<|im_end|>\n"
 
 
@@ -72,8 +72,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     Returns ``conversation`` (the first message's id), ``position`` (from 0, without gaps),
     ``message_id, parent_id, depth, role, text`` (without quotes) and ``chat`` (the turn as chat markup).
 
-    A message's parent is the earlier message of its list that first wrote most of what it quotes. One
-    that quotes nothing known begins a conversation. ``sent`` is any number that grows with time.
+    Each quoted sentence is credited to the last message of the list that wrote it before; the more messages had done
+    so, the less it counts. A message's parent is the one with most credit. One that quotes nothing known begins
+    a conversation. ``sent`` is any number that grows with time.
     Messages that repeat an id count once; those without an id are left out, since nothing can refer to
     them; a null text is empty, a null role is ``user``, null lists are one list and null times come
     first. Other columns are ignored, and an empty table gives no rows.
@@ -88,16 +89,18 @@ def link_quotations(messages: DataFrame) -> DataFrame:
                          .select("message_id", "sent", "list_id", "role", own.alias("text"), _quoted_lines(text).alias("lines")),
                          "threads")
 
-    written = parsed.select("list_id", F.struct("sent", "message_id").alias("source"),
-                            F.inline(_sentences(F.col("text")))) \
-        .groupBy("list_id", "sentence").agg(F.min("source").alias("source"))
-    quoted = parsed.select("message_id", "list_id", "sent", F.inline(_by_level(F.col("lines")))) \
-        .select("message_id", "list_id", "sent", "level", F.inline(_sentences(F.col("text"))))
-    found = quoted.join(written, ["list_id", "sentence"]).where(
-        F.col("source") < F.struct("sent", "message_id")).groupBy("message_id", "level", "source").agg(
-        F.sum("chars").alias("chars"))
+    who = ("list_id", "sent", "message_id")
+    written = parsed.select(*who, F.inline(_sentences(F.col("text")))).distinct()
+    quoted = parsed.select(*who, F.inline(_by_level(F.col("lines")))).select(*who, "level", F.inline(_sentences(F.col("text"))))
+    # The last one who wrote a sentence before it was quoted, and how many had done so.
+    uses = quoted.unionByName(written.withColumn("level", F.lit(None).cast("int"))) \
+        .withColumn("own", F.col("level").isNull())
+    credited = running(uses, ["list_id", "sentence"], ["sent", "message_id", "own"], {
+        "source": (F.max, F.when(F.col("own"), F.struct("sent", "message_id"))), "writers": (F.sum, F.col("own").cast("long"))})
+    found = credited.where(~F.col("own") & F.col("source").isNotNull()).groupBy("message_id", "level", "source").agg(
+        F.sum(F.col("chars") / F.col("writers")).alias("weight"))
     parents = found.groupBy("message_id").agg(
-        F.max_by("source", F.struct(-F.col("level"), "chars", "source"))["message_id"].alias("parent_id"))
+        F.max_by("source", F.struct(-F.col("level"), "weight", "source"))["message_id"].alias("parent_id"))
 
     linked = materialize(parsed.select("message_id").join(parents, "message_id", "left"), "threads")
     placed = _roots(linked).join(linked, "message_id").join(parsed.select("message_id", "sent"), "message_id")

@@ -335,6 +335,69 @@ def test_quotes_link_replies(spark):
     assert quoted_threads.link_quotations(messages.limit(0)).count() == 0
 
 
+def test_common_sentences_do_not_move_replies(spark):
+    """Made-up messages: two conversations of one list in which the same polite sentence occurs."""
+    rows = [("a", "l", 1, "user", "Can you bake bread? Yes, thank you."), ("b", "l", 2, "user", "Is the shop open today?"),
+            ("c", "l", 3, "assistant", "On Monday, B wrote:\n> Is the shop open today?\nIt is open. Yes, thank you."),
+            ("d", "l", 4, "user", "C wrote:\n> Yes, thank you.\nMy own three points are these:\n> It is open.\none, two, three"),
+            ("e", "l", 5, "user", "> Can you bake bread? Yes, thank you.\nI can. Yes, thank you.")]
+    messages = spark.createDataFrame(rows, "message_id string, list_id string, sent long, role string, text string")
+    got = {r.message_id: (r.parent_id, r.text) for r in quoted_threads.link_quotations(messages).collect()}
+    assert got["c"] == ("b", "It is open. Yes, thank you.") and got["e"][0] == "a"
+    assert got["d"] == ("c", "My own three points are these:\none, two, three")
+
+
+def test_quotes_equal_a_step_by_step_search(spark):
+    """Made-up lists of messages that quote earlier ones, against a search message by message."""
+    rng, rows, want, texts, authors = random.Random(12), [], {}, {}, collections.defaultdict(list)
+    for i in range(300):
+        own = [rng.choice(["yes thank you", "see below", f"sentence {i} {k}", f"point {rng.randrange(40)}"]) for k in range(rng.randrange(1, 4))]
+        quoted = rng.choice(list(texts.values())) if texts and rng.random() < 0.7 else []
+        credit = collections.Counter()
+        for sentence in quoted:
+            if authors[sentence]:
+                credit[authors[sentence][-1]] += len(sentence) / len(authors[sentence])
+        want[f"{i:03d}"] = f"{max(credit, key=lambda a: (round(credit[a], 9), a)):03d}" if credit else None
+        for sentence in dict.fromkeys(own):
+            authors[sentence].append(i)
+        texts[i] = own
+        rows.append((f"{i:03d}", "l", i, "user", "\n".join(f"> {s}." for s in quoted) + "\n" + " ".join(f"{s}." for s in own)))
+    messages = spark.createDataFrame(rows, "message_id string, list_id string, sent long, role string, text string").repartition(5)
+    assert {r.message_id: r.parent_id for r in quoted_threads.link_quotations(messages).collect()} == want
+
+
+def test_budgets_equal_a_step_by_step_deal(spark):
+    """Made-up trees of shares: rounds of dealing by weight until the budget is gone or nobody has room."""
+    def room(node):
+        return sum(room(n) for w, n in node.values() if w > 0) if isinstance(node, dict) else 2.0 * node
+
+    def deal(node, budget, path, out):
+        if not isinstance(node, dict):
+            out[path] = budget
+            return
+        given = dict.fromkeys(node, 0.0)
+        for _ in range(50):
+            hungry = {k: w for k, (w, n) in node.items() if w > 0 and given[k] < room(n) - 1e-9}
+            left = budget - sum(given.values())
+            if not hungry or left < 1e-9:
+                break
+            for k, w in hungry.items():
+                given[k] = min(room(node[k][1]), given[k] + left * w / sum(hungry.values()))
+        for k, (_, below) in node.items():
+            deal(below, given[k], (*path, k), out)
+
+    rng = random.Random(6)
+    for _ in range(6):
+        weights = {level: {f"{level}{k}": rng.choice([0.0, 0.1, 0.3, 0.6]) for k in range(3)} for level in "ab"}
+        weights["a"]["a0"] = 0.4
+        tree = {a: (w, {b: (v, rng.choice([0, 50, 1000, 9000])) for b, v in weights["b"].items()}) for a, w in weights["a"].items()}
+        leaves = spark.createDataFrame([(a, b, n) for a, (_, below) in tree.items() for b, (_, n) in below.items()], "a string, b string, tokens long")
+        want = {}
+        deal(tree, 3000.0, (), want)
+        got = {(r.a, r.b): r.budget for r in mixing.leaf_budgets(leaves, ("a", "b"), weights, 3000.0, 2).collect()}
+        assert got == pytest.approx(want, abs=1e-3)
+
+
 def test_mix_meets_shares_and_passes_shortages_to_siblings(spark):
     rows = [(i, 10, "web", "en" if i % 2 else "de", "s") for i in range(400)] + [(1000 + i, 10, "books", "en", "s") for i in range(10)]
     docs = spark.createDataFrame([*rows, (None, None, None, None, None)], "doc_id long, tokens long, domain string, lang string, source string")
