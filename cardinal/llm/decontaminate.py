@@ -1,16 +1,18 @@
 """Benchmark passages inside documents, exact or with a few edits.
 
 By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least
-``m + 1 - q - k * q`` of its q-grams with the text, all on k + 1 neighbouring diagonals (text position
+``m + 1 - q - k * q`` of its q-grams with the text (fewer if it repeats some), all on k + 1 neighbouring diagonals (text position
 minus passage position). Shared q-grams are counted in overlapping bands of twice that width, so one
 band holds the whole occurrence; only bands that reach the bound are aligned, within the band.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +24,7 @@ from cardinal.sources.tables import read_table
 
 Q = 8
 EDITS = 0.08  # of the passage's characters
-SHORTEST = 30  # characters; anything shorter occurs by chance
+SHORT = 30  # characters; shorter passages count only as they stand, between word boundaries
 BLOCK_CHARS = 2_000_000  # of benchmark text that is searched for in one pass over the documents
 _STEPS = np.random.Generator(np.random.PCG64(3)).integers(1, 2**63, Q, dtype=np.uint64) | np.uint64(1)
 
@@ -35,6 +37,10 @@ def normalised(text: str) -> np.ndarray:
     return points
 
 
+def _text(points: np.ndarray) -> str:
+    return points.tobytes().decode("utf-32-le", "replace")
+
+
 def _grams(points: np.ndarray) -> np.ndarray:
     size = len(points) - Q + 1
     if size <= 0:
@@ -71,15 +77,22 @@ class Passages:
     """A block of benchmark passages with an index of their q-grams."""
 
     def __init__(self, items: Sequence[tuple[int, str]]):
-        kept = [(item, points) for item, points in ((i, normalised(t)) for i, t in items) if len(points) >= SHORTEST]
+        read = [(i, normalised(t)) for i, t in items]
+        self.short = ahocorasick.Automaton()
+        for text, same in itertools.groupby(sorted((_text(p).strip(), i) for i, p in read if len(p) < SHORT), lambda row: row[0]):
+            if any(map(str.isalnum, text)):
+                self.short.add_word(text, (len(text), [i for _, i in same]))
+        self.short.make_automaton()
+        kept = [(i, points) for i, points in read if len(points) >= SHORT]
         self.items, self.points = [i for i, _ in kept], [p for _, p in kept]
         lengths = np.array([len(p) for p in self.points], np.int64)
         self.edits = (lengths * EDITS).astype(np.int64)
-        self.least = np.maximum(lengths + 1 - Q - self.edits * Q, 1)
-        grams = [_grams(p) for p in self.points]
-        owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.empty(0, np.int64)
-        every = np.concatenate(grams) if grams else np.empty(0, np.uint64)
+        # A q-gram that a passage repeats counts once, at its first place, or repetitive texts would match it everywhere.
+        distinct = [np.unique(_grams(p), return_index=True) for p in self.points]
+        sizes = np.array([len(grams) for grams, _ in distinct], np.int64)
+        self.least = np.maximum(sizes - self.edits * Q, 1)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        every, place = map(np.concatenate, zip(*distinct)) if distinct else (np.empty(0, np.uint64), np.empty(0, np.int64))
         order = np.argsort(every, kind="stable")
         self.owner, self.place = owner[order], place[order]
         self.grams, self.first, self.uses = np.unique(every[order], return_index=True, return_counts=True)
@@ -88,7 +101,16 @@ class Passages:
         self.maybe[self.grams >> self.shift] = True
 
     def search(self, points: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Passages in one or more texts in a row: item, start, end and edits."""
+        """Passages in a text: item id, start, end and edits."""
+        if len(self.short):
+            text = _text(points)
+            for last, (length, items) in self.short.iter(text):
+                start, end = last + 1 - length, last + 1
+                if not (text[start - 1:start].isalnum() and text[start].isalnum()) and not (text[last].isalnum() and text[end:end + 1].isalnum()):
+                    yield from ((item, start, end, 0) for item in items)
+        yield from ((self.items[item], *place) for item, *place in self._long(points))
+
+    def _long(self, points: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         grams = _grams(points)
         at = np.flatnonzero(self.maybe[grams >> self.shift])
         entry = np.minimum(np.searchsorted(self.grams, grams[at]), max(len(self.grams) - 1, 0))
@@ -137,7 +159,7 @@ def _found(batches: Iterator[pa.RecordBatch], items: Sequence[tuple[int, str]])
                     rows[i, item] = (start, end, edits)
         where = pa.array([i for i, _ in rows], pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(where), pa.array([passages.items[k] for _, k in rows], pa.int64()),
+            [batch.column("doc_id").take(where), pa.array([item for _, item in rows], pa.int64()),
              *(pa.array([r[c] for r in rows.values()], pa.int64()) for c in range(3))],
             ["doc_id", "item_id", "start", "end", "edits"])
 
@@ -147,8 +169,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row for each document and passage, with the place of its best occurrence in characters: at most
     8 % of the passage's characters may be changed, lost or added; A-Z and a-z count as equal, and so do
-    all white-space characters. Passages under 30 characters are not looked for. Null texts hold
-    nothing, repeated rows are searched alike, other columns are ignored, and either table may be empty.
+    all white-space characters. Passages under 30 characters must stand there unchanged, between word boundaries;
+    those without a letter or digit are not looked for. Null texts hold nothing, repeated rows are searched alike, other columns are ignored, and either table may be empty.
 
     The benchmark is read in blocks of bounded size, each searched for in one pass over all documents,
     without any shuffle of the documents.

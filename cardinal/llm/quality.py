@@ -10,6 +10,7 @@ are rejected. Fixed limits for each kind of script hold besides, however few doc
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,8 @@ WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED = 20  # percent of the words
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
-BYTE_PIECES = (3, 259)  # ids of the byte-fallback pieces
 LEAST_TOKENS = 100  # shorter texts vary too much for a language's range to rest on them
-LEAST_PEERS = 50  # documents that a language's range must rest on
+PEERS = 50  # documents from which a language's own range counts for more than the limits of its script
 STEADY_TOKENS = 300  # shorter texts may lie further outside, by the root of how much shorter they are
 SPREADS = 2.0  # how far below its language a text must be in two measures
 USUAL_TOKENS = 600  # texts that spreads are measured for; shorter ones vary more
@@ -80,12 +80,19 @@ def _counts(texts: Texts) -> list[np.ndarray]:
     return [n_words, texts.per_text(starts_char & texts.inside), texts.per_text(_SYMBOL[texts.data]), lines, repeated]
 
 
+@lru_cache(maxsize=1)
+def _fallback_pieces(vocabulary: str) -> np.ndarray:
+    """Which ids of a vocabulary stand for single bytes of characters that it does not have."""
+    model, size = encoder(vocabulary).model, encoder(vocabulary).size
+    return np.array(model.is_byte(list(range(size)))) if hasattr(model, "is_byte") else np.zeros(size, bool)
+
+
 def _measures(texts: Texts, word_chars: np.ndarray, vocabulary: str) -> list[np.ndarray]:
     ids, bounds = encoder(vocabulary).encode(texts)
     tokens = np.diff(bounds)
     some = np.maximum(tokens, 1)
     owner = np.repeat(np.arange(texts.count), tokens)
-    fallback = np.bincount(owner, (ids >= BYTE_PIECES[0]) & (ids < BYTE_PIECES[1]), texts.count)
+    fallback = np.bincount(owner, _fallback_pieces(vocabulary)[ids], texts.count)
     kinds, uses = np.unique(owner.astype(np.int64) << 32 | ids, return_counts=True)
     spread = np.bincount(kinds >> 32, uses * np.log2(uses), texts.count)
     entropy = np.log2(some) - spread / some
@@ -117,8 +124,8 @@ def _ranges(measured: DataFrame) -> DataFrame:
         F.sum("peers").alias("peers"), F.percentile_approx(F.col("byte_share")[2], 0.5, 1000).alias("usual_bytes"),
         *(F.percentile_approx(F.col(m)[1], quartiles, 1000).alias(f"{m}_medians") for m in names[:2]),
         *(F.percentile_approx(F.col(m)[2] - F.col(m)[0], 0.5, 1000).alias(f"{m}_inside") for m in names[:2]))
-    return ranges.where(F.col("peers") >= LEAST_PEERS).select(
-        "lang", "usual_bytes", *(F.col(f"{m}_medians")[1].alias(f"usual_{m}") for m in names[:2]),
+    return ranges.select(
+        "lang", "peers", "usual_bytes", *(F.col(f"{m}_medians")[1].alias(f"usual_{m}") for m in names[:2]),
         *(F.greatest(F.col(f"{m}_inside") / 1.35, (F.col(f"{m}_medians")[2] - F.col(f"{m}_medians")[0]) / 1.35,
                      F.lit(LEAST_SPREAD[m])).alias(f"{m}_spread") for m in names[:2]))
 
@@ -132,9 +139,9 @@ def quality_rules(docs: DataFrame, vocabulary: str) -> DataFrame:
     A text is far outside if its characters per token lie a quarter below the middle of its language (a
     null language is one of its own) or of its script; if its variety, the token entropy freed from the
     text's length, is far from the middle on either side; if both lie a little below; or if most of it
-    falls back to single bytes unlike its language. Short texts have wider limits. Languages with under
-    50 texts of 100 tokens are judged by the limits of the script alone. With a ``source`` column, no
-    single source among several sets what is usual.
+    falls back to single bytes unlike its language. Short texts have wider limits. The fewer texts of 100 tokens a
+    language has, the more the limits of its script count instead of its own: half with 50 texts, wholly with
+    none. With a ``source`` column, no single source among several sets what is usual.
 
     A null or empty text has no words and fails. Repeated rows are judged alike; other columns are
     ignored; an empty table gives no rows.
@@ -154,17 +161,23 @@ def quality_rules(docs: DataFrame, vocabulary: str) -> DataFrame:
     wider = F.greatest(F.lit(1.0), F.pow(USUAL_TOKENS / tokens, F.lit(0.75)))
     chars, variety = F.col("chars_per_token"), F.col("variety")
     script = F.when(F.col("n_plain") >= PLAIN * F.col("word_chars"), SCRIPT_CHARS[0]).otherwise(SCRIPT_CHARS[1])
-    lowest = F.coalesce(F.col("usual_variety") - VARIETY[0] * room, ANY_VARIETY[0] - VARIETY[0] * (room - 1))
-    highest = F.coalesce(F.col("usual_variety") + VARIETY[1] * room, ANY_VARIETY[1] + VARIETY[1] * (room - 1))
+    known = F.coalesce(F.col("peers") / (F.col("peers") + PEERS), F.lit(0.0))
+
+    def blended(usual, fixed):
+        return fixed + known * F.coalesce(usual - fixed, F.lit(0.0))
+
+    middle = blended(F.greatest("usual_chars_per_token", script), script)
+    lowest = blended(F.col("usual_variety") - VARIETY[0] * room, ANY_VARIETY[0] - VARIETY[0] * (room - 1))
+    highest = blended(F.col("usual_variety") + VARIETY[1] * room, ANY_VARIETY[1] + VARIETY[1] * (room - 1))
 
     def low(measure: str):
-        return F.col(measure) < F.col(f"usual_{measure}") - SPREADS * wider * F.col(f"{measure}_spread")
+        """Below the language's range, which is the wider the less is known of it."""
+        return known * (F.col(f"usual_{measure}") - F.col(measure)) > SPREADS * wider * F.col(f"{measure}_spread")
 
-    odd = (chars < F.greatest("usual_chars_per_token", script) * (1 - LOW_CHARS * room)) | (chars > MOST_CHARS) | \
-        (variety < lowest) | (variety > highest) | \
+    odd = (chars < middle * (1 - LOW_CHARS * room)) | (chars > MOST_CHARS) | (variety < lowest) | (variety > highest) | \
         F.coalesce(low("chars_per_token") & low("variety"), F.lit(False)) | \
-        F.coalesce(F.col("byte_share") > F.col("usual_bytes") + MOST_BYTES, F.lit(False))
-    return measured.join(F.broadcast(_ranges(measured.where(~failed))), "lang", "left").select(
+        F.coalesce(known * (F.col("byte_share") - F.col("usual_bytes")) > MOST_BYTES, F.lit(False))
+    return measured.join(materialize(_ranges(measured.where(~failed)), "quality"), "lang", "left").select(
         "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & ~odd).alias("kept"), "n_tokens", *MEASURES)
 
 

@@ -335,6 +335,58 @@ def test_quotes_link_replies(spark):
     assert quoted_threads.link_quotations(messages.limit(0)).count() == 0
 
 
+def test_leaks_equal_a_full_alignment():
+    """Made-up texts and passages: all that a full table of edit distances finds is found, and nothing else."""
+    def least_edits(passage, text):
+        row = np.zeros(len(text) + 1, int)
+        for i, c in enumerate(passage, 1):
+            new = np.minimum(row[1:] + 1, row[:-1] + (np.frombuffer(text.encode("utf-32-le"), "<u4") != ord(c)))
+            row = np.minimum.accumulate(np.concatenate(([i], new)) - np.arange(len(row))) + np.arange(len(row))
+        return row.min()
+
+    rng = random.Random(9)
+    passages = [prose(i, 12).lower() for i in range(20)] + ["ab " * 30, "-" * 100, "x" * 40]
+    index = decontaminate.Passages(list(enumerate(passages)))
+    for i in range(150):
+        passage, text = rng.choice(passages), prose(1000 + i, 30).lower()
+        edited = list(passage)
+        for _ in range(rng.randrange(len(passage) // 8)):
+            edited[rng.randrange(len(edited))] = rng.choice(["", "q", "zz"])
+        text = text[:90] + "".join(edited) + text[90:]
+        want = {k for k, p in enumerate(passages) if least_edits(p, text) <= int(len(p) * decontaminate.EDITS)}
+        assert {item for item, *_ in index.search(decontaminate.normalised(text))} == want
+
+
+def test_repetitive_texts_take_little_memory():
+    import tracemalloc
+
+    index = decontaminate.Passages([(1, "-" * 100), (2, "= " * 60)])
+    tracemalloc.start()
+    assert {item for item, *_ in index.search(decontaminate.normalised("-" * 1_000_000))} == {1}
+    assert tracemalloc.get_traced_memory()[1] < 400 << 20
+    tracemalloc.stop()
+
+
+def test_short_passages_are_found_as_they_stand():
+    """The passages and texts are made up."""
+    index = decontaminate.Passages([(1, "What is 2+2?"), (2, "Lima"), (3, "what IS 2+2?"), (4, "..."), (5, " "), (6, "")])
+    found = {text: sorted(index.search(decontaminate.normalised(text))) for text in
+             ["Q: what is 2+2?", "what is 2+20", "The limaçon", "In Lima...", "lima"]}
+    assert found == {"Q: what is 2+2?": [(1, 3, 15, 0), (3, 3, 15, 0)], "what is 2+20": [], "The limaçon": [], "In Lima...": [(2, 3, 7, 0)],
+                     "lima": [(2, 0, 4, 0)]}
+
+
+def test_verdicts_hardly_depend_on_the_size_of_the_table(spark):
+    """Made-up prose in a language of its own, and the same texts in tables of 40 and of 60."""
+    texts = [(i, prose(i, 150), "xx", f"s{i % 3}") for i in range(60)]
+    kept = []
+    for count in (40, 60):
+        docs = spark.createDataFrame(texts[:count], "doc_id long, text string, lang string, source string")
+        verdicts = quality.quality_rules(docs, encoders.tokenizer_path("piece_bpe_32k.model")).where("doc_id < 40").collect()
+        kept.append({r.doc_id: r.kept for r in verdicts})
+    assert sum(kept[0][i] != kept[1][i] for i in range(40)) <= 1
+
+
 def test_common_sentences_do_not_move_replies(spark):
     """Made-up messages: two conversations of one list in which the same polite sentence occurs."""
     rows = [("a", "l", 1, "user", "Can you bake bread? Yes, thank you."), ("b", "l", 2, "user", "Is the shop open today?"),
