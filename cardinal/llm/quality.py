@@ -101,13 +101,14 @@ def _measures(texts: Texts, word_chars: np.ndarray, vocabulary: str) -> list[np.
 
 def _rows(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in slices(batch.column("text"), 4 << 20):
+        for first, texts in slices(batch.column("text"), 2 << 20):
             counts = _counts(texts)
             tokens, *measures = _measures(texts, counts[1], vocabulary)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c)[first:first + texts.count] for c in ("doc_id", "lang", "source")),
                  *map(pa.array, [texts.per_text(texts.inside & (texts.data < 128)), tokens, *counts, *measures])],
                 ["doc_id", "lang", "source", "n_plain", "n_tokens", *COUNTS, *MEASURES])
+    encoder.cache_clear()  # the worker's next task may be of another kind and need the memory
 
 
 def _ranges(measured: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ multi-byte UTF-8 character, so splitting bytes splits characters correctly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +30,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=None)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first 2**bits powers of the hash base and of its inverse."""
-    up = np.full(1 << bits, _BASE, np.uint64)
-    down = np.full(1 << bits, pow(_BASE, -1, 2**64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+_held = np.ones((2, 1), np.uint64)
+
+
+def _powers(bits: int) -> np.ndarray:
+    """At least the first 2**bits powers of the hash base and of its inverse; a worker keeps the longest rows made."""
+    global _held
+    if _held.shape[1] < 1 << bits:
+        _held = np.empty((2, 1 << bits), np.uint64)
+        for row, base in zip(_held, (_BASE, pow(_BASE, -1, 2**64))):
+            row[:] = base
+            row[0] = 1
+            np.cumprod(row, out=row)
+    return _held
 
 
 def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, "Texts"]]:

@@ -66,7 +66,7 @@ def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def _tokenised(batches: Iterator[pa.RecordBatch], vocabulary: str, end: int, kind: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in slices(batch.column("text"), 4 << 20):
+        for first, texts in slices(batch.column("text"), 2 << 20):
             ids, bounds = encoder(vocabulary).encode(texts)
             ids = np.insert(ids, bounds[1:], end).astype(kind)
             bounds = bounds + np.arange(texts.count + 1)
