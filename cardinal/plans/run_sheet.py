@@ -21,6 +21,10 @@ CAMPAIGN_RESULTS = {
     "EXCLUSION": "07. WORKABLE BASE", "KIND": "INACTIVE",
 }
 
+# Purchase chances of the customers to call in June 2025.
+PURCHASE_PROPENSITY = {"MONTH": "202506", "START_DAY": "2025-06-01", "END_DAY": "2025-06-16",
+                       "EXCLUSION": "07. WORKABLE BASE"}
+
 # Weekly store-recommendation campaign (week of Monday 2025-03-03).
 CAMPAIGN_AUDIENCE = {"WEEK": "20250303", "MONTH": "202503", "as_of": "2025-03-03 10:00:00"}
 
