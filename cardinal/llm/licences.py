@@ -1,60 +1,67 @@
 """Licence notices in documents, found through their rarest words and where these stand.
 
-Every template is a notice's words. An index lists each word's positions in the templates. A document
-that has all key words of some template looks up the places of its template words, rarest first: a
-word at place p that stands at t in the template proposes that the notice begins at p - t. Proposals
-of several words for the same place add up, weighted by how rare the words are among all documents.
-A template's mandatory key phrase must stand there in full, whatever else is missing.
+An index holds a few words of each notice: those that fewest documents have, and where each stands in the
+notice. Only these words are looked up, so common ones never leave their document. A word at place p that
+stands at t in a notice proposes that the notice begins at p - t; proposals of several words for the same
+place add up. The rarest word of a notice's key phrase is always in the index, and the phrase must stand
+around it in full, so no place of a phrase is missed.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from functools import reduce
 from operator import or_
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardinal.session import materialize
 from cardinal.sources.tables import read_table
 
-#: Label, notice text, and the key phrase that must be there; the first three phrases are also counted.
-TEMPLATES = (
-    ("mit", "released under the mit license", "under the mit license"),
-    ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    ("gpl-2", "this work is licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    ("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
-    ("agpl", "licensed under the gnu affero general public license", "gnu affero general public license"),
-    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-     "redistribution and use in source and binary forms"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-     "permission is hereby granted free of charge"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
-    ("cc0", "dedicated to the public domain under cc0 1 0", "under cc0"),
-)
+#: Lines of a label and a notice with its key phrase in brackets; the phrases of the first three are also counted.
+NOTICES = Path(__file__).with_name("licence_notices.txt")
 BASE = 3
-LEAST_SHARE = 0.6  # of a notice's word weight, for labels beyond the counted phrases
+RAREST = 8  # words of each notice that are looked up
+LEAST_SHARE = 0.6  # of the weight of a notice's rarest words, for labels beyond the counted phrases
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _index() -> list[tuple]:
-    """A row for each word of each template: word, template, label, place, place in the key phrase."""
+def _words(text: str) -> list[str]:
+    return re.sub(BREAKS, " ", text.lower()).split()
+
+
+def notice_words() -> list[tuple]:
+    """A row for each word of each notice: word, notice, label, place from the key phrase on, key phrase."""
     rows = []
-    for number, (label, notice, phrase) in enumerate(TEMPLATES):
-        words, key = notice.split(), phrase.split()
-        start = next((i for i in range(len(words)) if words[i:i + len(key)] == key), None)
-        if start is None:
-            raise ValueError(f"the key phrase of {label!r} is not in its notice: {phrase!r}")
-        for place, word in enumerate(words):
-            rows.append((word, number, label, place - start, 0 <= place - start < len(key), len(key)))
+    for number, line in enumerate(NOTICES.read_text(encoding="utf-8").splitlines()):
+        label, notice = line.split(": ", 1)
+        before, phrase, after = map(_words, re.split(r"[\[\]]", notice))
+        rows += [(word, number, label, place - len(before), phrase)
+                 for place, word in enumerate(before + phrase + after)]
     return rows
 
 
+def rare_word_index(words: DataFrame, uses: DataFrame, documents: int) -> DataFrame:
+    """The rarest words of each notice, with their weight and that of all its indexed words together.
+
+    ``uses(word, count)`` tells how many of the ``documents`` have a word; words that none has are left out.
+    ``anchor`` marks the rarest word of the key phrase, which is always there.
+    """
+    in_phrase = F.col("place").between(0, F.size("phrase") - 1)
+    rarest = (F.desc("weight"), "place")
+    return words.join(uses, "word").withColumn("weight", F.log((F.lit(documents) + 1) / F.col("count")) + 0.01) \
+        .withColumn("rarity", F.row_number().over(Window.partitionBy("notice").orderBy(*rarest))) \
+        .withColumn("in_phrase", in_phrase) \
+        .withColumn("anchor", F.col("in_phrase") & (F.row_number().over(
+            Window.partitionBy("notice", "in_phrase").orderBy(*rarest)) == 1)) \
+        .where((F.col("rarity") <= RAREST) | F.col("anchor")) \
+        .withColumn("whole", F.sum("weight").over(Window.partitionBy("notice"))) \
+        .select("word", "notice", "label", "place", "phrase", "anchor", "weight", "whole")
+
+
 def licence_scan(docs: DataFrame) -> DataFrame:
     """Words, licence phrases and licence labels of every row of ``docs(doc_id, text)``.
 
@@ -62,19 +69,20 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     places of the phrases "under the mit license", "apache license version 2" and "cc by nc",
     ``first_word`` and ``last_word`` are the smallest and largest place (null if none), ``base_labels``
     their labels and ``labels`` those of all notices, sorted and joined by commas. ``score`` is the share
-    of the best notice's word weight that was found, 1 for a complete notice and 0 without any.
+    of the best notice's rare words, by weight, that was found in place, and 0 without any notice.
 
     A null text counts as empty. Rows that repeat a ``doc_id`` are scanned separately; other columns are
     ignored; an empty table gives no rows.
     """
-    index = docs.sparkSession.createDataFrame(
-        _index(), "word string, template int, label string, place int, key boolean, keys int")
-    vocabulary = F.array(*(F.lit(w) for w in sorted({row[0] for row in _index()})))
+    spark, rows = docs.sparkSession, notice_words()
+    index = spark.createDataFrame(rows, "word string, notice int, label string, place int, phrase array<string>")
+    phrases = sorted({tuple(phrase) for *_, phrase in rows})
+    vocabulary = F.array(*(F.lit(w) for w in sorted({row[0] for row in rows})))
     lowered = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), string.ascii_uppercase,
                           string.ascii_lowercase)
     words = F.split(F.trim(F.regexp_replace(lowered, BREAKS, " ")), " ")
-    phrases = [F.array(*map(F.lit, sorted(set(phrase.split())))) for _, _, phrase in TEMPLATES]
-    complete = reduce(or_, (F.size(F.array_except(p, "known")) == 0 for p in phrases))
+    complete = reduce(or_, (F.size(F.array_except(F.array(*map(F.lit, sorted(set(p)))), "known")) == 0
+                            for p in phrases))
     scanned = materialize(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), words.alias("words"))
         .withColumn("known", F.array_intersect("words", vocabulary))
@@ -83,19 +91,28 @@ def licence_scan(docs: DataFrame) -> DataFrame:
                 F.when(complete, F.col("words")).alias("words")), "licences")
 
     uses = scanned.select(F.explode("known").alias("word")).groupBy("word").count()
-    weight = F.log((F.lit(scanned.count()) + 1) / F.col("count")) + 0.01
-    weighted = index.join(uses, "word").withColumn("weight", weight)
-    whole = weighted.groupBy("template").agg(F.sum("weight").alias("whole"))
-    rarest = weighted.where("key").groupBy("template").agg(F.max("weight").alias("rarest"))
-    postings = weighted.join(whole, "template").join(rarest, "template")
-
-    places = scanned.where("words is not null").select("row", F.posexplode("words").alias("at", "word"))
-    proposed = places.join(F.broadcast(postings), "word").withColumn("start", F.col("at") - F.col("place"))
-    notices = proposed.groupBy("row", "template", "label", "start", "keys", "whole").agg(
-        F.count_if("key").alias("found"), F.sum("weight").alias("weight"),
-        F.bool_or(F.col("key") & (F.col("weight") == F.col("rarest"))).alias("anchored"),
-    ).where("anchored and found = keys").withColumn("share", F.least(F.col("weight") / F.col("whole"), F.lit(1.0)))
-    base = F.col("template") < BASE
+    postings = materialize(rare_word_index(index, uses, scanned.count()), "licences")
+    looked_up = postings.collect()  # a few words of each notice, however many documents there are
+    anchors = F.array(*(F.struct(F.lit(r.notice).alias("notice"), F.lit(r.word).alias("word"), F.lit(r.place).alias("place"),
+                                 F.array(*map(F.lit, r.phrase)).alias("phrase")) for r in looked_up if r.anchor)) \
+        .cast("array<struct<notice: int, word: string, place: int, phrase: array<string>>>")
+
+    def standing(at: Column, word: Column) -> Column:
+        """The notices whose key phrase stands around this place, of which the word is the rarest."""
+        return F.transform(F.filter(anchors, lambda a: (a.word == word) & (at >= a.place) & (
+            F.slice("words", F.greatest(at - a.place, F.lit(0)) + 1, F.size(a.phrase)) == a.phrase)), lambda a: a.notice)
+
+    every = F.transform("words", lambda word, at: F.struct(at.alias("at"), word.alias("word")))
+    places = F.filter(every, lambda p: p.word.isin(sorted({r.word for r in looked_up})))
+    places = F.transform(places, lambda p: F.struct(p.at.alias("at"), p.word.alias("word"),
+                                                    standing(p.at, p.word).alias("standing")))
+    notices = scanned.where("words is not null").select("row", F.inline(places)).join(F.broadcast(postings), "word") \
+        .select("row", "notice", "label", (F.col("at") - F.col("place")).alias("start"), "whole", "weight",
+                (F.col("anchor") & F.array_contains("standing", F.col("notice"))).alias("stands")) \
+        .groupBy("row", "notice", "label", "start", "whole") \
+        .agg(F.bool_or("stands").alias("stands"), F.sum("weight").alias("weight")).where("stands") \
+        .withColumn("share", F.round(F.col("weight") / F.col("whole"), 6))
+    base = F.col("notice") < BASE
     labelled = notices.where(base | (F.col("share") >= LEAST_SHARE)).groupBy("row").agg(
         F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
