@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardinal.functions.columns import col, text_of
+from cardinal.session import materialize
 
 _MARK = "_cardinal_matched"
 
@@ -131,17 +132,38 @@ def search_rows(df: DataFrame, text: str, cols: Sequence[str] | None = None) ->
     return df.where(hit)
 
 
-def page(df: DataFrame, order: Sequence[Column], page_no: int, page_size: int, position: str = "position") -> DataFrame:
+def page(df: DataFrame, order: Sequence[Column], page_no: int, page_size: int, position: str = "position",
+         shallow: int = 100_000) -> DataFrame:
     """Rows ``(page_no-1)*size+1 .. page_no*size`` of ``df`` in ``order``, with their position.
 
-    Only the first ``page_no * page_size`` rows are kept per task (a top-k), never the whole result.
+    Up to ``shallow`` rows deep, each task keeps only its own first rows. Deeper pages are read from a
+    sorted copy, so that only the page itself leaves its tasks.
     """
     upto = page_no * page_size
+    if upto > shallow:
+        return _sorted_range(df, order, upto - page_size, upto, position)
     top = df.orderBy(*order).limit(upto)
     numbered = top.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("long"))
     return numbered.where(F.col(position) > (page_no - 1) * page_size)
 
 
+def _sorted_range(df: DataFrame, order: Sequence[Column], after: int, upto: int, position: str) -> DataFrame:
+    """Rows ``after + 1 .. upto`` in ``order``: sorted ranges are written and counted, and those with the rows are read."""
+    # The id's upper bits number the sorted ranges, its lower 33 bits the rows within one.
+    rows = materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "pages")
+    counts = rows.groupBy(F.shiftright("_id", 33).alias("part")).count().orderBy("part").collect()  # one row for each task
+    before, held = 0, F.lit(False)
+    place = F.lit(None).cast("long")
+    for part, count in counts:
+        first, last = max(after - before, 0), min(upto - before, count)
+        if first < last:
+            inside = F.col("_id").between((part << 33) + first, (part << 33) + last - 1)
+            place = F.when(inside, F.col("_id") - (part << 33) + before + 1).otherwise(place)
+            held = held | inside
+        before += count
+    return rows.where(held).withColumn(position, place).drop("_id")
+
+
 def top_rows(df: DataFrame, order: Sequence[Column], n: int, position: str = "position") -> DataFrame:
     """The first ``n`` rows in ``order`` with position 1..n; each task keeps only its own top ``n``."""
     return page(df, order, 1, n, position).withColumn(position, F.col(position).cast("int"))

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from cardinal.operators.relational import page
 from cardinal.plans import ingest as IG
 from cardinal.plans import monitoring as MO
 from cardinal.sources.tables import Tables
@@ -93,3 +94,12 @@ def test_top_distinct_with_many_copies(spark):
     got = top_distinct(spark.createDataFrame(rows, "k int, v int"), "k", "v", 5).orderBy("position").collect()
     assert [(r.position, r.k) for r in got] == [(1, 98), (2, 99), (3, 96), (4, 97), (5, 94)]
     assert top_distinct(spark.createDataFrame([], "k int, v int"), "k", "v", 5).count() == 0
+
+
+def test_deep_pages_equal_shallow_ones(spark):
+    rows = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("n"), F.lit("x").alias("text"))
+    for page_no, size in ((1, 10), (40, 100), (3, 1700), (9, 600), (20, 400)):
+        deep = sorted(map(tuple, page(rows, [F.desc("n")], page_no, size, shallow=0).collect()))
+        assert deep == sorted(map(tuple, page(rows, [F.desc("n")], page_no, size).collect()))
+        assert len(deep) == max(0, min(size, 5000 - (page_no - 1) * size))
+    assert page(rows.where("n < 0"), [F.desc("n")], 2, 10, shallow=0).count() == 0
