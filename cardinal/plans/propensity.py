@@ -13,7 +13,6 @@ from collections.abc import Mapping
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,9 +92,12 @@ def purchase_propensity(tables: Mapping[str, DataFrame], month: int, start_day:
     if known.isEmpty():
         raise ValueError(f"no callable customers in the {earlier} months before {month} to learn from")
     model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-                             LogisticRegression(labelCol="bought", regParam=0.001)]).fit(known)
-    return model.transform(rows.where(F.col("month_key") == month)).select(
-        "customer_id", vector_to_array("probability")[1].alias("score"))
+                             LogisticRegression(labelCol="bought", regParam=0.001)]).fit(known).stages[-1]
+    # Scored by its coefficients: the model itself holds its session, which cannot always be sent to tasks.
+    odds = F.lit(model.intercept)
+    for name, weight in zip(FEATURES, model.coefficients):
+        odds += F.col(name) * float(weight)
+    return rows.where(F.col("month_key") == month).select("customer_id", (1 / (1 + F.exp(-odds))).alias("score"))
 
 
 def run_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cardinal.plans import models
@@ -66,6 +67,14 @@ def test_the_campaign_itself_and_repeats_move_no_score(spark, shoppers):
     assert max(abs(before[c] - after[c]) for c in before) < 1e-6
 
 
+def test_scores_in_a_session_that_has_observed_a_result(spark, shoppers):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows, base = shoppers
+    assert len(_scores(spark, rows[:500], base)) == 601
+
+
 def test_nothing_to_learn_from(spark, shoppers):
     with pytest.raises(ValueError, match="to learn from"):
         _scores(spark, shoppers[0][:10], [r for r in shoppers[1] if r[5] == 202506])
