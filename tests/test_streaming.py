@@ -73,6 +73,16 @@ def test_movement_dedupe_stream_far_apart_repeats(spark, tmp_path):
     assert ids == [1, 2, 3]
 
 
+def test_movement_dedupe_stream_keeps_its_ids_on_disk(spark, tmp_path):
+    _movements(spark, [(1, "A", 20250301, D("1.00"), 1, "1")]).write.parquet(str(tmp_path / "land"))
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    query = S.start_movement_dedupe_stream(spark, str(tmp_path / "land"), str(tmp_path / "sink"), str(tmp_path / "ck"))
+    S.run_to_end(query)
+    assert any(m.startswith("rocksdb") for m in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get(name) == before
+
+
 def test_call_label_stream(spark, tmp_path):
     land, sink, ck = str(tmp_path / "land"), str(tmp_path / "sink"), str(tmp_path / "ck")
     _calls(spark, [(1, "C1", 20250303, 202503, 5, "INACTIVE", "V", 0), (2, "C1", 20250303, 202503, 7, "X", "V", 0),
