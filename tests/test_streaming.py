@@ -83,6 +83,24 @@ def test_movement_dedupe_stream_keeps_its_ids_on_disk(spark, tmp_path):
     assert spark.conf.get(name) == before
 
 
+def test_first_purchase_stream_keeps_its_customers_on_disk(spark, tmp_path):
+    _movements(spark, [(1, "A", 20250301, D("1.00"), 1, "1")]).write.parquet(str(tmp_path / "land"))
+    query = S.start_first_purchase_stream(spark, str(tmp_path / "land"), str(tmp_path / "sink"), str(tmp_path / "ck"))
+    S.run_to_end(query)
+    assert any(m.startswith("rocksdb") for m in query.lastProgress["stateOperators"][0]["customMetrics"])
+
+
+def test_first_purchase_stream_goes_on_from_state_in_memory(spark, tmp_path, monkeypatch):
+    land, sink, ck = str(tmp_path / "land"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    _movements(spark, [(1, "A", 20250320, D("30.00"), 1, "1")]).write.mode("append").parquet(land)
+    with monkeypatch.context() as m:
+        m.setattr(S, "STATE_ON_DISK", {})
+        S.run_to_end(S.start_first_purchase_stream(spark, land, sink, ck))
+    _movements(spark, [(2, "A", 20250305, D("20.00"), 1, "4")]).write.mode("append").parquet(land)
+    S.run_to_end(S.start_first_purchase_stream(spark, land, sink, ck))
+    assert [tuple(r) for r in S.read_first_purchases(spark, sink).collect()] == [("A", 202503, 20250305, D("20.00"))]
+
+
 def test_call_label_stream(spark, tmp_path):
     land, sink, ck = str(tmp_path / "land"), str(tmp_path / "sink"), str(tmp_path / "ck")
     _calls(spark, [(1, "C1", 20250303, 202503, 5, "INACTIVE", "V", 0), (2, "C1", 20250303, 202503, 7, "X", "V", 0),
